@@ -14,10 +14,12 @@ from ..functions.parsing import parse_boolean, parse_date
 from ..schema import BUSINESS_COLUMNS, LANDING_COLUMNS, RAW_COLUMNS
 
 
-def parse_and_flag(raw: DataFrame, keep_landing: bool = True) -> DataFrame:
+def parse_and_flag(raw: DataFrame, keep_landing: bool = True,
+                   extra: list[str] | None = None) -> DataFrame:
     """Type the date and discount, and add the three well-formedness flags.
 
-    One output row per input row.  Other columns pass through unchanged.
+    One output row per input row.  Other columns pass through unchanged;
+    ``extra`` columns are carried after the landing columns.
     """
     typed = [
         parse_date("transaction_date").alias("transaction_date")
@@ -33,7 +35,7 @@ def parse_and_flag(raw: DataFrame, keep_landing: bool = True) -> DataFrame:
         rules.valid_item(F.col("item")).alias("valid_item"),
     ]
     landing = [F.col(c) for c in LANDING_COLUMNS] if keep_landing else []
-    return raw.select(*typed, *flags, *landing)
+    return raw.select(*typed, *flags, *landing, *[F.col(c) for c in (extra or [])])
 
 
 def failing_rows(raw: DataFrame, rule_name: str) -> DataFrame:

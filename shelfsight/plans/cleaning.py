@@ -169,6 +169,11 @@ class SalesCleaning:
     def clean(self) -> DataFrame:
         return drop_incomplete(self.filled)
 
+    @cached_property
+    def clean_with_landing(self) -> DataFrame:
+        """The clean rows with loaded_at and source_file still attached."""
+        return imp.drop_rows_with_nulls(self.filled, CLEAN_COLUMNS).select(*PARSED_COLUMNS)
+
     @property
     def statistics(self) -> CleaningStatistics:
         return CleaningStatistics(self.item_modes, self.category_means, self.refill_modes)
@@ -177,3 +182,60 @@ class SalesCleaning:
 def clean_sales(raw: DataFrame) -> DataFrame:
     """The clean transformed table of a raw transaction table."""
     return SalesCleaning(raw).clean
+
+
+# Cleaning steps reported by the imputation audit, in pipeline order.
+AUDIT_STEPS = ["drop_invalid_date", "repair_item", "infer_discount", "fill_price",
+               "derive_quantity", "derive_total", "fill_item", "drop_incomplete"]
+
+
+def _any_null(columns: list[str]) -> F.Column:
+    test = None
+    for c in columns:
+        test = F.col(c).isNull() if test is None else (test | F.col(c).isNull())
+    return test
+
+
+def imputation_audit(job: SalesCleaning) -> DataFrame:
+    """How many rows each cleaning step removed or filled (one row per step).
+
+    The steps are re-run on the dated rows with the job's own (already
+    materialised) statistics and with each column's incoming value carried
+    alongside, so every count comes from one pass over the dated rows plus
+    one count of unparseable dates.
+    """
+    stats = job.statistics
+    dated = job.dated.withColumns({
+        "_price_in": F.col("price_per_unit"), "_quantity_in": F.col("quantity"),
+        "_total_in": F.col("total_spent"), "_discount_in": F.col("discount_applied")})
+    repaired = repair_items(with_item_mode(dated, stats.item_modes)).withColumn(
+        "_item_repaired", F.col("item"))
+    filled = refill_items(derive_totals(derive_quantities(fill_prices(
+        infer_discounts(repaired), stats.category_means))), stats.refill_modes)
+    counts = filled.agg(
+        F.count_if(~F.col("valid_item") & F.col("_item_repaired").isNotNull()).alias("repair_item"),
+        F.count_if(F.col("_discount_in").isNull()).alias("infer_discount"),
+        F.count_if(F.col("_price_in").isNull() & F.col("price_per_unit").isNotNull()).alias("fill_price"),
+        F.count_if(F.col("_quantity_in").isNull() & F.col("quantity").isNotNull()).alias("derive_quantity"),
+        F.count_if(F.col("_total_in").isNull() & F.col("total_spent").isNotNull()).alias("derive_total"),
+        F.count_if(F.col("_item_repaired").isNull() & F.col("item").isNotNull()).alias("fill_item"),
+        F.count_if(_any_null(CLEAN_COLUMNS)).alias("drop_incomplete"))
+    dropped = job.parsed.agg(F.count_if(F.col("transaction_date").isNull()).alias("drop_invalid_date"))
+    long = dropped.unpivot([], ["drop_invalid_date"], "step", "rows_affected").unionByName(
+        counts.unpivot([], AUDIT_STEPS[1:], "step", "rows_affected"))
+    return long.select("step", F.col("rows_affected").cast("bigint").alias("rows_affected"))
+
+
+def raw_to_clean_by_category(job: SalesCleaning) -> DataFrame:
+    """Per raw category (null its own row): rows in, dropped per reason, rows out."""
+    bad_date = job.parsed.where(F.col("transaction_date").isNull()).select(
+        "category", F.lit("date").alias("_outcome"))
+    rest = job.filled.select(
+        "category", F.when(_any_null(CLEAN_COLUMNS), F.lit("incomplete")).otherwise(F.lit("clean"))
+        .alias("_outcome"))
+    outcomes = bad_date.unionByName(rest)
+    return outcomes.groupBy("category").agg(
+        F.count(F.lit(1)).cast("bigint").alias("raw_rows"),
+        F.count_if(F.col("_outcome") == "date").cast("bigint").alias("dropped_invalid_date"),
+        F.count_if(F.col("_outcome") == "incomplete").cast("bigint").alias("dropped_incomplete"),
+        F.count_if(F.col("_outcome") == "clean").cast("bigint").alias("clean_rows"))
