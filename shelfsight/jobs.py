@@ -26,7 +26,7 @@ from .schema import CLEAN_COLUMNS, CLEAN_SCHEMA, DENSE_FEATURES, RAW_COLUMNS, RE
 from .session import scratch_path
 from .sources import landing, manifest, zones
 from .sources.keyed_table import KeyedTable
-from .sources.tables import read_lines, read_manifest, read_raw, table_path
+from .sources.tables import read_lines, read_manifest, read_raw
 from .streaming import jobs as streams
 
 
@@ -522,14 +522,14 @@ def incremental_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_validate_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """store_txn as a stream, parsed, flagged and appended to the validated raw table."""
     root = scratch_path(spark, "stream-validate")
-    return streams.validate_to_table(spark, table_path(data_dir, "store_txn"), f"{root}/table",
+    return streams.validate_to_table(spark, (data_dir, "store_txn.parquet"), f"{root}/table",
                                      f"{root}/checkpoint")
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running revenue per sale day from store_txn read as a stream."""
     root = scratch_path(spark, "stream-revenue")
-    return streams.daily_revenue(spark, table_path(data_dir, "store_txn"), f"{root}/table",
+    return streams.daily_revenue(spark, (data_dir, "store_txn.parquet"), f"{root}/table",
                                  f"{root}/checkpoint")
 
 
@@ -538,7 +538,7 @@ def stream_upsert_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "stream-upsert")
     table = KeyedTable(spark, f"{root}/table")
     table.initialize(_raw(spark, data_dir))
-    return streams.upsert_stream(spark, table_path(data_dir, "txn_arrivals"), table,
+    return streams.upsert_stream(spark, (data_dir, "txn_arrivals.parquet"), table,
                                  f"{root}/checkpoint")
 
 
@@ -547,6 +547,6 @@ def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "stream-score")
     path = save_state(_modelling(spark, data_dir).frozen, f"{root}/model")
     state = load_state(spark, path)
-    return streams.score_to_table(spark, table_path(data_dir, "txn_arrivals"), state,
+    return streams.score_to_table(spark, (data_dir, "txn_arrivals.parquet"), state,
                                   f"{root}/table", f"{root}/checkpoint")
 

@@ -1,7 +1,8 @@
 """Streaming jobs over landed transaction files.
 
-Each job reads a landed table as a file stream (one micro-batch per file,
-in landing order), keeps its progress in a checkpoint folder, and writes
+Each job reads a landed table as a file stream -- ``source`` is a (folder,
+file-name pattern) pair, one micro-batch per file in landing order -- keeps
+its progress in a checkpoint folder, and writes
 through an exactly-once or idempotent sink.  ``run_available`` drains what
 has landed so far (``availableNow``) and stops; running it again with the
 same checkpoint resumes where it stopped.
@@ -20,11 +21,12 @@ from ..schema import RAW_COLUMNS
 from ..sources.keyed_table import KeyedTable
 
 
-def read_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """A landed Parquet table (file or folder) as a stream of raw rows."""
-    schema = spark.read.parquet(path).schema
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(path))
+def read_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
+                files_per_batch: int = 1) -> DataFrame:
+    """Landed Parquet files of ``folder`` whose names match ``pattern``, as a stream of raw rows."""
+    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
+    stream = (spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+              .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
     return stream.select(*RAW_COLUMNS).withColumn("loaded_at", F.col("loaded_at").cast("timestamp"))
 
 
@@ -42,15 +44,17 @@ def validated(raw_stream: DataFrame) -> DataFrame:
     return parse_and_flag(with_rules, extra=["violations"])
 
 
-def validate_to_table(spark: SparkSession, source: str, table: str, checkpoint: str) -> DataFrame:
+def validate_to_table(spark: SparkSession, source: tuple[str, str], table: str,
+                      checkpoint: str) -> DataFrame:
     """Append every landed row, parsed and flagged, to the validated raw table."""
-    out = validated(read_stream(spark, source))
+    out = validated(read_stream(spark, *source))
     run_available(out.writeStream.format("parquet").option("path", table)
                   .option("checkpointLocation", checkpoint).outputMode("append"))
     return spark.read.parquet(table)
 
 
-def daily_revenue(spark: SparkSession, source: str, table: str, checkpoint: str) -> DataFrame:
+def daily_revenue(spark: SparkSession, source: tuple[str, str], table: str,
+                  checkpoint: str) -> DataFrame:
     """Running revenue per sale day; late rows update their day's totals.
 
     The running totals live in the stream's state (one entry per sale day,
@@ -58,7 +62,7 @@ def daily_revenue(spark: SparkSession, source: str, table: str, checkpoint: str)
     overwrites the daily table with the complete current totals, which is
     idempotent if a batch is replayed.
     """
-    raw = read_stream(spark, source)
+    raw = read_stream(spark, *source)
     days = raw.select(parse_date("transaction_date").alias("sale_day"), "total_spent").where(
         F.col("sale_day").isNotNull() & F.col("total_spent").isNotNull())
     totals = days.groupBy("sale_day").agg(F.count(F.lit(1)).cast("bigint").alias("rows"),
@@ -72,20 +76,21 @@ def daily_revenue(spark: SparkSession, source: str, table: str, checkpoint: str)
     return spark.read.parquet(table)
 
 
-def upsert_stream(spark: SparkSession, source: str, table: KeyedTable, checkpoint: str) -> DataFrame:
+def upsert_stream(spark: SparkSession, source: tuple[str, str], table: KeyedTable,
+                  checkpoint: str) -> DataFrame:
     """Merge each micro-batch of arriving records into the keyed table."""
     def merge(batch: DataFrame, _epoch: int) -> None:
         table.merge(batch)
 
-    run_available(read_stream(spark, source).writeStream.foreachBatch(merge)
+    run_available(read_stream(spark, *source).writeStream.foreachBatch(merge)
                   .option("checkpointLocation", checkpoint))
     return table.read()
 
 
-def score_to_table(spark: SparkSession, source: str, state: FrozenState, table: str,
+def score_to_table(spark: SparkSession, source: tuple[str, str], state: FrozenState, table: str,
                    checkpoint: str) -> DataFrame:
     """Score arriving rows with a frozen model and statistics; checkpointed append."""
-    scored = score_raw(read_stream(spark, source), state)
+    scored = score_raw(read_stream(spark, *source), state)
     run_available(scored.writeStream.format("parquet").option("path", table)
                   .option("checkpointLocation", checkpoint).outputMode("append"))
     return spark.read.parquet(table)
