@@ -16,7 +16,7 @@ from .functions.hashing import is_test_row
 from .operators import forecast, outliers, profiling, quality, regression, validation, versions
 from .operators.encoding import level_table
 from .plans import cleaning as cleaning_plan
-from .plans import evaluation
+from .plans import evaluation, reports
 from .plans.cleaning import SalesCleaning
 from .plans.modelling import (
     LABEL, RevenueModelling, feature_vector, load_state, preprocess, revenue_by, save_state,
@@ -256,17 +256,12 @@ def target_variance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year, quarter, month and ISO weekday of each clean row's sale date."""
-    clean = _cleaning(spark, data_dir).clean
-    d = F.col("transaction_date")
-    return clean.select("transaction_id", d, F.year(d).alias("year"), F.quarter(d).alias("quarter"),
-                        F.month(d).alias("month"), (F.weekday(d) + 1).alias("iso_weekday"))
+    return reports.calendar_features(_cleaning(spark, data_dir).clean)
 
 
 def derive_unit_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price actually paid per unit (total / quantity), an analysis column only."""
-    clean = _cleaning(spark, data_dir).clean
-    return clean.select("transaction_id", "price_per_unit", "quantity", "total_spent",
-                        F.try_divide("total_spent", "quantity").alias("paid_per_unit"))
+    return reports.unit_price_paid(_cleaning(spark, data_dir).clean)
 
 
 def handle_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -286,25 +281,12 @@ def outlier_bounds_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units and revenue per category and sale month."""
-    clean = _cleaning(spark, data_dir).clean
-    return clean.groupBy("category", F.trunc("transaction_date", "month").alias("month")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows"), F.sum("quantity").alias("units"),
-        F.sum("total_spent").alias("revenue"),
-        F.count_if(F.col("discount_applied")).cast("bigint").alias("discounted_rows"))
+    return reports.monthly_category_revenue(_cleaning(spark, data_dir).clean)
 
 
 def item_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per item: rows, units, revenue, mean price, discount share, distinct customers."""
-    clean = _cleaning(spark, data_dir).clean
-    per_customer = clean.groupBy("item", "customer_id").agg(
-        F.count(F.lit(1)).alias("_rows"), F.sum("quantity").alias("_units"),
-        F.sum("total_spent").alias("_revenue"), F.sum("price_per_unit").alias("_price"),
-        F.count_if(F.col("discount_applied")).alias("_disc"))
-    return per_customer.groupBy("item").agg(
-        F.sum("_rows").cast("bigint").alias("rows"), F.sum("_units").alias("units"),
-        F.sum("_revenue").alias("revenue"), (F.sum("_price") / F.sum("_rows")).alias("avg_price"),
-        (F.sum("_disc") / F.sum("_rows")).alias("discount_share"),
-        F.count(F.lit(1)).cast("bigint").alias("customers"))
+    return reports.item_sales_summary(_cleaning(spark, data_dir).clean)
 
 
 def seasonal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

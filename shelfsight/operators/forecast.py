@@ -72,3 +72,34 @@ def seasonal_forecast(df: DataFrame, by: str, date: str = "transaction_date",
         F.coalesce(F.col("sy_m"), F.lit(0.0)) / k_m - F.col("a") - F.col("b") * mean_t)
     return joined.select(by, "month",
                          (F.col("a") + F.col("b") * F.col("t") + resid).alias("forecast"))
+
+
+def _forecast_sql(by: str) -> str:
+    from ..plans.cleaning import CLEANING_STAGES_SQL
+    # The brute-force form: every group gets every month of the range, zero-filled.
+    return CLEANING_STAGES_SQL + f"""
+, span AS (SELECT min(date_trunc('month', transaction_date)) AS f,
+                  max(date_trunc('month', transaction_date)) AS l FROM clean),
+months AS (SELECT CAST(unnest(generate_series(f, l, INTERVAL 1 MONTH)) AS DATE) AS month FROM span),
+idx AS (SELECT month, row_number() OVER (ORDER BY month) - 1 AS t FROM months),
+grp AS (SELECT DISTINCT {by} AS g FROM clean),
+y AS (SELECT {by} AS g, CAST(date_trunc('month', transaction_date) AS DATE) AS month,
+             sum(total_spent) AS y FROM clean GROUP BY 1, 2),
+series AS (SELECT grp.g, idx.month, idx.t, coalesce(y.y, 0) AS y
+           FROM grp CROSS JOIN idx LEFT JOIN y ON y.g = grp.g AND y.month = idx.month),
+fit AS (SELECT g, regr_slope(y, t) AS b, regr_intercept(y, t) AS a FROM series GROUP BY g),
+resid AS (SELECT s.g, month(s.month) AS cal, avg(s.y - f.a - f.b * s.t) AS r
+          FROM series s JOIN fit f ON s.g = f.g GROUP BY 1, 2),
+future AS (SELECT f.g, f.a, f.b, h,
+                  CAST((SELECT l FROM span) + to_months(CAST(h AS INTEGER)) AS DATE) AS month,
+                  (SELECT count(*) FROM idx) - 1 + h AS t
+           FROM fit f CROSS JOIN range(1, 13) AS hz(h))
+SELECT future.g AS {by}, future.month,
+       future.a + future.b * future.t + coalesce(resid.r, 0) AS forecast
+FROM future LEFT JOIN resid ON resid.g = future.g AND resid.cal = month(future.month)
+"""
+
+
+# Reference SQL (DuckDB dialect): twelve-month seasonal forecast per item and per category.
+ITEM_FORECAST_SQL = _forecast_sql("item")
+CATEGORY_FORECAST_SQL = _forecast_sql("category")

@@ -47,3 +47,19 @@ def flag_outliers(df: DataFrame, bounds: DataFrame, value: str, by: str) -> Data
     v = F.col(value)
     return joined.withColumn("is_outlier", F.coalesce((v < F.col("lower")) | (v > F.col("upper")),
                                                       F.lit(False)))
+
+
+def _outlier_sql() -> str:
+    from ..plans.cleaning import CLEANING_STAGES_SQL
+    return CLEANING_STAGES_SQL + """
+, q AS (SELECT category, quantile_cont(total_spent, 0.25) AS q1, quantile_cont(total_spent, 0.75) AS q3
+        FROM clean GROUP BY category)
+SELECT c.transaction_id, c.category, c.total_spent, q.q1 - 1.5 * (q.q3 - q.q1) AS lower,
+       q.q3 + 1.5 * (q.q3 - q.q1) AS upper,
+       c.total_spent < q.q1 - 1.5 * (q.q3 - q.q1) OR c.total_spent > q.q3 + 1.5 * (q.q3 - q.q1) AS is_outlier
+FROM clean c JOIN q ON c.category = q.category
+"""
+
+
+# Reference SQL (DuckDB dialect): exact interquartile outlier flags per category of the clean table.
+OUTLIER_FLAGS_SQL = _outlier_sql()

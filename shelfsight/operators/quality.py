@@ -85,3 +85,56 @@ def mode_ambiguity(dated: DataFrame) -> DataFrame:
         "category", "price_per_unit", "items", "rows",
         F.col("_top.item").alias("top_item"),
         (F.negative(F.col("_top.neg")) / F.col("rows")).alias("top_share"))
+
+
+def _quality_sql() -> str:
+    from .validation import DATE_PARSE_SQL, DISCOUNT_PARSE_SQL, RULE_SQL
+    any_rule = " OR ".join(f"({p})" for p in RULE_SQL.values())
+    return f"""WITH flagged AS (
+  SELECT *, ({any_rule}) AS invalid, {DATE_PARSE_SQL} AS sale_date, {DISCOUNT_PARSE_SQL} AS stated
+  FROM store_txn
+)
+"""
+
+
+# Reference SQL (DuckDB dialect): each raw row with an any-rule flag and its parsed date and discount.
+FLAGGED_ROWS_SQL = _quality_sql()
+
+# Reference SQL: invalid share per raw category.
+QUALITY_BY_CATEGORY_SQL = FLAGGED_ROWS_SQL + """
+SELECT category, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE invalid) AS BIGINT) AS invalid_rows,
+       count(*) FILTER (WHERE invalid) / count(*) AS invalid_share
+FROM flagged GROUP BY category
+"""
+
+# Reference SQL: per landing day volume, invalid, late and repeated rows.
+QUALITY_BY_LOAD_DAY_SQL = FLAGGED_ROWS_SQL + """
+, copies AS (
+  SELECT *, row_number() OVER (PARTITION BY transaction_id, customer_id, category, item, price_per_unit,
+         quantity, total_spent, payment_method, location, transaction_date, discount_applied, loaded_at,
+         source_file) AS copy_no
+  FROM flagged)
+SELECT CAST(loaded_at AS DATE) AS load_day, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE invalid) AS BIGINT) AS invalid_rows,
+       CAST(count(*) FILTER (WHERE date_diff('day', sale_date, CAST(loaded_at AS DATE)) > 30) AS BIGINT) AS late_rows,
+       CAST(count(*) FILTER (WHERE copy_no > 1) AS BIGINT) AS repeated_rows
+FROM copies GROUP BY 1
+"""
+
+# Reference SQL: late landings per sale month.
+LATE_ARRIVALS_SQL = FLAGGED_ROWS_SQL + """
+SELECT CAST(date_trunc('month', sale_date) AS DATE) AS month, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE date_diff('day', sale_date, CAST(loaded_at AS DATE)) > 30) AS BIGINT) AS late_rows,
+       CAST(max(date_diff('day', sale_date, CAST(loaded_at AS DATE))) AS INTEGER) AS max_delay_days,
+       count(*) FILTER (WHERE date_diff('day', sale_date, CAST(loaded_at AS DATE)) > 30) / count(*) AS late_share
+FROM flagged WHERE sale_date IS NOT NULL GROUP BY 1
+"""
+
+# Reference SQL: stated discount flags against the implied one.
+DISCOUNT_CONSISTENCY_SQL = FLAGGED_ROWS_SQL + """
+SELECT stated, total_spent < price_per_unit * quantity AS implied, CAST(count(*) AS BIGINT) AS rows
+FROM flagged
+WHERE stated IS NOT NULL AND price_per_unit IS NOT NULL AND quantity IS NOT NULL AND total_spent IS NOT NULL
+GROUP BY 1, 2
+"""

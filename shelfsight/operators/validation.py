@@ -101,15 +101,19 @@ VIOLATION_COUNTS_SQL = " UNION ALL ".join(
     for name, pred in RULE_SQL.items()
 )
 
-# Reference SQL of the parse step: typed date and discount plus the three flags.
-PARSED_SELECT_SQL = (
-    "SELECT transaction_id, customer_id, category, item, price_per_unit, quantity, total_spent, "
-    "payment_method, location, "
+# Reference SQL expressions of the parsed sale date and discount flag.
+DATE_PARSE_SQL = (
     "CASE WHEN regexp_full_match(transaction_date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') "
     "THEN try_cast(concat(split_part(transaction_date, '-', 1), '-', "
     "lpad(split_part(transaction_date, '-', 2), 2, '0'), '-', "
-    "lpad(split_part(transaction_date, '-', 3), 2, '0')) AS DATE) END AS transaction_date, "
-    "CASE lower(discount_applied) WHEN 'true' THEN true WHEN 'false' THEN false END AS discount_applied, "
+    "lpad(split_part(transaction_date, '-', 3), 2, '0')) AS DATE) END")
+DISCOUNT_PARSE_SQL = "CASE lower(discount_applied) WHEN 'true' THEN true WHEN 'false' THEN false END"
+
+# Reference SQL of the parse step: typed date and discount plus the three flags.
+PARSED_SELECT_SQL = (
+    "SELECT transaction_id, customer_id, category, item, price_per_unit, quantity, total_spent, "
+    "payment_method, location, " + DATE_PARSE_SQL + " AS transaction_date, "
+    + DISCOUNT_PARSE_SQL + " AS discount_applied, "
     "NOT (" + RULE_SQL["transaction_id_format"] + ") AS valid_transaction_id, "
     "NOT (" + RULE_SQL["customer_id_format"] + ") AS valid_customer_id, "
     "NOT (" + RULE_SQL["item_format"] + ") AS valid_item, "
@@ -123,5 +127,23 @@ VALIDATION_FLAGS_SQL = PARSED_SELECT_SQL.replace("__SOURCE__", "store_txn")
 QUARANTINE_SQL = (
     "SELECT * FROM (SELECT " + _RAW_LIST + ", list_filter([" + ", ".join(
         f"CASE WHEN {RULE_SQL[n]} THEN '{n}' END" for n in sorted(RULE_SQL)
-    ) + "], x -> x IS NOT NULL) AS violations FROM store_txn) WHERE len(violations) > 0"
+    ) + "], lambda x: x IS NOT NULL) AS violations FROM store_txn) WHERE len(violations) > 0"
 )
+
+# Reference SQL: raw rows breaking each single rule.
+BAD_TRANSACTION_ID_SQL = FAILING_ROWS_SQL.replace("__PREDICATE__", RULE_SQL["transaction_id_format"])
+BAD_CUSTOMER_ID_SQL = FAILING_ROWS_SQL.replace("__PREDICATE__", RULE_SQL["customer_id_format"])
+BAD_ITEM_SQL = FAILING_ROWS_SQL.replace("__PREDICATE__", RULE_SQL["item_format"])
+BAD_PRICE_SQL = FAILING_ROWS_SQL.replace("__PREDICATE__", RULE_SQL["price_range"])
+BAD_QUANTITY_SQL = FAILING_ROWS_SQL.replace("__PREDICATE__", RULE_SQL["quantity_range"])
+BAD_LOCATION_SQL = FAILING_ROWS_SQL.replace("__PREDICATE__", RULE_SQL["location_allowed"])
+BAD_DATE_SQL = FAILING_ROWS_SQL.replace("__PREDICATE__", RULE_SQL["date_parse"])
+BAD_DISCOUNT_SQL = FAILING_ROWS_SQL.replace("__PREDICATE__", RULE_SQL["discount_boolean"])
+
+# Reference SQL: every raw row parsed and flagged, with its sorted rule violations.
+VALIDATED_ROWS_SQL = (
+    PARSED_SELECT_SQL.replace(
+        "loaded_at, source_file FROM __SOURCE__",
+        "loaded_at, source_file, list_filter([" + ", ".join(
+            f"CASE WHEN {RULE_SQL[n]} THEN '{n}' END" for n in sorted(RULE_SQL)
+        ) + "], lambda x: x IS NOT NULL) AS violations FROM store_txn"))

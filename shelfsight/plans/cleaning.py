@@ -239,3 +239,140 @@ def raw_to_clean_by_category(job: SalesCleaning) -> DataFrame:
         F.count_if(F.col("_outcome") == "date").cast("bigint").alias("dropped_invalid_date"),
         F.count_if(F.col("_outcome") == "incomplete").cast("bigint").alias("dropped_incomplete"),
         F.count_if(F.col("_outcome") == "clean").cast("bigint").alias("clean_rows"))
+
+
+# --- reference SQL (DuckDB dialect) over a raw view named store_txn ----------------------
+# Each stage of the cleaning job as a CTE; the named queries below select from them.
+
+def _stage_select(replace: dict[str, str], prefix: str = "", columns: list[str] = PARSED_COLUMNS) -> str:
+    return ", ".join(f"{replace[c]} AS {c}" if c in replace else f"{prefix}{c}" for c in columns)
+
+
+def _mode_ctes(source: str, counts: str, modes: str, name: str) -> str:
+    return (
+        f"{counts} AS (SELECT category, price_per_unit, item, count(*) AS n FROM {source} "
+        f"WHERE category IS NOT NULL AND price_per_unit IS NOT NULL AND item IS NOT NULL "
+        f"GROUP BY category, price_per_unit, item),\n"
+        f"{modes} AS (SELECT category, price_per_unit, item AS {name} FROM (SELECT *, row_number() OVER "
+        f"(PARTITION BY category, price_per_unit ORDER BY n DESC, item) AS rn FROM {counts}) WHERE rn = 1)"
+    )
+
+
+def _stages_sql() -> str:
+    from ..operators.validation import PARSED_SELECT_SQL
+    not_null = " AND ".join(f"{c} IS NOT NULL" for c in CLEAN_COLUMNS)
+    return "WITH\n" + ",\n".join([
+        "parsed AS (" + PARSED_SELECT_SQL.replace("__SOURCE__", "store_txn") + ")",
+        "dated AS (SELECT * FROM parsed WHERE transaction_date IS NOT NULL)",
+        _mode_ctes("dated", "mode_counts", "item_modes", "mode_item"),
+        "with_mode AS (SELECT d.*, m.mode_item FROM dated d LEFT JOIN item_modes m "
+        "ON d.category = m.category AND d.price_per_unit = m.price_per_unit)",
+        "repaired AS (SELECT " + _stage_select(
+            {"item": "CASE WHEN valid_item THEN item ELSE mode_item END"}) + " FROM with_mode)",
+        "discounted AS (SELECT " + _stage_select(
+            {"discount_applied": "coalesce(discount_applied, coalesce(total_spent < price_per_unit * quantity, false))"})
+        + " FROM repaired)",
+        "category_means AS (SELECT category, avg(price_per_unit) AS category_mean_price FROM discounted "
+        "WHERE category IS NOT NULL GROUP BY category)",
+        "priced AS (SELECT " + _stage_select(
+            {"price_per_unit": "CASE WHEN d.category IS NULL THEN NULL "
+                               "ELSE coalesce(d.price_per_unit, c.category_mean_price) END",
+             "category": "d.category"}, "d.")
+        + " FROM discounted d LEFT JOIN category_means c ON d.category = c.category)",
+        "with_quantity AS (SELECT " + _stage_select(
+            {"quantity": "coalesce(quantity, CASE WHEN price_per_unit = 0 THEN NULL "
+                         "ELSE total_spent / price_per_unit END)"}) + " FROM priced)",
+        "with_total AS (SELECT " + _stage_select(
+            {"total_spent": "coalesce(total_spent, price_per_unit * quantity)"}) + " FROM with_quantity)",
+        _mode_ctes("with_total", "refill_counts", "refill_modes", "refill_item"),
+        "filled AS (SELECT " + _stage_select(
+            {"item": "coalesce(t.item, r.refill_item)", "category": "t.category",
+             "price_per_unit": "t.price_per_unit"}, "t.")
+        + " FROM with_total t LEFT JOIN refill_modes r "
+          "ON t.category = r.category AND t.price_per_unit = r.price_per_unit)",
+        "clean AS (SELECT " + ", ".join(CLEAN_COLUMNS) + " FROM filled WHERE " + not_null + ")",
+    ]) + "\n"
+
+
+CLEANING_STAGES_SQL = _stages_sql()
+
+_P = ", ".join(PARSED_COLUMNS)
+_C = ", ".join(CLEAN_COLUMNS)
+
+# Reference SQL: the clean transformed table.
+CLEAN_SALES_SQL = CLEANING_STAGES_SQL + f"SELECT {_C} FROM clean"
+# Reference SQL: parsed rows with a parseable sale date.
+DATED_ROWS_SQL = CLEANING_STAGES_SQL + f"SELECT {_P} FROM dated"
+# Reference SQL: item mode per (category, price) of the dated rows.
+ITEM_MODES_SQL = CLEANING_STAGES_SQL + "SELECT category, price_per_unit, mode_item FROM item_modes"
+# Reference SQL: dated rows with their group's item mode.
+WITH_MODE_SQL = CLEANING_STAGES_SQL + f"SELECT {_P}, mode_item FROM with_mode"
+# Reference SQL: items repaired by the group mode.
+REPAIRED_SQL = CLEANING_STAGES_SQL + f"SELECT {_P} FROM repaired"
+# Reference SQL: rows whose item was invalid on input, with the repaired item.
+REPAIR_AUDIT_SQL = (CLEANING_STAGES_SQL + "SELECT transaction_id, category, price_per_unit, item "
+                    "FROM repaired WHERE NOT valid_item")
+# Reference SQL: discount flags inferred.
+DISCOUNTED_SQL = CLEANING_STAGES_SQL + f"SELECT {_P} FROM discounted"
+# Reference SQL: prices filled with category means.
+PRICED_SQL = CLEANING_STAGES_SQL + f"SELECT {_P} FROM priced"
+# Reference SQL: quantities derived.
+WITH_QUANTITY_SQL = CLEANING_STAGES_SQL + f"SELECT {_P} FROM with_quantity"
+# Reference SQL: totals derived.
+WITH_TOTAL_SQL = CLEANING_STAGES_SQL + f"SELECT {_P} FROM with_total"
+# Reference SQL: remaining null items filled from recomputed modes.
+FILLED_SQL = CLEANING_STAGES_SQL + f"SELECT {_P} FROM filled"
+
+# Reference SQL: nulls per clean column before and after the final drop.
+NULL_COUNTS_SQL = CLEANING_STAGES_SQL + " UNION ALL ".join(
+    f"SELECT '{stage}' AS stage, '{c}' AS column_name, "
+    f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS null_count FROM {src}"
+    for stage, src in (("before_drop", "filled"), ("after_drop", "clean")) for c in CLEAN_COLUMNS)
+
+# Reference SQL: rows removed or filled per cleaning step.
+IMPUTATION_SUMMARY_SQL = CLEANING_STAGES_SQL + " UNION ALL ".join([
+    "SELECT 'drop_invalid_date' AS step, CAST((SELECT count(*) FROM parsed) - (SELECT count(*) FROM dated) "
+    "AS BIGINT) AS rows_affected",
+    "SELECT 'repair_item', CAST(count(*) AS BIGINT) FROM repaired WHERE NOT valid_item AND item IS NOT NULL",
+    "SELECT 'infer_discount', CAST(count(*) AS BIGINT) FROM repaired WHERE discount_applied IS NULL",
+    "SELECT 'fill_price', CAST(count(*) AS BIGINT) FROM discounted d LEFT JOIN category_means c "
+    "ON d.category = c.category WHERE d.price_per_unit IS NULL AND d.category IS NOT NULL "
+    "AND c.category_mean_price IS NOT NULL",
+    "SELECT 'derive_quantity', CAST(count(*) AS BIGINT) FROM priced WHERE quantity IS NULL "
+    "AND total_spent IS NOT NULL AND price_per_unit IS NOT NULL AND price_per_unit <> 0",
+    "SELECT 'derive_total', CAST(count(*) AS BIGINT) FROM with_quantity WHERE total_spent IS NULL "
+    "AND price_per_unit IS NOT NULL AND quantity IS NOT NULL",
+    "SELECT 'fill_item', CAST(count(*) AS BIGINT) FROM with_total t JOIN refill_modes r "
+    "ON t.category = r.category AND t.price_per_unit = r.price_per_unit WHERE t.item IS NULL",
+    "SELECT 'drop_incomplete', CAST((SELECT count(*) FROM filled) - (SELECT count(*) FROM clean) AS BIGINT)",
+])
+
+# Reference SQL: per raw category, rows in, dropped per reason, rows out.
+RAW_CLEAN_RECONCILIATION_SQL = CLEANING_STAGES_SQL + """
+SELECT p.category, CAST(p.raw_rows AS BIGINT) AS raw_rows,
+       CAST(p.bad_date AS BIGINT) AS dropped_invalid_date,
+       CAST(p.raw_rows - p.bad_date - coalesce(c.n, 0) AS BIGINT) AS dropped_incomplete,
+       CAST(coalesce(c.n, 0) AS BIGINT) AS clean_rows
+FROM (SELECT category, count(*) AS raw_rows,
+             count(*) FILTER (WHERE transaction_date IS NULL) AS bad_date
+      FROM parsed GROUP BY category) p
+LEFT JOIN (SELECT category, count(*) AS n FROM clean GROUP BY category) c
+  ON p.category IS NOT DISTINCT FROM c.category
+"""
+
+# Reference SQL: sample variance of the amount paid over the clean table.
+TARGET_VARIANCE_SQL = (CLEANING_STAGES_SQL + "SELECT CAST(count(*) AS BIGINT) AS n, "
+                       "CASE WHEN count(*) < 2 THEN NULL ELSE var_samp(total_spent) END AS target_variance FROM clean")
+
+# Reference SQL: groups of valid items with several different items.
+MODE_AMBIGUITY_SQL = CLEANING_STAGES_SQL + """
+, g AS (SELECT category, price_per_unit, item, count(*) AS n FROM dated
+        WHERE valid_item AND category IS NOT NULL AND price_per_unit IS NOT NULL
+        GROUP BY category, price_per_unit, item),
+r AS (SELECT *, row_number() OVER (PARTITION BY category, price_per_unit ORDER BY n DESC, item) AS rn,
+             count(*) OVER (PARTITION BY category, price_per_unit) AS items,
+             sum(n) OVER (PARTITION BY category, price_per_unit) AS rows FROM g)
+SELECT category, price_per_unit, CAST(items AS BIGINT) AS items, CAST(rows AS BIGINT) AS rows,
+       item AS top_item, n / rows AS top_share
+FROM r WHERE rn = 1 AND items >= 2
+"""

@@ -203,3 +203,66 @@ def load_state(spark: SparkSession, path: str) -> FrozenState:
                       {r["column_name"]: r["std_pop"] for r in rows})
     model = regression.LinearModel.from_frame(spark.read.parquet(f"{root}/coefficients"))
     return FrozenState(cleaning, level_table, levels, moments, model)
+
+
+# --- reference SQL (DuckDB dialect) over a raw view named store_txn ----------------------
+
+def _encoding_sql() -> str:
+    from .cleaning import CLEANING_STAGES_SQL
+    levels = " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, CAST({c} AS VARCHAR) AS level, count(*) AS rows FROM clean GROUP BY {c}"
+        for c in CATEGORICAL_COLUMNS)
+    return CLEANING_STAGES_SQL + f""", level_counts AS ({levels}),
+levels AS (SELECT column_name, level, CAST(row_number() OVER (PARTITION BY column_name ORDER BY level) - 1
+                  AS INTEGER) AS level_index, rows FROM level_counts),
+moments AS (SELECT avg(price_per_unit) AS mp, stddev_pop(price_per_unit) AS sp,
+                   avg(quantity) AS mq, stddev_pop(quantity) AS sq FROM clean),
+model_rows AS (
+  SELECT c.*, (price_per_unit - m.mp) / CASE WHEN m.sp = 0 THEN 1 ELSE m.sp END AS price_z,
+         (quantity - m.mq) / CASE WHEN m.sq = 0 THEN 1 ELSE m.sq END AS quantity_z,
+         list_sort(list_filter([{", ".join(
+             f"CASE WHEN {c} <> (SELECT level FROM levels WHERE column_name = '{c}' AND level_index = 0) "
+             f"THEN '{c}_' || {c} END" for c in CATEGORICAL_COLUMNS)}], lambda x: x IS NOT NULL)) AS active_levels
+  FROM clean c, moments m)
+"""
+
+
+ENCODING_STAGES_SQL = _encoding_sql()
+
+# Reference SQL: indicator levels of the four categorical columns.
+LEVELS_SQL = ENCODING_STAGES_SQL + """
+SELECT column_name, level, level_index, level_index = 0 AS is_baseline,
+       CASE WHEN level_index > 0 THEN column_name || '_' || level END AS indicator,
+       CAST(rows AS BIGINT) AS rows
+FROM levels
+"""
+
+# Reference SQL: standardisation moments of price and quantity.
+STANDARDIZE_SQL = ENCODING_STAGES_SQL + """
+SELECT 'price_per_unit' AS column_name, mp AS mean, sp AS std_pop,
+       CASE WHEN sp = 0 THEN 1 ELSE sp END AS scale FROM moments
+UNION ALL
+SELECT 'quantity', mq, sq, CASE WHEN sq = 0 THEN 1 ELSE sq END FROM moments
+"""
+
+# Reference SQL: seeded, hash-based 30% holdout flag per clean row.
+TRAIN_TEST_SPLIT_SQL = ENCODING_STAGES_SQL + """
+SELECT transaction_id,
+       ('0x' || substr(md5('42:' || transaction_id), 1, 8))::UBIGINT < 0.3 * 4294967296 AS is_test
+FROM clean
+"""
+
+# Reference SQL: the model-ready table.
+PREPROCESS_SQL = ENCODING_STAGES_SQL + """
+SELECT transaction_id, customer_id, transaction_date, total_spent, discount_applied,
+       valid_transaction_id, valid_customer_id, valid_item, price_z, quantity_z, active_levels
+FROM model_rows
+"""
+
+# Reference SQL: each row's item decoded from its item indicators.
+DECODE_ONE_HOT_SQL = ENCODING_STAGES_SQL + """
+SELECT transaction_id,
+       coalesce(substr(list_filter(active_levels, lambda x: starts_with(x, 'item_'))[1], 6),
+                (SELECT level FROM levels WHERE column_name = 'item' AND level_index = 0)) AS decoded_item
+FROM model_rows
+"""

@@ -89,3 +89,32 @@ def ingest_all(spark: SparkSession, manifest: DataFrame, rows: DataFrame, table_
     while ingest_round(spark, manifest, rows, table_path, ledger_path, max_files):
         pass
     return spark.read.parquet(ledger_path).select("source_file", "first_landed_at", "rows_loaded")
+
+
+# Reference SQL (DuckDB dialect): declared against received rows per manifest file.
+MANIFEST_RECONCILIATION_SQL = """
+WITH latest AS (
+  SELECT source_file, count(*) OVER (PARTITION BY source_file) AS landings, declared_rows,
+         row_number() OVER (PARTITION BY source_file ORDER BY landed_at DESC, landing_id DESC) AS rn
+  FROM file_manifest),
+received AS (
+  SELECT source_file FROM store_txn UNION ALL SELECT source_file FROM txn_arrivals
+  UNION ALL SELECT source_file FROM landing_lines WHERE line_no <> 1),
+actual AS (SELECT source_file, count(*) AS n FROM received GROUP BY source_file)
+SELECT l.source_file, CAST(l.landings AS BIGINT) AS landings, CAST(l.declared_rows AS BIGINT) AS declared_rows,
+       CAST(coalesce(a.n, 0) AS BIGINT) AS actual_rows,
+       CASE WHEN l.declared_rows IS NULL THEN 'undeclared'
+            WHEN l.declared_rows = coalesce(a.n, 0) THEN 'match' ELSE 'mismatch' END AS status
+FROM latest l LEFT JOIN actual a ON a.source_file = l.source_file
+WHERE l.rn = 1
+"""
+
+# Reference SQL: files loaded once each, with their first landing and row count.
+FILE_INGEST_SQL = """
+WITH rows AS (SELECT source_file FROM store_txn UNION ALL SELECT source_file FROM txn_arrivals),
+counts AS (SELECT source_file, count(*) AS n FROM rows GROUP BY source_file),
+first AS (SELECT source_file, min(landed_at) AS first_landed_at FROM file_manifest GROUP BY source_file)
+SELECT f.source_file, CAST(f.first_landed_at AS TIMESTAMP) AS first_landed_at,
+       CAST(c.n AS BIGINT) AS rows_loaded
+FROM first f JOIN counts c ON c.source_file = f.source_file
+"""

@@ -94,3 +94,17 @@ def score_to_table(spark: SparkSession, source: tuple[str, str], state: FrozenSt
     run_available(scored.writeStream.format("parquet").option("path", table)
                   .option("checkpointLocation", checkpoint).outputMode("append"))
     return spark.read.parquet(table)
+
+
+def _daily_revenue_sql() -> str:
+    from ..operators.validation import DATE_PARSE_SQL
+    return f"""
+SELECT sale_day, CAST(count(*) AS BIGINT) AS rows, sum(total_spent) AS revenue
+FROM (SELECT {DATE_PARSE_SQL} AS sale_day, total_spent FROM store_txn)
+WHERE sale_day IS NOT NULL AND total_spent IS NOT NULL
+GROUP BY sale_day
+"""
+
+
+# Reference SQL (DuckDB dialect): the final daily revenue table of the stream over store_txn.
+DAILY_REVENUE_SQL = _daily_revenue_sql()

@@ -21,7 +21,9 @@ def _norm(v, digits):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, digits)
+        if math.isinf(v):
+            return v
+        return float(f"{v:.{digits + 4}g}") if abs(v) >= 1 else round(v, digits)
     if isinstance(v, list):
         return tuple(_norm(x, digits) for x in v)
     return v
