@@ -33,6 +33,7 @@ from ..operators import imputation as imp
 from ..operators.validation import parse_and_flag
 from ..schema import CLEAN_COLUMNS, PARSED_COLUMNS
 from ..session import materialize
+from ..sources.tables import spread
 
 GROUP_KEYS = ["category", "price_per_unit"]
 
@@ -104,9 +105,11 @@ class SalesCleaning:
     statistics it depends on (small aggregates only, never the fact rows).
     """
 
-    def __init__(self, raw: DataFrame, statistics: CleaningStatistics | None = None):
+    def __init__(self, raw: DataFrame, statistics: CleaningStatistics | None = None,
+                 pin_rows: bool = True):
         self.raw = raw
         self._frozen = statistics
+        self.pin_rows = pin_rows
 
     @cached_property
     def parsed(self) -> DataFrame:
@@ -114,7 +117,17 @@ class SalesCleaning:
 
     @cached_property
     def dated(self) -> DataFrame:
-        return drop_invalid_dates(self.parsed)
+        """Parsed rows with a valid date.
+
+        When the job learns its own statistics, these rows are read four
+        times (two mode tables, the category means, the clean table), so
+        they are written once to the scratch area: the regex and date
+        parsing then runs once per row instead of once per statistic.
+        """
+        dated = drop_invalid_dates(self.parsed)
+        if self._frozen is None and self.pin_rows:
+            return materialize(spread(dated), "dated-rows")
+        return dated
 
     @cached_property
     def item_modes(self) -> DataFrame:

@@ -20,6 +20,7 @@ from ..functions.hashing import is_test_row
 from ..operators import regression
 from ..operators.encoding import Levels, Moments, fit_levels, fit_moments
 from ..schema import CATEGORICAL_COLUMNS, DENSE_FEATURES, FLAG_COLUMNS
+from ..session import materialize
 from .cleaning import CleaningStatistics, SalesCleaning
 
 SCALED_COLUMNS = ["price_per_unit", "quantity"]
@@ -88,7 +89,8 @@ class RevenueModelling:
 
     @cached_property
     def clean(self) -> DataFrame:
-        return self.cleaning.clean
+        """The clean table, written once: levels, moments, the fit and scoring all read it."""
+        return materialize(self.cleaning.clean, "clean-rows")
 
     @cached_property
     def _levels(self) -> tuple[DataFrame, Levels]:
