@@ -16,16 +16,17 @@ from ..functions.parsing import safe_divide
 def group_mode(df: DataFrame, keys: list[str], value: str, name: str = "mode_item") -> DataFrame:
     """Most frequent non-null ``value`` per group of non-null ``keys``.
 
-    Ties go to the smallest value by code point.  Groups whose values are all
-    null produce no row (a lookup then finds nothing, i.e. null).  Two
-    aggregates: counts per (keys, value) are combined map-side, then each
-    group keeps the value with the greatest count.
+    Ties go to the smallest value by code point; a group whose values are
+    all null gets a null mode.  Two aggregates: counts per (keys, value) are
+    combined map-side, then each group keeps the value with the greatest
+    count (``min`` over (-count, value) skips the null-value entries).
     """
-    present = df.where(F.col(value).isNotNull())
+    present = df
     for k in keys:
         present = present.where(F.col(k).isNotNull())
     counts = present.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
-    best = F.min(F.struct(F.negative(F.col("_n")).alias("neg_n"), F.col(value).alias("v")))
+    best = F.min(F.when(F.col(value).isNotNull(),
+                        F.struct(F.negative(F.col("_n")).alias("neg_n"), F.col(value).alias("v"))))
     return counts.groupBy(*keys).agg(best.getField("v").alias(name))
 
 

@@ -264,10 +264,11 @@ def _stage_select(replace: dict[str, str], prefix: str = "", columns: list[str]
 def _mode_ctes(source: str, counts: str, modes: str, name: str) -> str:
     return (
         f"{counts} AS (SELECT category, price_per_unit, item, count(*) AS n FROM {source} "
-        f"WHERE category IS NOT NULL AND price_per_unit IS NOT NULL AND item IS NOT NULL "
+        f"WHERE category IS NOT NULL AND price_per_unit IS NOT NULL "
         f"GROUP BY category, price_per_unit, item),\n"
-        f"{modes} AS (SELECT category, price_per_unit, item AS {name} FROM (SELECT *, row_number() OVER "
-        f"(PARTITION BY category, price_per_unit ORDER BY n DESC, item) AS rn FROM {counts}) WHERE rn = 1)"
+        f"{modes} AS (SELECT category, price_per_unit, CASE WHEN item IS NOT NULL THEN item END AS {name} "
+        f"FROM (SELECT *, row_number() OVER (PARTITION BY category, price_per_unit "
+        f"ORDER BY item IS NULL, n DESC, item) AS rn FROM {counts}) WHERE rn = 1)"
     )
 
 
@@ -356,7 +357,8 @@ IMPUTATION_SUMMARY_SQL = CLEANING_STAGES_SQL + " UNION ALL ".join([
     "SELECT 'derive_total', CAST(count(*) AS BIGINT) FROM with_quantity WHERE total_spent IS NULL "
     "AND price_per_unit IS NOT NULL AND quantity IS NOT NULL",
     "SELECT 'fill_item', CAST(count(*) AS BIGINT) FROM with_total t JOIN refill_modes r "
-    "ON t.category = r.category AND t.price_per_unit = r.price_per_unit WHERE t.item IS NULL",
+    "ON t.category = r.category AND t.price_per_unit = r.price_per_unit "
+    "WHERE t.item IS NULL AND r.refill_item IS NOT NULL",
     "SELECT 'drop_incomplete', CAST((SELECT count(*) FROM filled) - (SELECT count(*) FROM clean) AS BIGINT)",
 ])
 

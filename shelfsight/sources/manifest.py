@@ -9,9 +9,10 @@ from pyspark.sql.utils import AnalysisException
 from ..schema import RAW_COLUMNS
 from ..session import materialize
 
-# Files loaded per round of the incremental ingest; the file list of one
-# round is what the driver handles, so it stays bounded.
-FILES_PER_ROUND = 50
+# Files loaded per round of the incremental ingest: None loads every pending
+# file in one round, so the landed rows are scanned once per run.  The list
+# of chosen files is written to the scratch area, never held on the driver.
+FILES_PER_ROUND: int | None = None
 
 
 def reconcile(manifest: DataFrame, row_sources: list[DataFrame], lines: DataFrame | None) -> DataFrame:
@@ -51,8 +52,8 @@ def first_landings(manifest: DataFrame) -> DataFrame:
 
 
 def ingest_round(spark: SparkSession, manifest: DataFrame, rows: DataFrame, table_path: str,
-                 ledger_path: str, max_files: int = FILES_PER_ROUND) -> int:
-    """Load up to ``max_files`` not-yet-loaded files, oldest landing first; returns files loaded.
+                 ledger_path: str, max_files: int | None = FILES_PER_ROUND) -> int:
+    """Load not-yet-loaded files (up to ``max_files``), oldest landing first; returns files loaded.
 
     Rows are written into the table partitioned by source_file with dynamic
     partition overwrite, so replaying a round after a failure rewrites the
@@ -65,16 +66,16 @@ def ingest_round(spark: SparkSession, manifest: DataFrame, rows: DataFrame, tabl
         rows.select("source_file").distinct(), on="source_file", how="left_semi")
     if ledger is not None:
         candidates = candidates.join(ledger.select("source_file"), on="source_file", how="left_anti")
-    chosen = materialize(candidates.orderBy("first_landed_at", "landing_id").limit(max_files),
-                         "ingest-round")
+    ordered = candidates.orderBy("first_landed_at", "landing_id")
+    chosen = materialize(ordered if max_files is None else ordered.limit(max_files), "ingest-round")
     n_files = chosen.count()
     if not n_files:
         return 0
-    loaded = rows.join(F.broadcast(chosen.select("source_file")), on="source_file", how="left_semi")
+    loaded = rows.join(chosen.select("source_file"), on="source_file", how="left_semi")
     (loaded.select(*RAW_COLUMNS).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("source_file").parquet(table_path))
     written = spark.read.parquet(table_path).join(
-        F.broadcast(chosen.select("source_file")), on="source_file", how="left_semi")
+        chosen.select("source_file"), on="source_file", how="left_semi")
     counts = written.groupBy("source_file").agg(F.count(F.lit(1)).cast("bigint").alias("rows_loaded"))
     entries = chosen.join(counts, on="source_file", how="left").select(
         "source_file", "first_landed_at",
@@ -84,7 +85,7 @@ def ingest_round(spark: SparkSession, manifest: DataFrame, rows: DataFrame, tabl
 
 
 def ingest_all(spark: SparkSession, manifest: DataFrame, rows: DataFrame, table_path: str,
-               ledger_path: str, max_files: int = FILES_PER_ROUND) -> DataFrame:
+               ledger_path: str, max_files: int | None = FILES_PER_ROUND) -> DataFrame:
     """Run rounds until every landed file with rows is loaded; returns the ledger."""
     while ingest_round(spark, manifest, rows, table_path, ledger_path, max_files):
         pass
