@@ -289,6 +289,16 @@ def item_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.item_sales_summary(_cleaning(spark, data_dir).clean)
 
 
+def store_revenue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store code: rows, units, revenue, average ticket and walk-in share."""
+    return reports.store_revenue_summary(_cleaning(spark, data_dir).clean)
+
+
+def payment_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sale month and payment method: rows, revenue and their shares of the month."""
+    return reports.payment_mix_by_month(_cleaning(spark, data_dir).clean)
+
+
 def seasonal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next twelve months of revenue per item: linear trend plus calendar-month effects."""
     return forecast.seasonal_forecast(_cleaning(spark, data_dir).clean, "item")

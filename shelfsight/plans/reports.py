@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .cleaning import CLEANING_STAGES_SQL
@@ -47,6 +47,41 @@ def item_sales_summary(clean: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("customers"))
 
 
+# The shared walk-in card used for anonymous purchases.
+WALK_IN_CUSTOMER = "CUST_WALKIN"
+
+
+def store_revenue_summary(clean: DataFrame) -> DataFrame:
+    """Per store (the two characters after 'T' in a well-formed transaction ID).
+
+    rows, units, revenue, the average ticket (revenue per row) and the share
+    of rows paid with the walk-in card.  Rows whose transaction ID is not
+    well formed carry no store code and are left out.
+    """
+    stores = clean.where(F.col("valid_transaction_id")).select(
+        F.substring("transaction_id", 2, 2).alias("store_code"), "quantity", "total_spent",
+        (F.col("customer_id") == F.lit(WALK_IN_CUSTOMER)).alias("_walk_in"))
+    return stores.groupBy("store_code").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"), F.sum("quantity").alias("units"),
+        F.sum("total_spent").alias("revenue"), F.avg("total_spent").alias("avg_ticket"),
+        (F.count_if(F.col("_walk_in")) / F.count(F.lit(1))).alias("walk_in_share"))
+
+
+def payment_mix_by_month(clean: DataFrame) -> DataFrame:
+    """Per sale month and payment method: rows, revenue and their shares of the month.
+
+    The month totals come from a window over the already aggregated
+    (month, method) table, which holds a handful of rows per month.
+    """
+    per_method = clean.groupBy(F.trunc("transaction_date", "month").alias("month"), "payment_method").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"), F.sum("total_spent").alias("revenue"))
+    month = Window.partitionBy("month")
+    return per_method.select(
+        "month", "payment_method", "rows", "revenue",
+        (F.col("rows") / F.sum("rows").over(month)).alias("row_share"),
+        (F.col("revenue") / F.sum("revenue").over(month)).alias("revenue_share"))
+
+
 # Reference SQL (DuckDB dialect) over a raw view named store_txn.
 CALENDAR_FEATURES_SQL = CLEANING_STAGES_SQL + """
 SELECT transaction_id, transaction_date, CAST(year(transaction_date) AS INTEGER) AS year,
@@ -76,3 +111,19 @@ SELECT item, CAST(count(*) AS BIGINT) AS rows, sum(quantity) AS units, sum(total
        CAST(count(DISTINCT customer_id) AS BIGINT) AS customers
 FROM clean GROUP BY item
 """
+
+STORE_REVENUE_SQL = CLEANING_STAGES_SQL + """
+SELECT substr(transaction_id, 2, 2) AS store_code, CAST(count(*) AS BIGINT) AS rows,
+       sum(quantity) AS units, sum(total_spent) AS revenue, avg(total_spent) AS avg_ticket,
+       count(*) FILTER (WHERE customer_id = 'CUST_WALKIN') / count(*) AS walk_in_share
+FROM clean WHERE valid_transaction_id GROUP BY 1
+"""
+
+PAYMENT_MIX_SQL = CLEANING_STAGES_SQL + """
+, m AS (SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month, payment_method,
+               count(*) AS rows, sum(total_spent) AS revenue FROM clean GROUP BY 1, 2)
+SELECT month, payment_method, CAST(rows AS BIGINT) AS rows, revenue,
+       rows / sum(rows) OVER (PARTITION BY month) AS row_share,
+       revenue / sum(revenue) OVER (PARTITION BY month) AS revenue_share
+FROM m
+"""
