@@ -19,7 +19,7 @@ from .plans import cleaning as cleaning_plan
 from .plans import evaluation, reports
 from .plans.cleaning import SalesCleaning
 from .plans.modelling import (
-    LABEL, RevenueModelling, feature_vector, load_state, preprocess, revenue_by, save_state,
+    LABEL, RevenueModelling, decode_items, feature_vector, load_state, preprocess, revenue_by, save_state,
     score_raw, top_k, top_k_per_group, wide_indicators,
 )
 from .schema import CLEAN_COLUMNS, CLEAN_SCHEMA, DENSE_FEATURES, RAW_COLUMNS, RESCAN_SCHEMA
@@ -265,10 +265,10 @@ def derive_unit_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def handle_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Amounts paid beyond 1.5 interquartile ranges of their category's quartiles."""
+    """Amounts paid beyond 1.5 interquartile ranges of their category's quartiles, flagged."""
     clean = _cleaning(spark, data_dir).clean
     bounds = outliers.exact_bounds(clean, LABEL, "category")
-    flagged = outliers.flag_outliers(clean, bounds, LABEL, "category")
+    flagged = outliers.apply_outlier_action(clean, bounds, LABEL, "category", "flag")
     return flagged.select("transaction_id", "category", "total_spent", "lower", "upper", "is_outlier")
 
 
@@ -374,11 +374,7 @@ def score_all_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's item recovered from its item indicators."""
     m = _modelling(spark, data_dir)
-    pre = preprocess(m.clean, m.levels, m.moments)
-    item_flags = F.filter("active_levels", lambda x: x.startswith("item_"))
-    first_flag = F.try_element_at(item_flags, F.lit(1))
-    decoded = F.coalesce(F.regexp_replace(first_flag, "^item_", ""), F.lit(m.levels.baseline("item")))
-    return pre.select("transaction_id", decoded.alias("decoded_item"))
+    return decode_items(preprocess(m.clean, m.levels, m.moments), m.levels)
 
 
 def predict_product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

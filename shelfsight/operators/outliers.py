@@ -49,6 +49,24 @@ def flag_outliers(df: DataFrame, bounds: DataFrame, value: str, by: str) -> Data
                                                       F.lit(False)))
 
 
+def apply_outlier_action(df: DataFrame, bounds: DataFrame, value: str, by: str,
+                         action: str = "flag") -> DataFrame:
+    """Handle values outside their group's fences: ``flag`` them, ``clip`` them to the
+    fences, or ``drop`` their rows.  Bounds, is_outlier and the original rows
+    are kept for ``flag``; ``clip`` and ``drop`` return the input columns only.
+    """
+    flagged = flag_outliers(df, bounds, value, by)
+    if action == "flag":
+        return flagged
+    if action == "clip":
+        v = F.col(value)
+        clipped = F.when(v < F.col("lower"), F.col("lower")).when(v > F.col("upper"), F.col("upper")).otherwise(v)
+        return flagged.withColumn(value, clipped).select(*df.columns)
+    if action == "drop":
+        return flagged.where(~F.col("is_outlier")).select(*df.columns)
+    raise ValueError(f"unknown outlier action {action!r}; use flag, clip or drop")
+
+
 def _outlier_sql() -> str:
     from ..plans.cleaning import CLEANING_STAGES_SQL
     return CLEANING_STAGES_SQL + """

@@ -66,6 +66,25 @@ def feature_vector(levels: Levels) -> F.Column:
     return F.concat(F.array(*dense), indicator_values)
 
 
+def decode_items(preprocessed: DataFrame, levels: Levels, literal: bool = False) -> DataFrame:
+    """Each row's item from its item indicators: transaction_id, decoded_item.
+
+    By default a row with no item indicator set is the baseline item, and
+    the 'item_' prefix is stripped, so the result equals the clean item.
+    With ``literal`` the result is the name of the first largest indicator
+    column, the way a row-wise argmax over the indicator columns reads it:
+    an all-zero row falls to the first indicator and names keep the prefix.
+    """
+    item_flags = F.filter("active_levels", lambda x: x.startswith("item_"))
+    first_flag = F.try_element_at(item_flags, F.lit(1))
+    if literal:
+        first_indicator = next((n for n in levels.indicators() if n.startswith("item_")), None)
+        decoded = F.coalesce(first_flag, F.lit(first_indicator))
+    else:
+        decoded = F.coalesce(F.regexp_replace(first_flag, "^item_", ""), F.lit(levels.baseline("item")))
+    return preprocessed.select("transaction_id", decoded.alias("decoded_item"))
+
+
 @dataclass(frozen=True)
 class FrozenState:
     """Everything needed to clean, encode and score new rows without refitting."""

@@ -131,3 +131,30 @@ def test_revenue_per_item_sums_scored_rows(modelling):
     revenue = {r["item"]: r["predicted_revenue"] for r in revenue_by(modelling.scored, ["item"]).collect()}
     total = modelling.scored.agg(F.sum("predicted_total")).first()[0]
     assert math.isclose(sum(revenue.values()), total, rel_tol=1e-9)
+
+
+def test_literal_decoding_reads_like_a_row_argmax(spark, modelling):
+    from shelfsight.plans.modelling import decode_items, preprocess
+    pre = preprocess(modelling.clean, modelling.levels, modelling.moments)
+    literal = decode_items(pre, modelling.levels, literal=True)
+    first = next(n for n in modelling.levels.indicators() if n.startswith("item_"))
+    baseline = modelling.levels.baseline("item")
+    rows = literal.join(modelling.clean.select("transaction_id", "item").distinct(), "transaction_id").collect()
+    for r in rows:
+        if r["item"] == baseline:
+            assert r["decoded_item"] == first
+        else:
+            assert r["decoded_item"] == "item_" + r["item"]
+
+
+def test_outlier_actions(spark):
+    from shelfsight.operators import outliers
+    df = spark.createDataFrame([("a", float(v)) for v in [1, 2, 3, 4, 100]], "g string, v double")
+    bounds = outliers.exact_bounds(df, "v", "g")
+    flagged = outliers.apply_outlier_action(df, bounds, "v", "g", "flag")
+    assert [r["is_outlier"] for r in flagged.orderBy("v").collect()] == [False, False, False, False, True]
+    clipped = sorted(r["v"] for r in outliers.apply_outlier_action(df, bounds, "v", "g", "clip").collect())
+    assert clipped[-1] == 7.0 and clipped[:4] == [1.0, 2.0, 3.0, 4.0]
+    assert outliers.apply_outlier_action(df, bounds, "v", "g", "drop").count() == 4
+    with pytest.raises(ValueError):
+        outliers.apply_outlier_action(df, bounds, "v", "g", "remove")

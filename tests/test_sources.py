@@ -153,3 +153,21 @@ def test_raw_columns_are_unchanged_by_reading(spark, small_dir):
     assert read_raw(spark, small_dir).columns == RAW_COLUMNS
     assert dict(read_raw(spark, small_dir).dtypes)["loaded_at"] == "timestamp"
     assert read_raw(spark, small_dir).where(F.col("loaded_at").isNull()).count() == 0
+
+
+def test_csv_export_reader_types_fields_and_nulls_tokens(spark, scratch):
+    folder = os.path.join(scratch, "exports")
+    os.makedirs(folder)
+    # Made-up export file for the test.
+    text = (HEADER_A + "\n"
+            'TAB_0000001,CUST_01,"Home, Kitchen & Dining",Item_1_HKD, 5 ,2,10,Cash,Online,2024-01-05,True\n'
+            "TAB_0000002,#N/A,Food,<NA>,-1.#IND,nan,abc,,In-store,2024-1-6,NULL\n")
+    with open(os.path.join(folder, "a.csv"), "w") as f:
+        f.write(text)
+    from shelfsight.sources.csv_export import read_csv_export
+    rows = sorted(read_csv_export(spark, folder).collect(), key=lambda r: r["transaction_id"])
+    assert rows[0]["category"] == "Home, Kitchen & Dining" and rows[0]["price_per_unit"] == 5.0
+    second = rows[1].asDict()
+    assert second["customer_id"] is None and second["item"] is None and second["price_per_unit"] is None
+    assert second["quantity"] is None and second["total_spent"] is None and second["payment_method"] is None
+    assert second["discount_applied"] is None and second["transaction_date"] == "2024-1-6"
