@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
+
 # Width of the fences in interquartile ranges.
 IQR_FACTOR = 1.5
 # Accuracy of the approximate quantile sketch (relative rank error 1 / accuracy).
@@ -16,17 +18,68 @@ def _bounds(q1: F.Column, q3: F.Column, k: float) -> tuple[F.Column, F.Column]:
     return q1 - F.lit(k) * iqr, q3 + F.lit(k) * iqr
 
 
+def exact_quantiles(df: DataFrame, value: str, by: str, probabilities: list[float]) -> DataFrame:
+    """Exact, linearly interpolated quantiles per group, without gathering a group in one task.
+
+    For probability p over a group of n values, the quantile sits at 0-based
+    position p x (n - 1) of the sorted values, interpolating between the
+    values at its floor and ceiling ranks.
+
+    1. Distinct (group, value) pairs are counted (combined map-side, so a
+       value repeated a billion times is one row).
+    2. The pairs are range-partitioned on (group, value): every task holds a
+       contiguous, size-bounded run, even when one group holds most pairs.
+       The partitioned pairs are written once so the ranges stay fixed.
+    3. A small table of rows per (group, partition) gives each partition the
+       rank at which its run of the group starts.
+    4. Within a partition a running count gives each value its rank span;
+       only the values covering the needed ranks are kept and combined.
+    """
+    spark = df.sparkSession
+    counts = (df.where(F.col(value).isNotNull() & ~F.isnan(F.col(value)))
+              .groupBy(by, value).agg(F.count(F.lit(1)).alias("_c")))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = materialize(counts.repartitionByRange(parts, by, value)
+                         .withColumn("_part", F.spark_partition_id()), "quantile-runs")
+    per_part = ranged.groupBy(by, "_part").agg(F.sum("_c").alias("_part_rows"))
+    earlier = Window.partitionBy(by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.select(
+        by, "_part",
+        F.coalesce(F.sum("_part_rows").over(earlier), F.lit(0)).alias("_offset"),
+        F.sum("_part_rows").over(Window.partitionBy(by)).alias("_n"))
+    running = Window.partitionBy("_part", by).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    spans = (ranged.join(offsets, on=[by, "_part"])
+             .withColumn("_end", F.col("_offset") + F.sum("_c").over(running))
+             .withColumn("_start", F.col("_end") - F.col("_c")))
+    picks, finals = [], []
+    for i, p in enumerate(probabilities):
+        pos = F.lit(p) * (F.col("_n") - 1)
+        lo, hi = F.floor(pos), F.ceil(pos)
+        covers_lo = (F.col("_start") <= lo) & (lo < F.col("_end"))
+        covers_hi = (F.col("_start") <= hi) & (hi < F.col("_end"))
+        picks += [F.max(F.when(covers_lo, F.col(value))).alias(f"_lo{i}"),
+                  F.max(F.when(covers_hi, F.col(value))).alias(f"_hi{i}"),
+                  F.max(pos - lo).alias(f"_frac{i}")]
+        finals.append((F.col(f"_lo{i}") + F.col(f"_frac{i}") * (F.col(f"_hi{i}") - F.col(f"_lo{i}")))
+                      .alias(f"q{i}"))
+    needed = None
+    for p in probabilities:
+        pos = F.lit(p) * (F.col("_n") - 1)
+        test = ((F.col("_start") <= F.ceil(pos)) & (F.floor(pos) < F.col("_end")))
+        needed = test if needed is None else (needed | test)
+    chosen = spans.where(needed).groupBy(by).agg(F.max("_n").cast("bigint").alias("rows"), *picks)
+    return chosen.select(by, "rows", *finals)
+
+
 def exact_bounds(df: DataFrame, value: str, by: str, k: float = IQR_FACTOR) -> DataFrame:
-    """Per group: linearly interpolated quartiles (position p x (n - 1)) and fences.
+    """Per group: exact interpolated quartiles (position p x (n - 1)) and the fences.
 
-    The exact percentile keeps a count per distinct value of the group, so
-    its memory follows the number of distinct values, not rows; for very
-    wide value ranges use :func:`approx_bounds`.
+    Built on :func:`exact_quantiles`, so no task ever holds a whole group.
+    Groups whose values are all null have no row.
     """
-    q = df.groupBy(by).agg(F.percentile(F.col(value), [0.25, 0.75]).alias("_q"),
-                           F.count(F.lit(1)).cast("bigint").alias("rows"))
-    lower, upper = _bounds(F.col("_q")[0], F.col("_q")[1], k)
-    return q.select(by, "rows", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"),
+    q = exact_quantiles(df, value, by, [0.25, 0.75])
+    lower, upper = _bounds(F.col("q0"), F.col("q1"), k)
+    return q.select(by, "rows", F.col("q0").alias("q1"), F.col("q1").alias("q3"),
                     lower.alias("lower"), upper.alias("upper"))
 
 

@@ -158,3 +158,16 @@ def test_outlier_actions(spark):
     assert outliers.apply_outlier_action(df, bounds, "v", "g", "drop").count() == 4
     with pytest.raises(ValueError):
         outliers.apply_outlier_action(df, bounds, "v", "g", "remove")
+
+
+def test_exact_quantiles_match_numpy_when_one_group_dominates(spark):
+    from shelfsight.operators import outliers
+    rng = np.random.default_rng(3)
+    hot = rng.integers(0, 5000, 20000).astype(float)
+    rows = [("hot", float(v)) for v in hot] + [("cold", 1.0), ("cold", 2.0), ("one", 7.0)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(6)
+    got = {r["g"]: r for r in outliers.exact_quantiles(df, "v", "g", [0.25, 0.5, 0.75]).collect()}
+    for g, values in (("hot", hot), ("cold", np.array([1.0, 2.0])), ("one", np.array([7.0]))):
+        want = np.percentile(values, [25, 50, 75])
+        assert np.allclose([got[g]["q0"], got[g]["q1"], got[g]["q2"]], want)
+        assert got[g]["rows"] == len(values)
