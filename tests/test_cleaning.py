@@ -7,7 +7,7 @@ from shelfsight.schema import CLEAN_COLUMNS
 
 from .helpers import as_bag, raw_frame
 
-# A worked case of thirteen raw rows covering every cleaning rule.
+# Made-up raw rows for the test: thirteen rows that together exercise every cleaning rule.
 CASE = [
     ("TXN_0000001", "CUST_01", "Food", "Item_1_FOOD", 5.0, 2.0, 10.0, "Cash", "Online", "2024-01-05", "True"),
     ("TXN_0000002", "CUST_02", "Food", "Item_2_FOOD", 5.0, 1.0, 5.0, "Card", "In-store", "2024-1-6", "False"),

@@ -60,6 +60,7 @@ def test_discount_inference_is_false_when_an_operand_is_missing(spark):
 
 
 def test_violation_counts_and_quarantine_agree(spark):
+    # Made-up raw rows: one clean, one broken twice over, one all null.
     rows = [
         ("TXN_0000001", "CUST_01", "Food", "Item_1_FOOD", 5.0, 2.0, 10.0, "Cash", "Online", "2024-01-05", "True"),
         ("txn-4", "CUST_4", "Food", "junk", -5.0, -1.0, 15.0, "Cash", "Phone", "2024-02-30", "yes"),
