@@ -12,6 +12,7 @@ X'y then follows from the much smaller cell table:
 * level x dense and level x label: cells exploded to their levels, summed;
 * level x level: cells exploded to their level pairs, counts summed.
 
+All blocks come from one aggregate over the cells' expanded records.
 Only those blocks -- their size is fixed by the number of features, not by
 the number of rows -- come to the driver, where the centred system is solved
 for the minimum-norm solution with an unpenalised intercept.  Adding a
@@ -77,16 +78,15 @@ def normal_equations(rows: DataFrame, dense: list[str], levels: Levels, label: s
                      by: str | None = None) -> dict:
     """X'X, X'y and moments per value of ``by`` (key None when ungrouped).
 
-    ``rows`` holds the dense feature columns (doubles), the categorical
-    columns of ``levels`` and the label.  Values absent from ``levels`` (or
-    baseline values) contribute no indicator.
+    ``rows`` holds the dense feature columns, the categorical columns of
+    ``levels`` and the label.  Values absent from ``levels`` (or baseline
+    values) contribute no indicator.  Cells are expanded once into three
+    kinds of record -- the cell's dense sums, one record per level, one per
+    pair of levels -- and a single aggregate sums them, so the whole system
+    comes from one job.
     """
-    categorical = levels.columns
-    cells = _cell_sums(rows, dense, categorical, label, by).cache()
-    try:
-        return _assemble(cells, dense, levels, by)
-    finally:
-        cells.unpersist()
+    cells = _cell_sums(rows, dense, levels.columns, label, by)
+    return _assemble(cells, dense, levels, by)
 
 
 def _assemble(cells: DataFrame, dense: list[str], levels: Levels, by: str | None) -> dict:
@@ -98,6 +98,20 @@ def _assemble(cells: DataFrame, dense: list[str], levels: Levels, by: str | None
     sum_cols = ["n", "sy", "syy"] + [f"s{i}" for i in range(k)] + [f"sy{i}" for i in range(k)] + [
         f"p{i}_{j}" for i in range(k) for j in range(i, k)]
 
+    none = F.lit(None).cast("string")
+
+    def record(kind: int, ca, la, cb, lb):
+        return F.struct(F.lit(kind).alias("kind"), ca.alias("ca"), la.alias("la"), cb.alias("cb"),
+                        lb.alias("lb"))
+
+    records = [record(0, none, none, none, none)]
+    records += [record(1, F.lit(c), F.col(c).cast("string"), none, none) for c in levels.columns]
+    records += [record(2, F.lit(a), F.col(a).cast("string"), F.lit(b), F.col(b).cast("string"))
+                for a, b in combinations(levels.columns, 2)]
+    expanded = cells.select(*group_cols, F.explode(F.array(*records)).alias("r"), *sum_cols)
+    totals = (expanded.groupBy(*group_cols, "r.kind", "r.ca", "r.la", "r.cb", "r.lb")
+              .agg(*[F.sum(c).alias(c) for c in sum_cols]))
+
     systems: dict = {}
 
     def system(g):
@@ -105,54 +119,31 @@ def _assemble(cells: DataFrame, dense: list[str], levels: Levels, by: str | None
             systems[g] = NormalEquations(names, 0.0, np.zeros(p), np.zeros((p, p)), np.zeros(p), 0.0, 0.0)
         return systems[g]
 
-    # Dense blocks: one sum over cells (per group).
-    totals = cells.groupBy(*group_cols).agg(*[F.sum(c).alias(c) for c in sum_cols]).collect()
-    for r in totals:
+    for r in totals.collect():
         s = system(r[by] if by else None)
-        s.n, s.sy, s.syy = r["n"], r["sy"], r["syy"]
-        for i in range(k):
-            s.sx[i] = r[f"s{i}"]
-            s.sxy[i] = r[f"sy{i}"]
-            for j in range(i, k):
-                s.xtx[i, j] = s.xtx[j, i] = r[f"p{i}_{j}"]
-
-    # Level x dense and level x label blocks: cells exploded to their levels.
-    level_pairs = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("level")) for c in levels.columns
-    ])).alias("lv")
-    per_level = (cells.select(*group_cols, level_pairs, "n", "sy", *[f"s{i}" for i in range(k)])
-                 .select(*group_cols, "lv.column_name", "lv.level", "n", "sy", *[f"s{i}" for i in range(k)])
-                 .groupBy(*group_cols, "column_name", "level")
-                 .agg(F.sum("n").alias("n"), F.sum("sy").alias("sy"),
-                      *[F.sum(f"s{i}").alias(f"s{i}") for i in range(k)]))
-    for r in per_level.collect():
-        idx = indicator_index.get((r["column_name"], r["level"]))
-        if idx is None:
-            continue
-        s = system(r[by] if by else None)
-        s.sx[idx] = r["n"]
-        s.xtx[idx, idx] = r["n"]
-        s.sxy[idx] = r["sy"]
-        for i in range(k):
-            s.xtx[idx, i] = s.xtx[i, idx] = r[f"s{i}"]
-
-    # Level x level block: cells exploded to their pairs of levels.
-    pair_structs = [
-        F.struct(F.lit(a).alias("ca"), F.col(a).cast("string").alias("la"),
-                 F.lit(b).alias("cb"), F.col(b).cast("string").alias("lb"))
-        for a, b in combinations(levels.columns, 2)
-    ]
-    if pair_structs:
-        per_pair = (cells.select(*group_cols, F.explode(F.array(*pair_structs)).alias("pr"), "n")
-                    .select(*group_cols, "pr.ca", "pr.la", "pr.cb", "pr.lb", "n")
-                    .groupBy(*group_cols, "ca", "la", "cb", "lb").agg(F.sum("n").alias("n")))
-        for r in per_pair.collect():
+        if r["kind"] == 0:
+            # Dense x dense and dense x label blocks.
+            s.n, s.sy, s.syy = r["n"], r["sy"], r["syy"]
+            for i in range(k):
+                s.sx[i] = r[f"s{i}"]
+                s.sxy[i] = r[f"sy{i}"]
+                for j in range(i, k):
+                    s.xtx[i, j] = s.xtx[j, i] = r[f"p{i}_{j}"]
+        elif r["kind"] == 1:
+            # Level x dense and level x label blocks.
+            idx = indicator_index.get((r["ca"], r["la"]))
+            if idx is None:
+                continue
+            s.sx[idx] = s.xtx[idx, idx] = r["n"]
+            s.sxy[idx] = r["sy"]
+            for i in range(k):
+                s.xtx[idx, i] = s.xtx[i, idx] = r[f"s{i}"]
+        else:
+            # Level x level block.
             ia = indicator_index.get((r["ca"], r["la"]))
             ib = indicator_index.get((r["cb"], r["lb"]))
-            if ia is None or ib is None:
-                continue
-            s = system(r[by] if by else None)
-            s.xtx[ia, ib] = s.xtx[ib, ia] = r["n"]
+            if ia is not None and ib is not None:
+                s.xtx[ia, ib] = s.xtx[ib, ia] = r["n"]
     return systems
 
 
