@@ -113,12 +113,13 @@ def latest_transaction_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """store_txn merged in place with txn_arrivals, newest version per transaction ID."""
+    """store_txn merged in place with txn_arrivals, newest version per transaction ID.
+
+    The merge is idempotent: merging the same drop again leaves the table unchanged.
+    """
     table = KeyedTable(spark, scratch_path(spark, "transactions"))
     table.initialize(_raw(spark, data_dir))
-    arrivals = _raw(spark, data_dir, "txn_arrivals")
-    table.merge(arrivals)
-    table.merge(arrivals)  # a replayed drop leaves the table unchanged
+    table.merge(_raw(spark, data_dir, "txn_arrivals"))
     return table.read()
 
 
