@@ -95,8 +95,14 @@ def approx_bounds(df: DataFrame, value: str, by: str, k: float = IQR_FACTOR,
 
 
 def flag_outliers(df: DataFrame, bounds: DataFrame, value: str, by: str) -> DataFrame:
-    """Each row with its group's fences and is_outlier (strictly outside them)."""
-    joined = df.join(bounds.select(by, "lower", "upper"), on=by, how="left")
+    """Each row with its group's fences and is_outlier (strictly outside them).
+
+    The fences (one row per group) are written once before the join, so the
+    planner broadcasts them by their real size and the rows are not shuffled
+    by group.
+    """
+    fences = materialize(bounds.select(by, "lower", "upper"), "outlier-fences")
+    joined = df.join(fences, on=by, how="left")
     v = F.col(value)
     return joined.withColumn("is_outlier", F.coalesce((v < F.col("lower")) | (v > F.col("upper")),
                                                       F.lit(False)))
