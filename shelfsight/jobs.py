@@ -300,6 +300,11 @@ def payment_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.payment_mix_by_month(_cleaning(spark, data_dir).clean)
 
 
+def customer_repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of identified customers who bought in more than one sale month."""
+    return reports.customer_repeat_rate(_cleaning(spark, data_dir).clean)
+
+
 def seasonal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next twelve months of revenue per item: linear trend plus calendar-month effects."""
     return forecast.seasonal_forecast(_cleaning(spark, data_dir).clean, "item")

@@ -82,6 +82,23 @@ def payment_mix_by_month(clean: DataFrame) -> DataFrame:
         (F.col("revenue") / F.sum("revenue").over(month)).alias("revenue_share"))
 
 
+def customer_repeat_rate(clean: DataFrame) -> DataFrame:
+    """Share of identified customers who bought in more than one sale month.
+
+    Identified means a well-formed customer ID other than the walk-in card.
+    Two partially combined aggregates: distinct (customer, month) pairs, then
+    months per customer; one row out.
+    """
+    known = clean.where(F.col("valid_customer_id") & (F.col("customer_id") != F.lit(WALK_IN_CUSTOMER)))
+    months = known.groupBy("customer_id", F.trunc("transaction_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("_rows"))
+    per_customer = months.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_months"))
+    return per_customer.agg(
+        F.count(F.lit(1)).cast("bigint").alias("customers"),
+        F.count_if(F.col("_months") > 1).cast("bigint").alias("repeat_customers"),
+    ).withColumn("repeat_rate", F.col("repeat_customers") / F.col("customers"))
+
+
 # Reference SQL (DuckDB dialect) over a raw view named store_txn.
 CALENDAR_FEATURES_SQL = CLEANING_STAGES_SQL + """
 SELECT transaction_id, transaction_date, CAST(year(transaction_date) AS INTEGER) AS year,
@@ -127,3 +144,12 @@ SELECT month, payment_method, CAST(rows AS BIGINT) AS rows, revenue,
        revenue / sum(revenue) OVER (PARTITION BY month) AS revenue_share
 FROM m
 """
+
+CUSTOMER_REPEAT_SQL = CLEANING_STAGES_SQL + """
+, c AS (SELECT customer_id, count(DISTINCT date_trunc('month', transaction_date)) AS months
+        FROM clean WHERE valid_customer_id AND customer_id <> 'CUST_WALKIN' GROUP BY customer_id)
+SELECT CAST(count(*) AS BIGINT) AS customers,
+       CAST(count(*) FILTER (WHERE months > 1) AS BIGINT) AS repeat_customers,
+       count(*) FILTER (WHERE months > 1) / count(*) AS repeat_rate
+FROM c
+"""
