@@ -35,6 +35,10 @@ from .encoding import Levels
 # Relative eigenvalue cut-off for rank decisions on the correlation-scaled system.
 RANK_TOLERANCE = 1e-10
 
+# Widest model solved on the driver: the system is features x features doubles
+# (8192 features is 512 MiB); wider catalogues need an iterative solver.
+MAX_FEATURES = 8192
+
 
 @dataclass
 class NormalEquations:
@@ -91,6 +95,9 @@ def normal_equations(rows: DataFrame, dense: list[str], levels: Levels, label: s
 
 def _assemble(cells: DataFrame, dense: list[str], levels: Levels, by: str | None) -> dict:
     k = len(dense)
+    if k + len(levels.non_baseline()) > MAX_FEATURES:
+        raise ValueError(f"{k + len(levels.non_baseline())} features exceed {MAX_FEATURES}, "
+                         "the widest system solved from normal equations on the driver")
     indicator_index = {pair: k + i for i, pair in enumerate(levels.non_baseline())}
     names = list(dense) + levels.indicators()
     p = len(names)

@@ -46,8 +46,17 @@ def preprocess(clean: DataFrame, levels: Levels, moments: Moments) -> DataFrame:
         "active_levels", levels.active_levels()).select(*PREPROCESSED_COLUMNS)
 
 
+# Most indicator columns the wide CSV export will write; a wider catalogue
+# belongs in the long form (active_levels) instead.
+MAX_WIDE_COLUMNS = 5000
+
+
 def wide_indicators(clean: DataFrame, levels: Levels, moments: Moments) -> DataFrame:
     """The model-ready table with one boolean column per indicator (for CSV export)."""
+    width = len(levels.indicators())
+    if width > MAX_WIDE_COLUMNS:
+        raise ValueError(f"{width} indicator columns exceed the wide export limit of "
+                         f"{MAX_WIDE_COLUMNS}; publish the long form with active_levels instead")
     base = add_model_columns(clean, moments)
     keep = [c for c in PREPROCESSED_COLUMNS if c != "active_levels"]
     return base.select(*keep, *levels.indicator_columns())
