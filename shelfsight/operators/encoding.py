@@ -4,8 +4,8 @@ Levels are the distinct values of each categorical column in code-point
 order; the first is the baseline and gets no indicator.  All four columns'
 levels come from one pass: each row is expanded to four (column, value)
 pairs before a partially aggregated count, so the shuffle carries only
-distinct levels.  The level table is small (it is the model's width) and is
-written once to the scratch area.
+distinct levels.  The level table is small (it is the model's width) and only its
+level names reach the driver.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..schema import CATEGORICAL_COLUMNS
-from ..session import materialize
 
 
 def indicator_name(column: str, level: str) -> str:
@@ -87,7 +86,9 @@ class Levels:
 
 
 def fit_levels(clean: DataFrame, columns: list[str] | None = None) -> tuple[DataFrame, Levels]:
-    table = materialize(level_table(clean, columns), "levels")
+    """The level table (lazy; it is made of counts, so recomputing it gives the same rows)
+    and the levels collected from it (one row per level, the model's width)."""
+    table = level_table(clean, columns)
     return table, Levels.from_table(table, columns)
 
 
