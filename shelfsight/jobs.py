@@ -16,7 +16,7 @@ from .functions.hashing import is_test_row
 from .operators import forecast, outliers, profiling, quality, regression, validation, versions
 from .operators.encoding import level_table
 from .plans import cleaning as cleaning_plan
-from .plans import evaluation, reports
+from .plans import evaluation, reports, runs
 from .plans.cleaning import SalesCleaning
 from .plans.modelling import (
     LABEL, RevenueModelling, decode_items, feature_vector, load_state, preprocess, revenue_by, save_state,
@@ -168,8 +168,12 @@ def mode_ambiguity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- cleaning stages --------------------------------------------------------------------
 
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw transactions -> clean transformed table (parse, flag, repair, impute, drop)."""
-    return _cleaning(spark, data_dir).clean
+    """Raw transactions -> clean transformed table (parse, flag, repair, impute, drop).
+
+    Publishes the transformed zone, the violating raw rows and the
+    missing-values report of the result under a fresh zone root.
+    """
+    return runs.run_clean(_raw(spark, data_dir), scratch_path(spark, "zones")).job.clean
 
 
 def drop_invalid_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -318,8 +322,13 @@ def seasonal_forecast_by_category(spark: SparkSession, data_dir: str) -> DataFra
 # --- features and model -----------------------------------------------------------------
 
 def preprocess_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean table -> model-ready table: z-scored price/quantity and active indicator levels."""
-    m = _modelling(spark, data_dir)
+    """Clean table -> model-ready table: z-scored price/quantity and active indicator levels.
+
+    Reads the published transformed zone with its declared schema and
+    publishes the preprocessed zone (one boolean column per indicator).
+    """
+    run = runs.run_clean(_raw(spark, data_dir), scratch_path(spark, "zones"))
+    m = runs.run_preprocess(spark, run)
     return preprocess(m.clean, m.levels, m.moments)
 
 
@@ -384,8 +393,14 @@ def decode_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted revenue per item: the sum of its rows' fitted values."""
-    return revenue_by(_modelling(spark, data_dir).scored, ["item"]).select("item", "predicted_revenue")
+    """Predicted revenue per item: the sum of its rows' fitted values.
+
+    Runs cleaning and preprocessing through their zones, then writes the
+    holdout metrics and the frozen model next to them.
+    """
+    run = runs.run_clean(_raw(spark, data_dir), scratch_path(spark, "zones"))
+    m = runs.run_preprocess(spark, run)
+    return runs.run_model(m, run.zone_root)
 
 
 def predicted_revenue_by_item(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -108,8 +108,10 @@ class FrozenState:
 class RevenueModelling:
     """Preprocessing and the revenue regression on top of a cleaning job."""
 
-    def __init__(self, cleaning: SalesCleaning):
+    def __init__(self, cleaning: SalesCleaning, clean: DataFrame | None = None):
+        """``clean`` overrides the cleaning job's table (e.g. the same rows read from a zone)."""
         self.cleaning = cleaning
+        self._given_clean = clean
 
     @property
     def spark(self) -> SparkSession:
@@ -118,7 +120,8 @@ class RevenueModelling:
     @cached_property
     def clean(self) -> DataFrame:
         """The clean table, written once: levels, moments, the fit and scoring all read it."""
-        return materialize(self.cleaning.clean, "clean-rows")
+        source = self._given_clean if self._given_clean is not None else self.cleaning.clean
+        return materialize(source, "clean-rows")
 
     @cached_property
     def _levels(self) -> tuple[DataFrame, Levels]:

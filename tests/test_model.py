@@ -171,3 +171,31 @@ def test_exact_quantiles_match_numpy_when_one_group_dominates(spark):
         want = np.percentile(values, [25, 50, 75])
         assert np.allclose([got[g]["q0"], got[g]["q1"], got[g]["q2"]], want)
         assert got[g]["rows"] == len(values)
+
+
+def test_publishing_runs_leave_their_tables(spark, small_dir, scratch):
+    from shelfsight.plans import runs
+    from shelfsight.schema import CLEAN_SCHEMA
+    from shelfsight.sources import zones
+    from .helpers import as_bag
+    run = runs.run_clean(read_raw(spark, small_dir), scratch)
+    published = zones.read_csv(spark, run.transformed_path, CLEAN_SCHEMA).collect()
+    assert as_bag(published) == as_bag(run.job.clean.collect())
+    assert spark.read.parquet(f"{run.reports_path}/violating_rows").count() > 0
+    assert spark.read.parquet(f"{run.reports_path}/missing_values").count() == 0
+    m = runs.run_preprocess(spark, run)
+    wide = spark.read.option("header", "true").csv(zones.zone_path(scratch, zones.PREPROCESSED))
+    assert len(wide.columns) == 10 + len(m.levels.indicators())
+    revenue = {r["item"]: r["predicted_revenue"] for r in runs.run_model(m, scratch).collect()}
+    metrics = spark.read.parquet(f"{run.reports_path}/holdout_metrics").first()
+    assert metrics["n_test"] > 0 and 0 < metrics["r2"] <= 1
+    state = load_state(spark, f"{scratch}/model")
+    assert len(state.levels.indicators()) == len(m.levels.indicators())
+    assert set(revenue) == {r["item"] for r in m.clean.select("item").distinct().collect()}
+
+
+def test_predicted_revenue_job_matches_the_per_item_report(spark, small_dir):
+    a = {r["item"]: r["predicted_revenue"] for r in jobs.predict_product_revenue(spark, small_dir).collect()}
+    b = {r["item"]: r["predicted_revenue"] for r in jobs.predicted_revenue_by_item(spark, small_dir).collect()}
+    assert set(a) == set(b)
+    assert all(math.isclose(a[k], b[k], rel_tol=1e-9, abs_tol=1e-6) for k in a)
