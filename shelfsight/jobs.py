@@ -395,12 +395,10 @@ def decode_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted revenue per item: the sum of its rows' fitted values.
 
-    Runs cleaning and preprocessing through their zones, then writes the
-    holdout metrics and the frozen model next to them.
+    Also writes the holdout metrics and the frozen model (for later scoring)
+    under a fresh zone root.
     """
-    run = runs.run_clean(_raw(spark, data_dir), scratch_path(spark, "zones"))
-    m = runs.run_preprocess(spark, run)
-    return runs.run_model(m, run.zone_root)
+    return runs.run_model(_modelling(spark, data_dir), scratch_path(spark, "zones"))
 
 
 def predicted_revenue_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
