@@ -173,7 +173,7 @@ def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     Publishes the transformed zone, the violating raw rows and the
     missing-values report of the result under a fresh zone root.
     """
-    return runs.run_clean(_raw(spark, data_dir), scratch_path(spark, "zones")).job.clean
+    return runs.run_clean(_raw(spark, data_dir), scratch_path(spark, "zones")).clean
 
 
 def drop_invalid_dates(spark: SparkSession, data_dir: str) -> DataFrame:
