@@ -27,10 +27,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         before = state
         # Every larger neighbour of a node moves to the node's smallest neighbour.
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("root"))
+        # Stored, so that the join has a shuffle of its own and can split a node with very many neighbours.
+        least = materialize(both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("root")), "least")
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b"))
         # Then a node and its smaller neighbours all move to the smallest of them.
         large = materialize(large.distinct(), "edges")
-        least = large.groupBy("a").agg(F.min("b").alias("root"))
+        least = materialize(large.groupBy("a").agg(F.min("b").alias("root")), "least")
         small = large.join(least, "a").where("b <> root").select(F.col("b").alias("a"), F.col("root").alias("b"))
         edges = materialize(small.unionAll(least.select("a", F.col("root").alias("b"))).distinct(), "edges")

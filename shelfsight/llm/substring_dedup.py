@@ -74,7 +74,9 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 pa.array(first.astype(np.int32)), pa.array(count.astype(np.int32))], ["anchor", "path", "doc_id", "first", "edges"])
 
     found = materialize(docs.mapInArrow(scan, "anchor long, path long, doc_id long, first int, edges int"), "paths")
-    shared = found.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("anchor")
+    # Stored, so that the join below has a shuffle of its own and can split the paths of a very common anchor.
+    shared = materialize(found.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+                         .where("low < high").select("anchor"), "anchors")
     found = materialize(found.join(shared.hint("shuffle_hash"), "anchor"), "shared-paths")
 
     # One copy of each path, in the earliest document that has it; later documents lose it whole.
@@ -105,7 +107,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     # Coordinates are the side held in memory; texts are streamed past them.
     edges = materialize(docs.join(sources.hint("shuffle_hash"), "doc_id").mapInArrow(
         open_paths, "anchor long, edge long, doc_id long, start int"), "edges")
-    first = edges.groupBy("anchor", "edge").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    first = materialize(edges.groupBy("anchor", "edge").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+                        .where("low < high").select("anchor", "edge", "low"), "first-edges")
     single = edges.join(first, ["anchor", "edge"]).where("doc_id > low").select("doc_id", "start", (F.col("start") + length).alias("end"))
     return whole.unionAll(single).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
