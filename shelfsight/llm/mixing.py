@@ -136,7 +136,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, block_wor
     held = rows.where("size > 0").withColumn("block", F.explode(F.sequence(F.floor(F.col("start") / block_words), F.floor((last - 1) / block_words))))
     begin = F.greatest("start", F.col("block") * block_words)
     end = F.least(last, F.col("block") * block_words + F.col("limit"))
-    taken = filled.join(held, ["source_no", "block"]).where(end > begin).select(
+    # The slots grow from a small plan, which the planner would take for their own size and broadcast.
+    taken = filled.join(held.hint("merge"), ["source_no", "block"]).where(end > begin).select(
         "output_shard", "source_no", "slot", "doc_id", "start", (begin - F.col("start")).alias("first_word"), (end - begin).alias("n_words"))
     return Mix(rows, sources, taken)
 

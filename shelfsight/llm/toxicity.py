@@ -40,6 +40,8 @@ MAX_FEATURES = 100_000
 PREFIXES = (4, 5, 6)
 THRESHOLD = 0.7
 _CACHED_WORDS = 400_000
+#: Features that a task counts before it passes the counts on.
+_HELD_FEATURES = 200_000
 #: Words of clean text by which a feature's rate there is taken to be that of toxic text.
 _PRIOR_WORDS = 1_000
 _COUNTS = ("documents", "uses", "words")
@@ -166,6 +168,12 @@ def fit(docs: DataFrame, labels: DataFrame) -> Classifier:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[tuple[str, int], Use] = defaultdict(Use)
+
+        def held() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([
+                pa.array([f for f, _ in found], pa.string()), pa.array([y for _, y in found], pa.int32()),
+                *(pa.array([getattr(u, c) for u in found.values()], pa.int64()) for c in _COUNTS)], ["feature", "toxic", *_COUNTS])
+
         for batch in batches:
             for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
                 words = tokens(text)
@@ -176,9 +184,10 @@ def fit(docs: DataFrame, labels: DataFrame) -> Classifier:
                     use.documents += 1
                     use.uses += n
                     use.words += len(words)
-        yield pa.RecordBatch.from_arrays([
-            pa.array([f for f, _ in found], pa.string()), pa.array([y for _, y in found], pa.int32()),
-            *(pa.array([getattr(u, c) for u in found.values()], pa.int64()) for c in _COUNTS)], ["feature", "toxic", *_COUNTS])
+                if len(found) > _HELD_FEATURES:
+                    yield held()
+                    found.clear()
+        yield held()
 
     sums = [F.sum(F.when(F.col("toxic") == y, F.col(c)).otherwise(0)).alias(f"{c}{y}") for y in (0, 1) for c in _COUNTS]
     counts = materialize(sample.select("text", "toxic").mapInArrow(count, "feature string, toxic int, documents long, uses long, words long")
