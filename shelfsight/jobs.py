@@ -19,7 +19,7 @@ from .plans import cleaning as cleaning_plan
 from .plans import evaluation, reports, runs
 from .plans.cleaning import SalesCleaning
 from .plans.modelling import (
-    LABEL, RevenueModelling, decode_items, feature_vector, load_state, preprocess, revenue_by, save_state,
+    LABEL, RevenueModelling, add_model_columns, decode_items, feature_vector, load_state, preprocess, revenue_by, save_state,
     score_raw, top_k, top_k_per_group, wide_indicators,
 )
 from .schema import CLEAN_COLUMNS, CLEAN_SCHEMA, DENSE_FEATURES, RAW_COLUMNS, RESCAN_SCHEMA
@@ -360,7 +360,7 @@ def feature_label_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares fit on the training rows: size, width and training error."""
     m = _modelling(spark, data_dir)
-    n_features = len(DENSE_FEATURES) + len(m.levels.indicators())
+    n_features = len(DENSE_FEATURES) + m.levels.width
     fit = regression.fit_summary(m.scored.where(~F.col("is_test")), LABEL, "predicted_total")
     return fit.select(F.col("n").alias("n_train"), F.lit(n_features).cast("int").alias("n_features"),
                       F.col("mse").alias("train_mse"), F.col("r2").alias("train_r2"))
@@ -450,9 +450,8 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     fresh = spark.newSession()
     state = load_state(fresh, path)
     clean = SalesCleaning(read_raw(fresh, data_dir), statistics=state.cleaning).clean
-    scored = clean.withColumns({"price_z": state.moments.z("price_per_unit"),
-                                "quantity_z": state.moments.z("quantity")})
-    return scored.select("transaction_id", "item", state.model.prediction().alias("predicted_total"))
+    scored = state.model.score(add_model_columns(clean, state.moments))
+    return scored.select("transaction_id", "item", "predicted_total")
 
 
 def score_arrivals_batch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,18 +4,20 @@ Levels are the distinct values of each categorical column in code-point
 order; the first is the baseline and gets no indicator.  All four columns'
 levels come from one pass: each row is expanded to four (column, value)
 pairs before a partially aggregated count, so the shuffle carries only
-distinct levels.  The level table is small (it is the model's width) and only its
-level names reach the driver.
+distinct levels.  Fitting and scoring read only each column's baseline and number of
+levels; the names themselves are collected for the wide export alone.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..schema import CATEGORICAL_COLUMNS
+from ..session import materialize
 
 
 def indicator_name(column: str, level: str) -> str:
@@ -46,20 +48,34 @@ class Levels:
     """The encoding learned from a table: per column, its sorted levels."""
 
     columns: list[str]
-    by_column: dict[str, list[str]]   # column -> levels in code-point order
+    table: DataFrame
+    baselines: dict[str, str]
+    counts: dict[str, int]
 
     @classmethod
     def from_table(cls, table: DataFrame, columns: list[str] | None = None) -> "Levels":
-        columns = columns or CATEGORICAL_COLUMNS
-        rows = table.select("column_name", "level", "level_index").collect()
-        by_column: dict[str, list[tuple[int, str]]] = {c: [] for c in columns}
-        for r in rows:
-            by_column.setdefault(r["column_name"], []).append((r["level_index"], r["level"]))
-        return cls(columns, {c: [lv for _, lv in sorted(v)] for c, v in by_column.items()})
+        rows = table.groupBy("column_name").agg(F.min("level").alias("baseline"), F.count("*").alias("n")).collect()
+        return cls(columns or CATEGORICAL_COLUMNS, table, {r["column_name"]: r["baseline"] for r in rows},
+                   {r["column_name"]: r["n"] for r in rows})
+
+    def without(self, column: str) -> "Levels":
+        return Levels([c for c in self.columns if c != column], self.table.where(F.col("column_name") != column), self.baselines, self.counts)
+
+    @cached_property
+    def by_column(self) -> dict[str, list[str]]:
+        """Every level of every column, in code-point order."""
+        found: dict[str, list[tuple[int, str]]] = {c: [] for c in self.columns}
+        for r in self.table.where(F.col("column_name").isin(self.columns)).select("column_name", "level", "level_index").collect():
+            found[r["column_name"]].append((r["level_index"], r["level"]))
+        return {c: [lv for _, lv in sorted(v)] for c, v in found.items()}
 
     def baseline(self, column: str) -> str | None:
-        levels = self.by_column.get(column) or []
-        return levels[0] if levels else None
+        return self.baselines.get(column)
+
+    @property
+    def width(self) -> int:
+        """Number of indicators."""
+        return sum(self.counts.get(c, 1) - 1 for c in self.columns)
 
     def non_baseline(self) -> list[tuple[str, str]]:
         """(column, level) of every indicator, in feature order."""
@@ -69,15 +85,8 @@ class Levels:
         return [indicator_name(c, lv) for c, lv in self.non_baseline()]
 
     def active_levels(self) -> Column:
-        """Sorted names of the row's non-baseline levels; unseen values count as baseline."""
-        parts = []
-        for c in self.columns:
-            known = self.by_column.get(c, [])[1:]
-            if not known:
-                continue
-            parts.append(F.when(F.col(c).isin(*known), F.concat(F.lit(c + "_"), F.col(c))))
-        if not parts:
-            return F.array().cast("array<string>")
+        """Sorted names of the non-baseline levels of a row of the table they were learned from."""
+        parts = [F.when(F.col(c) != F.lit(self.baseline(c)), F.concat(F.lit(c + "_"), F.col(c))) for c in self.columns]
         return F.array_sort(F.array_compact(F.array(*parts)))
 
     def indicator_columns(self) -> list[Column]:
@@ -86,9 +95,8 @@ class Levels:
 
 
 def fit_levels(clean: DataFrame, columns: list[str] | None = None) -> tuple[DataFrame, Levels]:
-    """The level table (lazy; it is made of counts, so recomputing it gives the same rows)
-    and the levels collected from it (one row per level, the model's width)."""
-    table = level_table(clean, columns)
+    """The level table, written once, and the encoding that reads it."""
+    table = materialize(level_table(clean, columns), "levels")
     return table, Levels.from_table(table, columns)
 
 

@@ -75,5 +75,10 @@ def derive_total(total: Column, price: Column, quantity: Column) -> Column:
     return F.coalesce(total, price * quantity)
 
 
+def any_null(columns: list[str]) -> Column:
+    """Whether a row holds a null in any of the columns; NaN is a value."""
+    return F.exists(F.array(*[F.col(c).isNull() for c in columns]), lambda missing: missing)
+
+
 def drop_rows_with_nulls(df: DataFrame, columns: list[str]) -> DataFrame:
-    return df.na.drop(how="any", subset=columns)
+    return df.where(~any_null(columns))

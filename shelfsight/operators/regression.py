@@ -13,31 +13,37 @@ X'y then follows from the much smaller cell table:
 * level x level: cells exploded to their level pairs, counts summed.
 
 All blocks come from one aggregate over the cells' expanded records.
-Only those blocks -- their size is fixed by the number of features, not by
-the number of rows -- come to the driver, where the centred system is solved
-for the minimum-norm solution with an unpenalised intercept.  Adding a
-grouping column (for example a cross-validation fold) yields one system per
-group from the same pass.
+Only those blocks come to the driver.
+
+The item column has as many levels as the catalogue, so it never takes part in
+that system.  A row has one item, which makes the item block of X'X diagonal:
+given the other coefficients, each item's own is its mean label less what the
+others explain.  Eliminating it leaves a system over the few remaining features,
+and item coefficients are computed, stored and joined to rows as a table.  The
+result is the minimum-norm solution with an unpenalised intercept, as if all
+columns had been solved at once.  Adding a grouping column (for example a
+cross-validation fold) yields one model per group from the same pass.
 """
 
 from __future__ import annotations
 
-import json
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from .encoding import Levels
 
 # Relative eigenvalue cut-off for rank decisions on the correlation-scaled system.
 RANK_TOLERANCE = 1e-10
 
-# Widest model solved on the driver: the system is features x features doubles
-# (8192 features is 512 MiB); wider catalogues need an iterative solver.
-MAX_FEATURES = 8192
+# The categorical column with one level per catalogue entry.
+ITEM = "item"
 
 
 @dataclass
@@ -95,9 +101,6 @@ def normal_equations(rows: DataFrame, dense: list[str], levels: Levels, label: s
 
 def _assemble(cells: DataFrame, dense: list[str], levels: Levels, by: str | None) -> dict:
     k = len(dense)
-    if k + len(levels.non_baseline()) > MAX_FEATURES:
-        raise ValueError(f"{k + len(levels.non_baseline())} features exceed {MAX_FEATURES}, "
-                         "the widest system solved from normal equations on the driver")
     indicator_index = {pair: k + i for i, pair in enumerate(levels.non_baseline())}
     names = list(dense) + levels.indicators()
     p = len(names)
@@ -154,116 +157,151 @@ def _assemble(cells: DataFrame, dense: list[str], levels: Levels, by: str | None
     return systems
 
 
-def solve_min_norm(eq: NormalEquations, tolerance: float = RANK_TOLERANCE) -> tuple[float, np.ndarray]:
-    """Minimum-norm least-squares coefficients with an unpenalised intercept.
-
-    Works on the centred system S b = c.  Rank is decided on the
-    correlation-scaled matrix (unit diagonal) so that rare indicators are
-    not mistaken for collinear ones; the null space found there is mapped
-    back and projected out, giving the minimum-norm solution in the
-    original coordinates.
+def _item_profiles(cells: DataFrame, dense: list[str], small: Levels, by: list[str]) -> DataFrame:
+    """Per item: rows ``n``, mean label ``y`` and the means ``x`` of all features but the item's."""
+    n = F.sum("n")
+    means = [F.sum(f"s{i}") / n for i in range(len(dense))]
+    means += [F.sum(F.when(F.col(c) == F.lit(lv), F.col("n")).otherwise(0.0)) / n for c, lv in small.non_baseline()]
+    return cells.groupBy(*by, ITEM).agg(n.alias("n"), (F.sum("sy") / n).alias("y"), F.array(*means).alias("x"))
+
+
+def _between_items(profiles: DataFrame, baseline: str | None, by: list[str]) -> dict:
+    """Per model: outer products of (x, y, 1) summed over items, by rows and once per non-baseline item, and the baseline's own."""
+    def sums(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            for key, group in part.groupby(by[0]) if by else [(0, part)]:
+                u = np.column_stack([np.stack(group["x"]), group["y"], np.ones(len(group))])
+                weighted, other = (u * group["n"].to_numpy()[:, None]).T @ u, group[ITEM].to_numpy() != baseline
+                own = u[~other].sum(axis=0) if (~other).any() else np.zeros(u.shape[1])
+                flat = np.concatenate([weighted.ravel(), (u[other].T @ u[other]).ravel(), own])
+                yield pd.DataFrame({"model": int(key), "place": np.arange(len(flat)), "value": flat})
+
+    total: dict = {}
+    for r in profiles.mapInPandas(sums, "model int, place int, value double").groupBy("model", "place").agg(F.sum("value").alias("value")).collect():
+        total.setdefault(r["model"], {})[r["place"]] = r["value"]
+    out = {}
+    for key, values in total.items():
+        flat = np.array([values[i] for i in range(len(values))])
+        width = int((np.sqrt(1 + 8 * len(flat)) - 1) / 4)
+        square = width * width
+        out[key if by else None] = flat[:square].reshape(width, width), flat[square:2 * square].reshape(width, width), flat[2 * square:]
+    return out
+
+
+def solve_with_items(eq: NormalEquations, between: tuple[np.ndarray, np.ndarray, np.ndarray],
+                     tolerance: float = RANK_TOLERANCE) -> tuple[float, np.ndarray]:
+    """Intercept and coefficients of all features but items, for the minimum-norm fit that includes items.
+
+    Differences within items decide the coefficients where they can.  What they
+    leave open (a feature that an item determines) is chosen so that the sum of
+    squares of all coefficients, items' included, is smallest.
     """
     p = len(eq.names)
-    if eq.n <= 0:
-        return float("nan"), np.zeros(p)
-    mx = eq.sx / eq.n
-    my = eq.sy / eq.n
-    S = eq.xtx - eq.n * np.outer(mx, mx)
-    c = eq.sxy - eq.n * mx * my
-    diag = np.diag(S).copy()
-    # Columns constant over the rows have (numerically) zero centred variance.
-    active = np.where(diag > 1e-14 * max(1.0, float(np.max(diag, initial=0.0))))[0]
-    beta = np.zeros(p)
-    if active.size:
-        scale = 1.0 / np.sqrt(diag[active])
-        Ss = S[np.ix_(active, active)] * np.outer(scale, scale)
-        cs = c[active] * scale
-        w, V = np.linalg.eigh((Ss + Ss.T) / 2.0)
-        keep = w > tolerance * max(float(w.max()), 1e-300)
-        Vk = V[:, keep]
-        z = Vk @ ((Vk.T @ cs) / w[keep])
-        b = z * scale
-        null = V[:, ~keep]
-        if null.shape[1]:
-            N = null * scale[:, None]
-            Q, _ = np.linalg.qr(N)
-            b = b - Q @ (Q.T @ b)
-        beta[active] = b
-    intercept = float(my - mx @ beta)
-    return intercept, beta
+    by_rows, by_items, base = between
+    spread = np.diag(eq.xtx) - eq.sx ** 2 / eq.n
+    active = np.flatnonzero(spread > 1e-14 * max(1.0, float(np.max(spread, initial=0.0))))
+    scale = 1.0 / np.sqrt(spread[active])
+    within = (eq.xtx - by_rows[:p, :p])[np.ix_(active, active)] * np.outer(scale, scale)
+    values, vectors = np.linalg.eigh((within + within.T) / 2)
+    keep = values > tolerance
+    known, free = np.zeros(p), np.zeros((p, int((~keep).sum()) + 1))
+    right = (eq.sxy - by_rows[:p, p])[active] * scale
+    known[active] = vectors[:, keep] @ ((vectors[:, keep].T @ right) / values[keep]) * scale
+    free[active, :-1] = np.linalg.qr(vectors[:, ~keep] * scale[:, None])[0]
+    # An item's coefficient is (x, y, 1) . (-b, 1, -intercept); b = known + free @ t, and the last t is the intercept.
+    start, move = np.concatenate([-known, [1.0, 0.0]]), np.vstack([-free, np.zeros((1, free.shape[1])), np.zeros((1, free.shape[1]))])
+    move[-1, -1] = -1.0
+    if base[-1]:
+        # The baseline item has no coefficient of its own, so its mean fixes the intercept.
+        start[-1] = -(base[:-1] @ start[:-1])
+        move[-1] = -(base[:-1] @ move[:-1])
+        move, free = move[:, :-1], free[:, :-1]
+    t = np.linalg.lstsq(move.T @ by_items @ move + free.T @ free, -(move.T @ by_items @ start + free.T @ known), rcond=None)[0]
+    return float(-(start[-1] + move[-1] @ t)), known + free @ t
 
 
 @dataclass
 class LinearModel:
-    """A fitted linear model over dense columns and categorical levels."""
+    """A fitted linear model: coefficients of dense columns and small categorical ones, and a table of the items'."""
 
     intercept: float
     dense: dict[str, float]
     levels: dict[str, dict[str, float]] = field(default_factory=dict)
+    items: DataFrame | None = None  # item, coefficient
 
-    @classmethod
-    def from_solution(cls, names: list[str], dense: list[str], level_pairs: list[tuple[str, str]],
-                      intercept: float, beta: np.ndarray) -> "LinearModel":
-        k = len(dense)
-        by_column: dict[str, dict[str, float]] = {}
-        for (c, lv), b in zip(level_pairs, beta[k:]):
-            by_column.setdefault(c, {})[lv] = float(b)
-        return cls(float(intercept), {d: float(b) for d, b in zip(dense, beta[:k])}, by_column)
-
-    def prediction(self) -> Column:
-        """Column expression of the prediction; unknown levels contribute 0 (baseline)."""
+    def without_items(self) -> Column:
+        """The prediction but for the item's coefficient; unknown levels contribute 0 (baseline)."""
         expr = F.lit(self.intercept)
         for name, b in self.dense.items():
             expr = expr + F.col(name).cast("double") * F.lit(b)
         for column, coefs in self.levels.items():
-            if not coefs:
-                continue
-            lookup = F.create_map(*[x for lv, b in coefs.items() for x in (F.lit(lv), F.lit(b))])
-            expr = expr + F.coalesce(F.element_at(lookup, F.col(column).cast("string")), F.lit(0.0))
+            if coefs:
+                lookup = F.create_map(*[x for lv, b in coefs.items() for x in (F.lit(lv), F.lit(b))])
+                expr = expr + F.coalesce(F.element_at(lookup, F.col(column).cast("string")), F.lit(0.0))
         return expr
 
+    def score(self, rows: DataFrame, name: str = "predicted_total") -> DataFrame:
+        """Adds the prediction; the items' table is broadcast or shuffled as its size allows."""
+        return rows.join(self.items.withColumnRenamed("coefficient", "_item"), ITEM, "left").withColumn(
+            name, self.without_items() + F.coalesce("_item", F.lit(0.0))).select(*rows.columns, name)
+
     def to_frame(self, spark: SparkSession) -> DataFrame:
         rows = [("intercept", None, None, self.intercept)]
         rows += [("dense", name, None, b) for name, b in self.dense.items()]
         rows += [("level", c, lv, b) for c, coefs in self.levels.items() for lv, b in coefs.items()]
-        return spark.createDataFrame(rows, "kind string, name string, level string, coefficient double")
+        small = spark.createDataFrame(rows, "kind string, name string, level string, coefficient double")
+        return small.unionAll(self.items.select(F.lit("level"), F.lit(ITEM), ITEM, "coefficient"))
 
     @classmethod
     def from_frame(cls, frame: DataFrame) -> "LinearModel":
-        intercept, dense, levels = 0.0, {}, {}
-        for r in frame.collect():
+        intercept, dense, levels, of_item = 0.0, {}, {}, F.coalesce(F.col("name") == ITEM, F.lit(False))
+        for r in frame.where(~of_item).collect():
             if r["kind"] == "intercept":
                 intercept = r["coefficient"]
             elif r["kind"] == "dense":
                 dense[r["name"]] = r["coefficient"]
             else:
                 levels.setdefault(r["name"], {})[r["level"]] = r["coefficient"]
-        order = [n for n in dense]
-        return cls(intercept, {n: dense[n] for n in order}, levels)
-
-    def to_json(self) -> str:
-        return json.dumps({"intercept": self.intercept, "dense": self.dense, "levels": self.levels})
+        return cls(intercept, dense, levels, frame.where(of_item).select(F.col("level").alias(ITEM), "coefficient"))
+
+
+def _fit_cells(cells: DataFrame, dense: list[str], levels: Levels, by: str | None) -> tuple[dict, DataFrame]:
+    """Models without their items, and one table of item coefficients, keyed by ``by`` too if given."""
+    spark, keys, small = cells.sparkSession, [by] if by else [], levels.without(ITEM)
+    profiles = materialize(_item_profiles(cells, dense, small, keys), "item-profiles")
+    between = _between_items(profiles, levels.baseline(ITEM), keys)
+    models, solved = {}, []
+    for key, eq in _assemble(cells, dense, small, by).items():
+        if key not in between:
+            models[key] = LinearModel(float("nan"), dict.fromkeys(dense, 0.0))
+            continue
+        intercept, beta = solve_with_items(eq, between[key])
+        by_column: dict[str, dict[str, float]] = {}
+        for (c, lv), b in zip(small.non_baseline(), beta[len(dense):]):
+            by_column.setdefault(c, {})[lv] = float(b)
+        models[key] = LinearModel(intercept, {d: float(b) for d, b in zip(dense, beta)}, by_column)
+        solved.append((key, intercept, beta.tolist()))
+    solutions = spark.createDataFrame(solved, "model int, intercept double, beta array<double>")
+    same = F.col(by) == F.col("model") if by else F.lit(True)
+    explained = F.aggregate(F.zip_with("x", "beta", lambda x, b: x * b), F.lit(0.0), lambda a, v: a + v)
+    items = profiles.where(F.col(ITEM) != F.lit(levels.baseline(ITEM))).join(F.broadcast(solutions), same).select(
+        *keys, ITEM, (F.col("y") - F.col("intercept") - explained).alias("coefficient"))
+    return models, materialize(items, "item-coefficients")
 
 
 def fit(rows: DataFrame, dense: list[str], levels: Levels, label: str) -> LinearModel:
-    eq = normal_equations(rows, dense, levels, label)[None]
-    intercept, beta = solve_min_norm(eq)
-    return LinearModel.from_solution(eq.names, dense, levels.non_baseline(), intercept, beta)
-
-
-def fit_per_group(rows: DataFrame, dense: list[str], levels: Levels, label: str, by: str,
-                  leave_out: bool = True) -> dict:
-    """One model per group value; with ``leave_out`` each is fitted on all *other* groups."""
-    systems = normal_equations(rows, dense, levels, label, by)
-    models = {}
-    total = None
-    for eq in systems.values():
-        total = eq if total is None else total + eq
-    for g, eq in systems.items():
-        use = (total - eq) if leave_out else eq
-        intercept, beta = solve_min_norm(use)
-        models[g] = LinearModel.from_solution(use.names, dense, levels.non_baseline(), intercept, beta)
-    return models
+    cells = materialize(_cell_sums(rows, dense, levels.columns, label, None), "cells")
+    models, items = _fit_cells(cells, dense, levels, None)
+    model = models[None]
+    model.items = items
+    return model
+
+
+def fit_leaving_out(rows: DataFrame, dense: list[str], levels: Levels, label: str, by: str, groups: int) -> tuple[dict, DataFrame]:
+    """For each group 0..groups-1 of ``by``, a model fitted on all *other* groups, and their item coefficients."""
+    cells = materialize(_cell_sums(rows, dense, levels.columns, label, by), "cells")
+    others = F.explode(F.filter(F.array(*map(F.lit, range(groups))), lambda g: g != F.col(by)))
+    return _fit_cells(cells.withColumn("_other", others).drop(by).withColumnRenamed("_other", by), dense, levels, by)
 
 
 def fit_summary(scored: DataFrame, label: str, prediction: str) -> DataFrame:

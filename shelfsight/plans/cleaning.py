@@ -202,13 +202,6 @@ AUDIT_STEPS = ["drop_invalid_date", "repair_item", "infer_discount", "fill_price
                "derive_quantity", "derive_total", "fill_item", "drop_incomplete"]
 
 
-def _any_null(columns: list[str]) -> F.Column:
-    test = None
-    for c in columns:
-        test = F.col(c).isNull() if test is None else (test | F.col(c).isNull())
-    return test
-
-
 def imputation_audit(job: SalesCleaning) -> DataFrame:
     """How many rows each cleaning step removed or filled (one row per step).
 
@@ -232,7 +225,7 @@ def imputation_audit(job: SalesCleaning) -> DataFrame:
         F.count_if(F.col("_quantity_in").isNull() & F.col("quantity").isNotNull()).alias("derive_quantity"),
         F.count_if(F.col("_total_in").isNull() & F.col("total_spent").isNotNull()).alias("derive_total"),
         F.count_if(F.col("_item_repaired").isNull() & F.col("item").isNotNull()).alias("fill_item"),
-        F.count_if(_any_null(CLEAN_COLUMNS)).alias("drop_incomplete"))
+        F.count_if(imp.any_null(CLEAN_COLUMNS)).alias("drop_incomplete"))
     dropped = job.parsed.agg(F.count_if(F.col("transaction_date").isNull()).alias("drop_invalid_date"))
     long = dropped.unpivot([], ["drop_invalid_date"], "step", "rows_affected").unionByName(
         counts.unpivot([], AUDIT_STEPS[1:], "step", "rows_affected"))
@@ -244,7 +237,7 @@ def raw_to_clean_by_category(job: SalesCleaning) -> DataFrame:
     bad_date = job.parsed.where(F.col("transaction_date").isNull()).select(
         "category", F.lit("date").alias("_outcome"))
     rest = job.filled.select(
-        "category", F.when(_any_null(CLEAN_COLUMNS), F.lit("incomplete")).otherwise(F.lit("clean"))
+        "category", F.when(imp.any_null(CLEAN_COLUMNS), F.lit("incomplete")).otherwise(F.lit("clean"))
         .alias("_outcome"))
     outcomes = bad_date.unionByName(rest)
     return outcomes.groupBy("category").agg(

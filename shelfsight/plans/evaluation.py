@@ -14,17 +14,17 @@ from .modelling import LABEL, RevenueModelling
 def cross_validate(m: RevenueModelling, folds: int = FOLDS) -> DataFrame:
     """RMSE per hash-assigned fold of the training rows, plus their mean (fold -1).
 
-    One pass gathers the normal equations of every fold; the model for fold
-    f is solved from the totals minus fold f.  A second pass scores each
-    row with its own fold's model and aggregates the errors.
+    One pass sums the rows by fold and categorical values; the model for fold f
+    is fitted on the sums of the others.  A second pass scores each row with its
+    own fold's model and aggregates the errors.
     """
-    rows = m.training_rows.withColumn("fold", fold_of(F.col("transaction_id"), folds=folds))
-    models = regression.fit_per_group(rows, DENSE_FEATURES, m.levels, LABEL, by="fold")
-    prediction = None
-    for f, model in sorted(models.items()):
-        branch = model.prediction()
-        prediction = (F.when(F.col("fold") == f, branch) if prediction is None
-                      else prediction.when(F.col("fold") == f, branch))
+    rows = m.training_rows.withColumn("fold", fold_of(F.col("transaction_id"), folds=folds).cast("int"))
+    models, items = regression.fit_leaving_out(rows, DENSE_FEATURES, m.levels, LABEL, "fold", folds)
+    rows = rows.join(items, ["fold", regression.ITEM], "left")
+    prediction = F.lit(None).cast("double")
+    for f, model in models.items():
+        prediction = F.when(F.col("fold") == f, model.without_items()).otherwise(prediction)
+    prediction = prediction + F.coalesce("coefficient", F.lit(0.0))
     err = F.col(LABEL) - prediction
     per_fold = rows.groupBy("fold").agg(F.count(F.lit(1)).cast("bigint").alias("n_validation"),
                                         F.sqrt(F.avg(err * err)).alias("rmse"))
@@ -34,32 +34,33 @@ def cross_validate(m: RevenueModelling, folds: int = FOLDS) -> DataFrame:
         .unionByName(overall.select(F.col("fold").cast("int").alias("fold"), "n_validation", "rmse"))
 
 
+def tree_features(m: RevenueModelling) -> DataFrame:
+    """Model rows with the linear model's features as one sparse vector: dense columns, then indicators."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+
+    columns = [c for c in m.levels.columns if m.levels.counts.get(c, 0) > 1]
+    # Indexed from the last level to the first, so that the level dropped is the baseline.
+    stages = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", stringOrderType="alphabetDesc") for c in columns]
+    if columns:
+        stages.append(OneHotEncoder(inputCols=[f"{c}_ix" for c in columns], outputCols=[f"{c}_oh" for c in columns]))
+    stages.append(VectorAssembler(inputCols=DENSE_FEATURES + [f"{c}_oh" for c in columns], outputCol="features"))
+    dense = [F.col(c).cast("double").alias(c) for c in DENSE_FEATURES]
+    rows = m.model_rows.select("transaction_id", *columns, *dense, F.col(LABEL).alias("label"), "is_test")
+    return Pipeline(stages=stages).fit(rows).transform(rows)
+
+
 def fit_boosted_trees(m: RevenueModelling, max_iter: int = 20, max_depth: int = 5,
                       seed: int = 42) -> DataFrame:
     """Gradient-boosted regression trees on the linear model's features and split.
 
-    Features are assembled as sparse vectors (dense columns plus one-hot
-    levels, the baseline level dropped) by MLlib's indexer and encoder.
     Returns one row of holdout metrics for the trees.
     """
-    from pyspark.ml import Pipeline
-    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
     from pyspark.ml.regression import GBTRegressor
 
-    columns = [c for c in m.levels.columns if len(m.levels.by_column.get(c, [])) > 1]
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", stringOrderType="alphabetDesc",
-                              handleInvalid="keep") for c in columns]
-    encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in columns],
-                            outputCols=[f"{c}_oh" for c in columns], dropLast=True,
-                            handleInvalid="keep")
-    dense = [F.col(c).cast("double").alias(c) for c in DENSE_FEATURES]
-    rows = m.model_rows.select("transaction_id", *columns, *dense, F.col(LABEL).alias("label"), "is_test")
-    assembler = VectorAssembler(inputCols=DENSE_FEATURES + [f"{c}_oh" for c in columns],
-                                outputCol="features")
+    rows = tree_features(m).select("features", "label", "is_test")
     trees = GBTRegressor(featuresCol="features", labelCol="label", maxIter=max_iter,
                          maxDepth=max_depth, seed=seed)
-    pipeline = Pipeline(stages=[*indexers, encoder, assembler, trees])
-    model = pipeline.fit(rows.where(~F.col("is_test")))
-    scored = model.transform(rows.where(F.col("is_test")))
+    scored = trees.fit(rows.where(~F.col("is_test"))).transform(rows.where(F.col("is_test")))
     metrics = regression.fit_summary(scored, "label", "prediction")
     return metrics.select(F.lit("gbt").alias("model"), F.col("n").alias("n_test"), "mse", "rmse", "r2")

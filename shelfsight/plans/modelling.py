@@ -53,7 +53,7 @@ MAX_WIDE_COLUMNS = 5000
 
 def wide_indicators(clean: DataFrame, levels: Levels, moments: Moments) -> DataFrame:
     """The model-ready table with one boolean column per indicator (for CSV export)."""
-    width = len(levels.indicators())
+    width = levels.width
     if width > MAX_WIDE_COLUMNS:
         raise ValueError(f"{width} indicator columns exceed the wide export limit of "
                          f"{MAX_WIDE_COLUMNS}; publish the long form with active_levels instead")
@@ -139,10 +139,6 @@ class RevenueModelling:
     def moments(self) -> Moments:
         return fit_moments(self.clean, SCALED_COLUMNS)
 
-    @cached_property
-    def preprocessed(self) -> DataFrame:
-        return preprocess(self.clean, self.levels, self.moments)
-
     @cached_property
     def model_rows(self) -> DataFrame:
         """Clean rows with model columns and the split flag."""
@@ -153,10 +149,6 @@ class RevenueModelling:
     def training_rows(self) -> DataFrame:
         return self.model_rows.where(~F.col("is_test"))
 
-    @cached_property
-    def test_rows(self) -> DataFrame:
-        return self.model_rows.where(F.col("is_test"))
-
     @cached_property
     def model(self) -> regression.LinearModel:
         return regression.fit(self.training_rows, DENSE_FEATURES, self.levels, LABEL)
@@ -164,7 +156,7 @@ class RevenueModelling:
     @cached_property
     def scored(self) -> DataFrame:
         """Every clean row with its fitted value as predicted_total."""
-        return self.model_rows.withColumn("predicted_total", self.model.prediction())
+        return self.model.score(self.model_rows)
 
     @property
     def frozen(self) -> FrozenState:
@@ -181,8 +173,7 @@ def score_raw(raw: DataFrame, state: FrozenState) -> DataFrame:
     """
     cleaning = SalesCleaning(raw, statistics=state.cleaning)
     rows = cleaning.clean_with_landing
-    scored = add_model_columns(rows, state.moments).withColumn(
-        "predicted_total", state.model.prediction())
+    scored = state.model.score(add_model_columns(rows, state.moments))
     return scored.select("transaction_id", "item", "loaded_at", "predicted_total")
 
 

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from shelfsight import jobs
 from shelfsight.operators import regression
-from shelfsight.operators.encoding import Levels, fit_moments
+from shelfsight.operators.encoding import Levels, fit_moments, level_table
 from shelfsight.plans.cleaning import SalesCleaning
 from shelfsight.plans.modelling import (RevenueModelling, feature_vector, load_state, revenue_by,
                                         save_state, score_raw, top_k)
+from shelfsight.schema import DENSE_FEATURES
 from shelfsight.sources.tables import read_raw
 
 
@@ -19,21 +20,40 @@ def modelling(spark, small_dir):
     return RevenueModelling(SalesCleaning(read_raw(spark, small_dir)))
 
 
-def test_min_norm_solution_on_collinear_design():
+@pytest.mark.parametrize("baseline_rows", [True, False])
+def test_coefficients_are_the_minimum_norm_solution(spark, baseline_rows):
     rng = np.random.default_rng(7)
-    n = 200
-    a = rng.integers(0, 3, n)
-    x1 = rng.normal(size=n)
-    X = np.column_stack([x1, a == 1, a == 2, a == 1]).astype(float)  # last column repeats the second
-    y = 3 * x1 + 2 * (a == 1) - (a == 2) + rng.normal(scale=0.1, size=n)
-    eq = regression.NormalEquations(["x1", "a1", "a2", "a1b"], float(n), X.sum(0), X.T @ X, X.T @ y,
-                                    float(y.sum()), float(y @ y))
-    intercept, beta = regression.solve_min_norm(eq)
-    mx, my = X.mean(0), y.mean()
-    want, *_ = np.linalg.lstsq(X - mx, y - my, rcond=None)
-    assert np.allclose(beta, want, atol=1e-8)
-    assert math.isclose(intercept, my - mx @ want, abs_tol=1e-8)
-    assert math.isclose(beta[1], beta[3], rel_tol=1e-9)
+    items = rng.integers(0 if baseline_rows else 1, 12, 300)
+    # The group follows from the item, and x2 repeats x1, so many solutions fit equally well.
+    rows = [(f"i{i:02}", f"g{i % 3}", float(x), 2 * float(x), float(3 * x + i % 5 + e))
+            for i, x, e in zip(items, rng.normal(size=300), rng.normal(scale=0.1, size=300))]
+    df = spark.createDataFrame(rows, "item string, grp string, x1 double, x2 double, y double")
+    learned = df.unionByName(df.limit(1).withColumn("item", F.lit("i00")))
+    levels = Levels.from_table(level_table(learned, ["grp", "item"]), ["grp", "item"])
+    model = regression.fit(df, ["x1", "x2"], levels, "y")
+    pairs = levels.non_baseline()
+    X = np.array([[r[2], r[3], *(float(r[1 if c == "grp" else 0] == lv) for c, lv in pairs)] for r in rows])
+    y = np.array([r[4] for r in rows])
+    want, *_ = np.linalg.lstsq(X - X.mean(0), y - y.mean(), rcond=None)
+    of_item = {r["item"]: r["coefficient"] for r in model.items.collect()}
+    got = [*model.dense.values(), *(model.levels["grp"][lv] if c == "grp" else of_item[lv] for c, lv in pairs)]
+    assert np.allclose(got, want, atol=1e-8)
+    assert math.isclose(model.intercept, y.mean() - X.mean(0) @ want, abs_tol=1e-8)
+
+
+def test_twenty_thousand_items_fit_and_score(spark):
+    rows = spark.range(60_000).select(
+        F.concat(F.lit("i"), F.col("id") % 20_000).alias("item"), F.concat(F.lit("g"), F.col("id") % 7).alias("grp"), (F.col("id") % 11).cast("double").alias("x"))
+    rows = rows.withColumn("y", 2 * F.col("x") + F.length("item") + F.when(F.col("grp") == "g3", 5).otherwise(0))
+    levels = Levels.from_table(level_table(rows, ["grp", "item"]), ["grp", "item"])
+    scored = regression.fit(rows, ["x"], levels, "y").score(rows, "p")
+    assert "by_column" not in levels.__dict__ and levels.width == 20_005
+    assert scored.agg(F.max(F.abs(F.col("p") - F.col("y")))).first()[0] < 1e-6
+
+
+def test_trees_use_the_features_of_the_linear_model(modelling):
+    from shelfsight.plans.evaluation import tree_features
+    assert tree_features(modelling).first()["features"].size == len(DENSE_FEATURES) + modelling.levels.width
 
 
 def test_predictions_match_numpy_least_squares(modelling):
@@ -70,7 +90,6 @@ def test_standardisation_uses_population_deviation(spark):
 
 def test_baseline_is_first_by_code_point(spark):
     df = spark.createDataFrame([("Item_1_A",), ("Item_2_A",), ("Item_10_A",)], "item string")
-    from shelfsight.operators.encoding import level_table
     table = level_table(df, ["item"])
     levels = Levels.from_table(table, ["item"])
     assert levels.baseline("item") == "Item_10_A"
@@ -101,7 +120,7 @@ def test_saved_model_scores_like_the_fitted_one(spark, modelling, scratch):
     again = SalesCleaning(modelling.cleaning.raw, statistics=state.cleaning).clean
     again = again.withColumns({"price_z": state.moments.z("price_per_unit"),
                                "quantity_z": state.moments.z("quantity")})
-    got = sorted(r[0] for r in again.select(state.model.prediction()).collect())
+    got = sorted(r[0] for r in state.model.score(again).select("predicted_total").collect())
     want = sorted(r[0] for r in modelling.scored.select("predicted_total").collect())
     assert np.allclose(got, want, rtol=1e-9, atol=1e-9)
 

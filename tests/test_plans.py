@@ -38,8 +38,8 @@ def test_choosing_versions_and_modes_is_partially_aggregated(spark, small_dir):
     assert "partial_count" in plan_of(group_mode(job.dated, ["category", "price_per_unit"], "item"))
 
 
-def test_scoring_is_a_projection(spark, small_dir):
+def test_scoring_never_shuffles_rows(spark, small_dir):
     m = RevenueModelling(SalesCleaning(read_raw(spark, small_dir)))
     plan = plan_of(m.scored)
-    assert "Exchange" not in plan and "Join" not in plan
+    assert plan.count("BroadcastHashJoin") == 1 and "SortMergeJoin" not in plan and "hashpartitioning" not in plan
     assert not any(node in plan for node in PYTHON_NODES)

@@ -171,3 +171,26 @@ def test_csv_export_reader_types_fields_and_nulls_tokens(spark, scratch):
     assert second["customer_id"] is None and second["item"] is None and second["price_per_unit"] is None
     assert second["quantity"] is None and second["total_spent"] is None and second["payment_method"] is None
     assert second["discount_applied"] is None and second["transaction_date"] == "2024-1-6"
+
+
+def test_commas_count_as_separators_by_the_quotes_before_them(spark):
+    from shelfsight.sources.landing import field_count, split_fields
+    # Lines made up for the test: stray quotes, a line cut inside quotes, marks and very many quotes.
+    lines = ['x,y,5" pipe', 'a,"b, c', 'a,"b ""x"", c",d', "", ",", "m\x01s,\x01,n\x01t", "a," + '""' * 50_000 + ",b", '"' * 100_001]
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string")
+    got = {r["i"]: (r["f"], r["n"]) for r in df.select("i", split_fields(F.col("line")).alias("f"), field_count(F.col("line")).alias("n")).collect()}
+    assert [got[i][0] for i in range(6)] == [["x", "y", '5" pipe'], ["a", '"b, c'], ["a", 'b "x", c', "d"], [""], ["", ""], ["m\x01s", "\x01", "n\x01t"]]
+    assert [got[i][1] for i in range(8)] == [3, 2, 3, 1, 2, 3, 3, 1]
+
+
+def test_zones_keep_marker_like_text_and_missing_values(spark, scratch):
+    from shelfsight.sources import zones
+    df = spark.createDataFrame([("\\N", 1), ("", 2), (None, 3), ("NULL", 4), ('a"b,\n', 5)], "t string, n int")
+    path = zones.publish_csv(df, f"{scratch}/zone")
+    assert sorted(zones.read_csv(spark, path, df.schema).collect(), key=lambda r: r["n"]) == df.collect()
+
+
+def test_not_a_number_is_not_missing(spark):
+    from shelfsight.operators.imputation import drop_rows_with_nulls
+    df = spark.createDataFrame([(float("nan"), "a"), (None, "b"), (1.0, None), (2.0, "c")], "x double, y string")
+    assert [r["y"] for r in drop_rows_with_nulls(df, ["x", "y"]).collect()] == ["a", "c"]
