@@ -13,18 +13,20 @@ from pyspark.sql import functions as F
 from ..functions.parsing import safe_divide
 
 
-def group_mode(df: DataFrame, keys: list[str], value: str, name: str = "mode_item") -> DataFrame:
+def group_mode(df: DataFrame, keys: list[str], value: str, name: str = "mode_item",
+               rows: str | None = None) -> DataFrame:
     """Most frequent non-null ``value`` per group of non-null ``keys``.
 
     Ties go to the smallest value by code point; a group whose values are
     all null gets a null mode.  Two aggregates: counts per (keys, value) are
     combined map-side, then each group keeps the value with the greatest
-    count (``min`` over (-count, value) skips the null-value entries).
+    count (``min`` over (-count, value) skips the null-value entries).  With
+    ``rows``, that column says how many rows each row of ``df`` stands for.
     """
     present = df
     for k in keys:
         present = present.where(F.col(k).isNotNull())
-    counts = present.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+    counts = present.groupBy(*keys, value).agg((F.sum(rows) if rows else F.count(F.lit(1))).alias("_n"))
     best = F.min(F.when(F.col(value).isNotNull(),
                         F.struct(F.negative(F.col("_n")).alias("neg_n"), F.col(value).alias("v"))))
     return counts.groupBy(*keys).agg(best.getField("v").alias(name))
@@ -55,9 +57,10 @@ def fill_discount(discount: Column, total: Column, price: Column, quantity: Colu
     return F.coalesce(discount, implied_discount(total, price, quantity))
 
 
-def group_mean(df: DataFrame, key: str, value: str, name: str) -> DataFrame:
-    """Mean of the non-null values per non-null key (one row per key)."""
-    return df.where(F.col(key).isNotNull()).groupBy(key).agg(F.avg(value).alias(name))
+def group_mean(df: DataFrame, key: str, value: str, name: str, rows: str) -> DataFrame:
+    """Mean of the non-null values per non-null key, each counted ``rows`` times (one row per key)."""
+    held = F.when(F.col(value).isNotNull(), F.col(rows))
+    return df.where(F.col(key).isNotNull()).groupBy(key).agg((F.sum(F.col(value) * held) / F.sum(held)).alias(name))
 
 
 def fill_from_group_mean(value: Column, key: Column, mean: Column) -> Column:

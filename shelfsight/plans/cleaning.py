@@ -33,7 +33,6 @@ from ..operators import imputation as imp
 from ..operators.validation import parse_and_flag
 from ..schema import CLEAN_COLUMNS, PARSED_COLUMNS
 from ..session import materialize
-from ..sources.tables import spread
 
 GROUP_KEYS = ["category", "price_per_unit"]
 
@@ -105,11 +104,9 @@ class SalesCleaning:
     statistics it depends on (small aggregates only, never the fact rows).
     """
 
-    def __init__(self, raw: DataFrame, statistics: CleaningStatistics | None = None,
-                 pin_rows: bool = True):
+    def __init__(self, raw: DataFrame, statistics: CleaningStatistics | None = None):
         self.raw = raw
         self._frozen = statistics
-        self.pin_rows = pin_rows
 
     @cached_property
     def parsed(self) -> DataFrame:
@@ -117,23 +114,25 @@ class SalesCleaning:
 
     @cached_property
     def dated(self) -> DataFrame:
-        """Parsed rows with a valid date.
+        """Parsed rows with a valid date."""
+        return drop_invalid_dates(self.parsed)
 
-        When the job learns its own statistics, these rows are read four
-        times (two mode tables, the category means, the clean table), so
-        they are written once to the scratch area: the regex and date
-        parsing then runs once per row instead of once per statistic.
+    @cached_property
+    def item_counts(self) -> DataFrame:
+        """Dated rows counted by category, price, item and item validity.
+
+        All statistics follow from these counts, because no step but the ones
+        repeated on them changes those columns.  So learning them takes one pass
+        over the raw rows, and writes none of them.
         """
-        dated = drop_invalid_dates(self.parsed)
-        if self._frozen is None and self.pin_rows:
-            return materialize(spread(dated), "dated-rows")
-        return dated
+        return materialize(self.dated.groupBy(*GROUP_KEYS, "item", "valid_item").agg(
+            F.count(F.lit(1)).alias("rows")), "item-counts")
 
     @cached_property
     def item_modes(self) -> DataFrame:
         if self._frozen is not None:
             return self._frozen.item_modes
-        return materialize(imp.group_mode(self.dated, GROUP_KEYS, "item", "mode_item"), "item-modes")
+        return materialize(imp.group_mode(self.item_counts, GROUP_KEYS, "item", "mode_item", "rows"), "item-modes")
 
     @cached_property
     def with_mode(self) -> DataFrame:
@@ -152,7 +151,7 @@ class SalesCleaning:
         if self._frozen is not None:
             return self._frozen.category_means
         return materialize(
-            imp.group_mean(self.discounted, "category", "price_per_unit", "category_mean_price"),
+            imp.group_mean(self.item_counts, "category", "price_per_unit", "category_mean_price", "rows"),
             "category-means")
 
     @cached_property
@@ -171,8 +170,9 @@ class SalesCleaning:
     def refill_modes(self) -> DataFrame:
         if self._frozen is not None:
             return self._frozen.refill_modes
-        return materialize(
-            imp.group_mode(self.with_total, GROUP_KEYS, "item", "refill_item"), "refill-modes")
+        repaired = repair_items(with_item_mode(self.item_counts, self.item_modes))
+        return materialize(imp.group_mode(
+            fill_prices(repaired, self.category_means), GROUP_KEYS, "item", "refill_item", "rows"), "refill-modes")
 
     @cached_property
     def filled(self) -> DataFrame:

@@ -27,20 +27,6 @@ def as_timestamps(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.withColumns({c: F.col(c).cast("timestamp") for c in present}) if present else df
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over the session's cores when they sit in fewer partitions.
-
-    A landed table made of a few large, unsplittable files (one Parquet row
-    group each) scans in a handful of tasks.  Used only where rows are about
-    to be written once and then read many times; a table landed as many
-    files already has at least as many partitions as cores and is left alone.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_raw(spark: SparkSession, data_dir: str, name: str = "store_txn") -> DataFrame:
     """A landed transaction table (``store_txn`` or ``txn_arrivals``), raw columns in order."""
     return as_timestamps(read_table(spark, data_dir, name).select(*RAW_COLUMNS), ["loaded_at"])
