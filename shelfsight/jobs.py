@@ -304,6 +304,12 @@ def payment_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.payment_mix_by_month(_cleaning(spark, data_dir).clean)
 
 
+def basket_size_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units and amount per transaction by location and month; re-sent transactions count once."""
+    newest = versions.latest_versions(_raw(spark, data_dir)).where(F.col("transaction_id").isNotNull())
+    return reports.basket_size_by_channel(SalesCleaning(newest.select(*RAW_COLUMNS)).clean)
+
+
 def customer_repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of identified customers who bought in more than one sale month."""
     return reports.customer_repeat_rate(_cleaning(spark, data_dir).clean)

@@ -29,6 +29,13 @@ def monthly_category_revenue(clean: DataFrame) -> DataFrame:
         F.count_if(F.col("discount_applied")).cast("bigint").alias("discounted_rows"))
 
 
+def basket_size_by_channel(clean: DataFrame) -> DataFrame:
+    """Transactions and their mean units and amount per location and sale month, from one row per transaction."""
+    return clean.groupBy("location", F.trunc("transaction_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("transactions"), F.avg("quantity").alias("units_per_transaction"),
+        F.avg("total_spent").alias("amount_per_transaction"))
+
+
 def item_sales_summary(clean: DataFrame) -> DataFrame:
     """Per item: rows, units, revenue, mean price, discount share, distinct customers.
 

@@ -73,3 +73,15 @@ def test_result_independent_of_partitioning(spark):
     one = SalesCleaning(raw.coalesce(1)).clean.collect()
     many = SalesCleaning(raw.repartition(7, F.col("transaction_id"))).clean.collect()
     assert as_bag(one) == as_bag(many)
+
+
+def test_baskets_count_each_transaction_once(spark, small_dir):
+    from shelfsight import jobs
+    from shelfsight.operators.versions import latest_versions
+    from shelfsight.sources.tables import read_raw
+    newest = {r["transaction_id"] for r in latest_versions(read_raw(spark, small_dir)).collect() if r["transaction_id"]}
+    baskets = jobs.basket_size_by_channel(spark, small_dir).collect()
+    assert len({(r["location"], r["month"]) for r in baskets}) == len(baskets)
+    total = sum(r["transactions"] for r in baskets)
+    assert 0.5 * len(newest) < total <= len(newest)
+    assert all(r["month"].day == 1 for r in baskets)
