@@ -43,7 +43,7 @@ _CACHED_WORDS = 400_000
 #: Features that a task counts before it passes the counts on.
 _HELD_FEATURES = 200_000
 #: Words of clean text by which a feature's rate there is taken to be that of toxic text.
-_PRIOR_WORDS = 1_000
+_PRIOR_WORDS = 500
 _COUNTS = ("documents", "uses", "words")
 _EDGES = ".,;:!?\"'()[]{}«»“”„¿¡-%#&*|"
 
@@ -73,6 +73,17 @@ class Use:
     uses: int = 0
     words: int = 0
 
+    def rate(self) -> float:
+        """Uses per word before leaving out documents without any: the mean of a Poisson distribution above zero.
+
+        Most documents that have a word by chance have it once, so ``uses / words`` would be far too high.
+        """
+        mean = self.uses / self.documents
+        expected = mean
+        for _ in range(50):
+            expected = mean * -math.expm1(-expected)
+        return max(expected, 1e-3) * self.documents / self.words
+
 
 @dataclass
 class Classifier:
@@ -94,8 +105,9 @@ class Classifier:
             had = toxic.documents - (label == 1)
             odds = (math.log((had + 0.5) / (self.toxic + 1)) - math.log((max(clean.documents - (label == 0), 0) + 0.5) / (self.clean + 1)))
             if had > 0 and odds > 0:
-                rate = toxic.uses / toxic.words
-                out[feature] = odds, (clean.uses + _PRIOR_WORDS * rate) / (clean.words + _PRIOR_WORDS), rate
+                rate = toxic.rate()
+                usual = clean.words * clean.rate() if clean.documents else 0.0
+                out[feature] = odds, (usual + _PRIOR_WORDS * rate) / (clean.words + _PRIOR_WORDS), rate
         return out
 
     def reader(self, label: int | None = None):
