@@ -325,6 +325,21 @@ def seasonal_forecast_by_category(spark: SparkSession, data_dir: str) -> DataFra
     return forecast.seasonal_forecast(_cleaning(spark, data_dir).clean, "category")
 
 
+def backtest_seasonal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each item's last twelve months would have been forecast from the months before."""
+    return forecast.backtest(_cleaning(spark, data_dir).clean, "item")
+
+
+def dashboard_sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales by month, category, location and payment method, with every subtotal."""
+    return reports.sales_cube(_cleaning(spark, data_dir).clean)
+
+
+def items_bought_by_same_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of items bought by the same identified customers, for cross-selling."""
+    return reports.items_bought_together(_cleaning(spark, data_dir).clean)
+
+
 # --- features and model -----------------------------------------------------------------
 
 def preprocess_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,9 +14,13 @@ no join of groups with the month grid.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import materialize
+
 HORIZON = 12
 
 
@@ -25,15 +29,15 @@ def _month_index(month: F.Column, first: F.Column) -> F.Column:
 
 
 def seasonal_forecast(df: DataFrame, by: str, date: str = "transaction_date",
-                      value: str = "total_spent", horizon: int = HORIZON) -> DataFrame:
-    """One row per group and each of the ``horizon`` months after the latest month."""
+                      value: str = "total_spent", horizon: int = HORIZON, last: dt.date | None = None) -> DataFrame:
+    """One row per group and each of the ``horizon`` months after ``last``, by default the latest month."""
     monthly = (df.select(by, F.trunc(F.col(date), "month").alias("month"), value)
                .groupBy(by, "month").agg(F.sum(value).alias("y")))
     span = df.agg(F.min(F.trunc(F.col(date), "month")).alias("first"),
                   F.max(F.trunc(F.col(date), "month")).alias("last")).first()
     if span is None or span["first"] is None:
         return df.sparkSession.createDataFrame([], f"{by} string, month date, forecast double")
-    first, last = span["first"], span["last"]
+    first, last = span["first"], last or span["last"]
     n_months = (last.year - first.year) * 12 + (last.month - first.month) + 1
 
     # Closed-form sums over t = 0..M-1.
@@ -74,6 +78,27 @@ def seasonal_forecast(df: DataFrame, by: str, date: str = "transaction_date",
                          (F.col("a") + F.col("b") * F.col("t") + resid).alias("forecast"))
 
 
+def backtest(df: DataFrame, by: str, date: str = "transaction_date", value: str = "total_spent") -> DataFrame:
+    """Forecasts the last twelve months from the months before them and compares with what they brought.
+
+    One row per group with a row in the history: actual and forecast sums, and the root mean squared
+    monthly error of the forecast and of repeating the month one year earlier.
+    """
+    monthly = materialize(df.groupBy(by, F.trunc(date, "month").alias("month")).agg(F.sum(value).alias("y")), "monthly")
+    latest = F.lit(monthly.agg(F.max("month")).first()[0]).cast("date")
+    cut = monthly.select(F.add_months(latest, -HORIZON)).first()
+    history = monthly.where(F.col("month") <= F.add_months(latest, -HORIZON))
+    forecasts = seasonal_forecast(history, by, "month", "y", last=cut and cut[0])
+    year_ago = monthly.select(by, F.add_months("month", HORIZON).alias("month"), F.col("y").alias("naive"))
+    joined = forecasts.join(monthly, [by, "month"], "left").join(year_ago, [by, "month"], "left").fillna(0.0, ["y", "naive"])
+
+    def error(guess: str) -> F.Column:
+        return F.sqrt(F.avg(F.pow(F.col(guess) - F.col("y"), 2)))
+
+    return joined.groupBy(by).agg(F.sum("y").alias("actual"), F.sum("forecast").alias("forecast"),
+                                  error("forecast").alias("rmse"), error("naive").alias("naive_rmse"))
+
+
 def _forecast_sql(by: str) -> str:
     from ..plans.cleaning import CLEANING_STAGES_SQL
     # The brute-force form: every group gets every month of the range, zero-filled.
@@ -103,3 +128,32 @@ FROM future LEFT JOIN resid ON resid.g = future.g AND resid.cal = month(future.m
 # Reference SQL (DuckDB dialect): twelve-month seasonal forecast per item and per category.
 ITEM_FORECAST_SQL = _forecast_sql("item")
 CATEGORY_FORECAST_SQL = _forecast_sql("category")
+
+
+def _backtest_sql() -> str:
+    from ..plans.cleaning import CLEANING_STAGES_SQL
+    return CLEANING_STAGES_SQL + """
+, y AS (SELECT item, CAST(date_trunc('month', transaction_date) AS DATE) AS month, sum(total_spent) AS y
+        FROM clean GROUP BY 1, 2),
+span AS (SELECT min(month) AS f, max(month) AS l FROM y),
+idx AS (SELECT month, row_number() OVER (ORDER BY month) - 1 AS t
+        FROM (SELECT CAST(unnest(generate_series(f, l, INTERVAL 1 MONTH)) AS DATE) AS month FROM span)),
+past AS (SELECT * FROM idx WHERE month <= (SELECT l - INTERVAL 12 MONTH FROM span)),
+series AS (SELECT g.item, idx.month, idx.t, coalesce(y.y, 0) AS y, idx.t < (SELECT count(*) FROM past) AS old
+           FROM (SELECT DISTINCT item FROM y JOIN past USING (month)) g CROSS JOIN idx
+           LEFT JOIN y ON y.item = g.item AND y.month = idx.month),
+fit AS (SELECT item, CASE WHEN count(*) > 1 THEN regr_slope(y, t) ELSE 0 END AS b, avg(y) AS my, avg(t) AS mt
+        FROM series WHERE old GROUP BY item),
+resid AS (SELECT s.item, month(month) AS cal, avg(y - my - b * (t - mt)) AS r
+          FROM series s JOIN fit USING (item) WHERE old GROUP BY 1, 2),
+future AS (SELECT s.item, s.y, my + b * (s.t - mt) + coalesce(r, 0) AS guess, coalesce(p.y, 0) AS naive
+           FROM series s JOIN fit USING (item) LEFT JOIN resid ON resid.item = s.item AND cal = month(s.month)
+           LEFT JOIN y p ON p.item = s.item AND p.month = s.month - INTERVAL 12 MONTH WHERE NOT old)
+SELECT item, sum(y) AS actual, sum(guess) AS forecast, sqrt(avg((guess - y) ** 2)) AS rmse,
+       sqrt(avg((naive - y) ** 2)) AS naive_rmse
+FROM future GROUP BY item
+"""
+
+
+# Reference SQL: error of a year-ahead forecast made a year ago, per item.
+BACKTEST_SQL = _backtest_sql()

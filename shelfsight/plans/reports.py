@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from .cleaning import CLEANING_STAGES_SQL
 
 
@@ -106,6 +107,45 @@ def customer_repeat_rate(clean: DataFrame) -> DataFrame:
     ).withColumn("repeat_rate", F.col("repeat_customers") / F.col("customers"))
 
 
+def sales_cube(clean: DataFrame) -> DataFrame:
+    """Sales by month, category, location and payment method with every subtotal; null means all values.
+
+    Rows are first summed per customer within the finest groups, so the sixteen
+    groupings and the exact customer counts work on those sums, not on sales rows.
+    """
+    dimensions = ["month", "category", "location", "payment_method"]
+    per_customer = clean.withColumn("month", F.trunc("transaction_date", "month")).groupBy(
+        *dimensions, "customer_id").agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum("quantity").alias("_units"),
+        F.sum("total_spent").alias("_revenue"), F.count_if("discount_applied").alias("_discounted"))
+    return per_customer.cube(*dimensions).agg(
+        F.sum("_rows").alias("rows"), F.sum("_units").alias("units"), F.sum("_revenue").alias("revenue"),
+        F.sum("_discounted").alias("discounted_rows"), F.count_distinct("customer_id").alias("customers"))
+
+
+def items_bought_together(clean: DataFrame) -> DataFrame:
+    """Pairs of items that the same identified customers bought, with the lift over chance.
+
+    The walk-in card is shared and left out.  Customers with the same set of items are
+    counted once with their number, and a set is never longer than the catalogue.
+    """
+    bought = clean.where(F.col("valid_customer_id") & (F.col("customer_id") != WALK_IN_CUSTOMER)).groupBy(
+        "customer_id").agg(F.array_sort(F.collect_set("item")).alias("items"))
+    sets = materialize(bought.groupBy("items").agg(F.count(F.lit(1)).alias("n")), "item-sets")
+    buyers = materialize(sets.select(F.explode("items").alias("item"), "n").groupBy("item").agg(
+        F.sum("n").alias("n")), "item-buyers")
+    first = sets.select("n", "items", F.posexplode("items").alias("at", "item_a"))
+    pairs = first.select("n", "item_a", F.explode(F.slice("items", F.col("at") + 2, F.size("items"))).alias("item_b"))
+    both = pairs.groupBy("item_a", "item_b").agg(F.sum("n").alias("customers_both"))
+    total = sets.agg(F.sum("n").alias("_customers"))
+    return (both.join(buyers.select(F.col("item").alias("item_a"), F.col("n").alias("customers_a")), "item_a")
+            .join(buyers.select(F.col("item").alias("item_b"), F.col("n").alias("customers_b")), "item_b")
+            .join(F.broadcast(total))  # one row
+            .select("item_a", "item_b", "customers_a", "customers_b", "customers_both",
+                    (F.col("customers_both").cast("double") * F.col("_customers") / F.col("customers_a")
+                     / F.col("customers_b")).alias("lift")))
+
+
 # Reference SQL (DuckDB dialect) over a raw view named store_txn.
 CALENDAR_FEATURES_SQL = CLEANING_STAGES_SQL + """
 SELECT transaction_id, transaction_date, CAST(year(transaction_date) AS INTEGER) AS year,
@@ -160,3 +200,22 @@ SELECT CAST(count(*) AS BIGINT) AS customers,
        count(*) FILTER (WHERE months > 1) / count(*) AS repeat_rate
 FROM c
 """
+
+SALES_CUBE_SQL = CLEANING_STAGES_SQL + """
+SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month, category, location, payment_method,
+       CAST(count(*) AS BIGINT) AS rows, sum(quantity) AS units, sum(total_spent) AS revenue,
+       CAST(count(*) FILTER (WHERE discount_applied) AS BIGINT) AS discounted_rows,
+       CAST(count(DISTINCT customer_id) AS BIGINT) AS customers
+FROM clean GROUP BY CUBE (1, 2, 3, 4) HAVING count(*) > 0
+"""
+
+ITEMS_BOUGHT_TOGETHER_SQL = CLEANING_STAGES_SQL + """
+, b AS (SELECT DISTINCT customer_id AS c, item FROM clean
+        WHERE valid_customer_id AND customer_id <> 'CUST_WALKIN'),
+buyers AS (SELECT item, count(*) AS n FROM b GROUP BY item),
+pairs AS (SELECT x.item AS item_a, y.item AS item_b, count(*) AS n
+          FROM b x JOIN b y ON x.c = y.c AND x.item < y.item GROUP BY 1, 2)
+SELECT item_a, item_b, a.n AS customers_a, z.n AS customers_b, pairs.n AS customers_both,
+       pairs.n * (SELECT count(DISTINCT c) FROM b) / (a.n * z.n) AS lift
+FROM pairs JOIN buyers a ON a.item = item_a JOIN buyers z ON z.item = item_b
+"""
