@@ -151,6 +151,14 @@ def test_viterbi_restores_disguised_words(spark):
     assert restore("grummmmmblefink", model) in ("grumblefink", "grummblefink")
 
 
+def test_rate_of_use_allows_for_documents_without_any():
+    uses = np.random.default_rng(5).poisson(0.3, 100_000)
+    having = uses[uses > 0]
+    use = toxicity.Use(len(having), int(having.sum()), 200 * len(having))
+    assert abs(use.rate() * 200 - 0.3) < 0.02
+    assert toxicity.Use(7, 7, 700).rate() < 0.001
+
+
 def test_toxicity_without_usable_labels(spark):
     docs = frame(spark, ODD)
     none = toxicity.fit(docs, spark.createDataFrame([], "doc_id long, toxic int"))
