@@ -142,8 +142,8 @@ def items_bought_together(clean: DataFrame) -> DataFrame:
             .join(buyers.select(F.col("item").alias("item_b"), F.col("n").alias("customers_b")), "item_b")
             .join(F.broadcast(total))  # one row
             .select("item_a", "item_b", "customers_a", "customers_b", "customers_both",
-                    (F.col("customers_both").cast("double") * F.col("_customers") / F.col("customers_a")
-                     / F.col("customers_b")).alias("lift")))
+                    (F.col("customers_both") * F.col("_customers")
+                     / (F.col("customers_a") * F.col("customers_b"))).alias("lift")))
 
 
 # Reference SQL (DuckDB dialect) over a raw view named store_txn.
