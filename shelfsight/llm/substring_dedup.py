@@ -8,7 +8,8 @@ document only can't repeat and are dropped.  If the same path occurs again, all
 edges repeat, and later documents lose the whole path at once.  Only where different
 paths share an anchor, that is, where the graph branches, is one copy of each path
 opened: its edges are read again at their source coordinates, document and word, and
-compared one by one over all their words.
+compared one by one over all their words.  What repeats in the copy that was opened is
+cut from every copy of that path in the same document.
 
 Equal means equal 64-bit hashes of both the anchor and all words of the run.  Null
 and empty texts have no words.  Documents without an id keep everything and take
@@ -44,6 +45,11 @@ def smallest_in_window(values: np.ndarray, width: int) -> np.ndarray:
     return place
 
 
+def path_hashes(edges: np.ndarray, start: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """One hash for each run of edges; its first and last edge overlap, so together they cover every word."""
+    return mix(edges[start] * np.uint64(0x9E3779B97F4A7C15) + edges[start + count - 1]) + count.astype(np.uint64)
+
+
 def paths(words: Words, length: int = LENGTH) -> tuple[np.ndarray, ...]:
     """Runs of edges with the same anchor: (text, first word in the text, edges, anchor hash, path hash)."""
     edges = window_hashes(words.hash, length)
@@ -57,9 +63,7 @@ def paths(words: Words, length: int = LENGTH) -> tuple[np.ndarray, ...]:
     start = np.flatnonzero(changes)
     count = np.diff(np.r_[start, len(edges)])
     start, count = start[whole[start]], count[whole[start]]
-    # The first and the last edge overlap, so together they cover every word of the path.
-    path = mix(edges[start] * np.uint64(0x9E3779B97F4A7C15) + edges[start + count - 1]) + count.astype(np.uint64)
-    return text[start], start - words.first[text[start]], count, seeds[anchor[start]], path
+    return text[start], start - words.first[text[start]], count, seeds[anchor[start]], path_hashes(edges, start, count)
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -85,8 +89,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     whole = copies.select("doc_id", F.col("first").alias("start"), (F.col("first") + F.col("edges") + length - 1).alias("end"))
 
     branching = held.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    sources = held.join(branching, "anchor").select("source.*", "anchor").groupBy("doc_id").agg(
-        F.collect_list(F.struct("first", "edges", "anchor")).alias("sources"))
+    sources = held.join(branching, "anchor").select("source.*", "anchor", "path").groupBy("doc_id").agg(
+        F.collect_list(F.struct("first", "edges", "anchor", "path")).alias("sources"))
 
     def open_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for b in batches for p in pieces(b, "text")):
@@ -94,22 +98,29 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             edges = window_hashes(words.hash, length)
             owner = part.column("sources")
             row = np.repeat(np.arange(part.num_rows), owner.value_lengths().to_numpy())
-            first, count, anchor = (c.to_numpy() for c in owner.flatten().flatten())
-            # An id that names several texts may bring coordinates beyond the end of one of them.
-            fits = first + count + length - 1 <= words.counts[row]
-            row, first, count, anchor = row[fits], first[fits].astype(np.int64), count[fits].astype(np.int64), anchor[fits]
-            path = np.repeat(np.arange(len(row)), count)
-            place = first[path] + np.arange(len(path)) - (np.cumsum(count) - count)[path]
+            first, count, anchor, path = (c.to_numpy() for c in owner.flatten().flatten())
+            # An id may name several texts: only those with this path at these coordinates are meant.
+            fits = np.flatnonzero(first + count + length - 1 <= words.counts[row])
+            start, count = words.first[row[fits]] + first[fits], count[fits].astype(np.int64)
+            same = path_hashes(edges, start, count) == path[fits].view(np.uint64)
+            fits, start, count = fits[same], start[same], count[same]
+            owned = np.repeat(np.arange(len(fits)), count)
+            step = np.arange(len(owned)) - (np.cumsum(count) - count)[owned]
+            source = fits[owned]
             yield pa.RecordBatch.from_arrays([
-                pa.array(anchor[path]), pa.array(edges[words.first[row[path]] + place].view(np.int64)),
-                part.column("doc_id").take(pa.array(row[path])), pa.array(place.astype(np.int32))], ["anchor", "edge", "doc_id", "start"])
+                pa.array(anchor[source]), pa.array(path[source]), pa.array(edges[start[owned] + step].view(np.int64)),
+                part.column("doc_id").take(pa.array(row[source])), pa.array(step.astype(np.int32))], ["anchor", "path", "edge", "doc_id", "step"])
 
     # Coordinates are the side held in memory; texts are streamed past them.
     edges = materialize(docs.join(sources.hint("shuffle_hash"), "doc_id").mapInArrow(
-        open_paths, "anchor long, edge long, doc_id long, start int"), "edges")
+        open_paths, "anchor long, path long, edge long, doc_id long, step int"), "edges")
     first = materialize(edges.groupBy("anchor", "edge").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
                         .where("low < high").select("anchor", "edge", "low"), "first-edges")
-    single = edges.join(first, ["anchor", "edge"]).where("doc_id > low").select("doc_id", "start", (F.col("start") + length).alias("end"))
+    # The document that holds a path may have it several times; each copy loses the same edges.
+    repeated = materialize(edges.join(first, ["anchor", "edge"]).where("doc_id > low")
+                           .groupBy("anchor", "path", "doc_id").agg(F.collect_set("step").alias("steps")), "repeated-edges")
+    single = (found.join(repeated, ["anchor", "path", "doc_id"]).select("doc_id", "first", F.explode("steps").alias("step"))
+              .select("doc_id", (F.col("first") + F.col("step")).alias("start"), (F.col("first") + F.col("step") + length).alias("end")))
     return whole.unionAll(single).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
