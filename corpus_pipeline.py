@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsight.llm import decontamination, mixing, sharding, simhash, toxicity
+from shelfsight.llm.numbering import numbered
 from shelfsight.session import materialize
 from shelfsight.sources.tables import read_table
 
@@ -22,10 +23,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
-    groups = simhash.near_duplicate_groups(docs)
-    rest = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_copy"))
-    return docs.join(rest.hint("shuffle_hash"), F.col("doc_id") == F.col("_copy"), "left_anti")
+    """One row of each group of near duplicates: the one with the smallest id.
+
+    Rows with equal ids are told apart by their texts; rows without an id stay only if no other in the group has one.
+    """
+    rows = numbered(docs, "_row")
+    groups = simhash.near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text").alias("digest"), "_row")
+    kept = (rows.select("_row", order.alias("order")).join(groups.select(F.col("doc_id").alias("_row"), "component_id"), "_row")
+            .groupBy("component_id").agg(F.min("order").alias("first")).select(F.col("first._row").alias("_row")))
+    return rows.join(kept.hint("shuffle_hash"), "_row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Running totals within a key, for keys that may hold a large share of all rows."""
+"""Numbers that tell rows apart, and running totals within keys that may hold a large share of all rows."""
 
 from __future__ import annotations
 
@@ -7,6 +7,16 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
+
+
+def numbered(rows: DataFrame, name: str) -> DataFrame:
+    """Adds ``name``, a different number for each row, even where rows are equal or have no id.
+
+    The rows are stored with their numbers, since Spark could number them otherwise when it reads them again.
+    """
+    return materialize(rows.withColumn(name, F.monotonically_increasing_id()), "numbered")
+
 
 def with_offsets(rows: DataFrame, key: str, order: str, amount: Column, name: str) -> DataFrame:
     """Adds ``name``: the sum of ``amount`` over the rows of the same ``key`` that come before.
