@@ -9,9 +9,9 @@ permutation of each source's block numbers, new for each pass over the source, s
 which block fills which slot, and a join by source and block number fetches it.
 
 The same input gives the same mix.  Null and empty texts have no words and are never
-taken.  A null source is a source of its own, last in order.  ``doc_id`` names a
-document: rows without one, or that repeat one, count in the totals, and repeats
-of one id share what is taken for it.
+taken.  A null source is a source of its own, last in order.  Every row is a document
+of its own, also without a ``doc_id`` or with one that other rows have: its source and
+its first word's place there name it.  Such rows are laid out by their texts.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ..session import materialize
 from ..sources.tables import read_table
-from .numbering import with_offsets
+from .numbering import numbered, with_offsets
 from .words import BLANKS, mix, pieces, split_words, word_rule
 
 BLOCK_WORDS = 64
@@ -85,7 +85,7 @@ def permuted(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray
 class Mix:
     """What a mix is made of.
 
-    ``rows``: doc_id, size, source_no and start (its first word's place in the source) per document.
+    ``rows``: row, doc_id, size, source_no and start (its first word's place in the source) per document.
     ``sources``: source_no, source, source_size and target.
     ``taken``: one row per piece of a document in a slot: output_shard, source_no, slot, start, first_word, n_words.
     """
@@ -100,10 +100,14 @@ def word_count(text: str = "text") -> F.Column:
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, block_words: int = BLOCK_WORDS,
-                shards: int = OUTPUT_SHARDS, seed: int = SEED) -> Mix:
-    """Plans a mix of all words, with ``weights`` repeating over the sources in code-point order."""
+                shards: int = OUTPUT_SHARDS, seed: int = SEED, row: str | None = None) -> Mix:
+    """Plans a mix of all words, with ``weights`` repeating over the sources in code-point order.
+
+    ``row`` names a column that tells the rows of ``docs`` apart, for joining them to ``Mix.rows``.
+    """
     spark = docs.sparkSession
-    sizes = materialize(docs.select(F.col("doc_id").cast("long"), "source", word_count().alias("size")), "sizes")
+    sizes = materialize(docs.select((F.col(row) if row else F.lit(None)).cast("long").alias("row"), F.col("doc_id").cast("long"), "source",
+                                    word_count().alias("size"), F.xxhash64("text").alias("digest")), "sizes")
     # One row per source.
     found = sorted(((s, int(n)) for s, n in sizes.groupBy("source").agg(F.sum("size")).collect()), key=lambda r: (r[0] is None, r[0] or ""))
     total = np.array([n for _, n in found], np.int64)
@@ -118,8 +122,10 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, block_wor
             for i, (name, _) in enumerate(found)]
     sources = spark.createDataFrame(plan, "source_no int, source string, source_size long, target double, blocks long, "
                                           "slots long, last_words long, ends array<long>")
-    rows = sizes.join(sources.select("source_no", F.col("source").alias("name")), F.col("source").eqNullSafe(F.col("name"))).select("doc_id", "size", "source_no")
-    rows = materialize(with_offsets(materialize(rows, "sized"), "source_no", "doc_id", F.col("size"), "start"), "laid-out")
+    rows = sizes.join(sources.select("source_no", F.col("source").alias("name")), F.col("source").eqNullSafe(F.col("name"))).select(
+        "row", "doc_id", "size", "source_no", "digest", F.coalesce("doc_id", "digest").alias("place"))
+    rows = with_offsets(materialize(rows, "sized"), "source_no", "place", F.col("size"), "start", ties=("doc_id", "digest"))
+    rows = materialize(rows.drop("place", "digest"), "laid-out")
 
     def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for runs in batches:
@@ -148,10 +154,13 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> Da
     ``text`` holds the words taken, in document order with their spacing; further passes over
     the source follow after an empty line.  ``n_chars``, where present, is counted anew.
     """
-    mixed = mix_sources(docs, weights)
+    texts = numbered(docs, "_row")
+    mixed = mix_sources(texts, weights, row="_row")
     turns = mixed.taken.join(mixed.sources.select("source_no", "blocks"), "source_no").select(
-        "doc_id", F.struct(F.floor(F.col("slot") / F.col("blocks")).alias("turn"), "first_word", "n_words").alias("span"))
-    spans = turns.groupBy("doc_id").agg(F.array_sort(F.collect_list("span")).alias("_spans")).withColumnRenamed("doc_id", "_doc")
+        "source_no", "start", F.struct(F.floor(F.col("slot") / F.col("blocks")).alias("turn"), "first_word", "n_words").alias("span"))
+    spans = turns.groupBy("source_no", "start").agg(F.array_sort(F.collect_list("span")).alias("_spans"))
+    # Rows without words share the place of the next row.
+    spans = spans.join(mixed.rows.where("size > 0"), ["source_no", "start"]).select(F.col("row").alias("_row"), "_spans")
     rule, names = word_rule(BLANKS, lower=False), docs.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,15 +183,15 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> Da
             yield pa.RecordBatch.from_arrays(list(columns.values()), schema=pa.schema([part.schema.field(n) for n in names]))
 
     # Spans are the side held in memory; texts are streamed past them.
-    out = docs.join(spans.hint("shuffle_hash"), F.col("doc_id") == F.col("_doc")).drop("_doc").mapInArrow(cut, docs.schema)
+    out = texts.join(spans.hint("shuffle_hash"), "_row").mapInArrow(cut, docs.schema)
     return out.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else out
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mixes all documents with source weights 1, 2, 3, repeating, and returns the words taken from each."""
     mixed = mix_sources(read_table(spark, data_dir, "documents"))
-    taken = mixed.taken.groupBy("source_no", "doc_id", "start").agg(F.sum("n_words").alias("taken"))
+    taken = mixed.taken.groupBy("source_no", "start").agg(F.sum("n_words").alias("taken"))
     size = F.col("size") > 0
-    return (mixed.rows.join(taken, ["source_no", "doc_id", "start"], "left")
+    return (mixed.rows.join(taken, ["source_no", "start"], "left")
             .join(mixed.sources.select("source_no", "source_size", "target"), "source_no")
             .select("doc_id", "size", "source_size", "target", F.when(size, F.coalesce("taken", F.lit(0))).otherwise(0).alias("taken")))

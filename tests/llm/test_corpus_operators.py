@@ -6,7 +6,7 @@ import pytest
 from shelfsight.llm import exact_topk, mixing, sharding, toxicity, warc
 from shelfsight.llm.deobfuscation import character_model, restore
 
-from .documents import ODD, babble, frame
+from .documents import ODD, SCHEMA, babble, frame
 
 
 # ---- shards
@@ -92,6 +92,19 @@ def test_mixed_documents_hold_the_words_taken(spark):
     assert mixing.mixed_documents(docs.limit(0)).count() == 0
 
 
+def test_rows_with_equal_or_no_ids_are_mixed_each_for_itself(spark):
+    # Made up: ids delivered twice, with the same or another text, and rows without an id.
+    texts = [babble(i, 20 + 5 * i) for i in range(40)]
+    rows = [(None if i % 4 == 0 else i // 3, f"{t} mark{i}") for i, t in enumerate(texts)]
+    rows += [(7, "one delivery " * 40), (7, "one delivery " * 40), (7, None), (None, "")]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t or "")) for i, t in rows], SCHEMA)
+    out = mixing.mixed_documents(docs).collect()
+    # A single source is taken once, whole.
+    assert sorted((r["doc_id"] or -1, r["text"].split()) for r in out) == sorted((i or -1, t.split()) for i, t in rows if t)
+    again = mixing.mix_sources(docs.repartition(5)).taken.collect()
+    assert sorted(map(str, again)) == sorted(map(str, mixing.mix_sources(docs).taken.collect()))
+
+
 # ---- exact search
 
 @pytest.mark.parametrize("tile", [4096, 16])
