@@ -19,6 +19,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import materialize
 from ..sources.tables import read_table
+from .numbering import numbered
 from .words import Words, pieces, split_words, window_hashes, word_rule
 
 WINDOW = 10
@@ -111,36 +114,46 @@ def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def overlaps(docs: DataFrame, items: DataFrame, length: int = WINDOW, block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """Per document: doc_id, n_words, the word ranges ``spans`` that items cover, and those items' ids."""
+def _block_overlaps(docs: DataFrame, block: ItemBlock) -> DataFrame:
+    """What ``overlaps`` returns, for the items of one block."""
     spans = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
     schema = T.StructType([T.StructField("doc_id", docs.schema["doc_id"].dataType), T.StructField("n_words", T.LongType()),
                            T.StructField("spans", spans), T.StructField("items", T.ArrayType(T.StringType()))])
     arrow_spans = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
-    def scanner(block: ItemBlock):
-        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for part in (p for b in batches for p in pieces(b, "text")):
-                words = split_words(part.column("text"), RULE)
-                hit, ids = defaultdict(list), defaultdict(set)
-                for i, start, end, owners in find_windows(words, block):
-                    hit[i].append((start, end))
-                    ids[i].update(o for o in owners if o is not None)
-                rows = range(part.num_rows)
-                yield pa.RecordBatch.from_arrays([
-                    part.column("doc_id"), pa.array(words.counts, pa.int64()),
-                    pa.array([[{"start": s, "end": e} for s, e in _merged(hit[i])] if i in hit else [] for i in rows], arrow_spans),
-                    pa.array([sorted(ids[i]) if i in ids else [] for i in rows], pa.list_(pa.string()))], schema.names)
-        return scan
-
-    passes = [docs.select("doc_id", "text").mapInArrow(scanner(b), schema) for b in item_blocks(items, length, block_chars)]
-    if len(passes) == 1:
-        return passes[0]
-    union = passes[0]
-    for more in passes[1:]:
-        union = union.unionAll(more)
-    return union.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"),
-                                       F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (p for b in batches for p in pieces(b, "text")):
+            words = split_words(part.column("text"), RULE)
+            hit, ids = defaultdict(list), defaultdict(set)
+            for i, start, end, owners in find_windows(words, block):
+                hit[i].append((start, end))
+                ids[i].update(o for o in owners if o is not None)
+            rows = range(part.num_rows)
+            yield pa.RecordBatch.from_arrays([
+                part.column("doc_id"), pa.array(words.counts, pa.int64()),
+                pa.array([[{"start": s, "end": e} for s, e in _merged(hit[i])] if i in hit else [] for i in rows], arrow_spans),
+                pa.array([sorted(ids[i]) if i in ids else [] for i in rows], pa.list_(pa.string()))], schema.names)
+
+    return docs.select("doc_id", "text").mapInArrow(scan, schema)
+
+
+def overlaps(docs: DataFrame, items: DataFrame, length: int = WINDOW, block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """Per row: doc_id, n_words, the word ranges ``spans`` that items cover, and those items' ids."""
+    blocks = item_blocks(items, length, block_chars)
+    first, second = next(blocks), next(blocks, None)
+    if second is None:
+        return _block_overlaps(docs, first)
+    rows = numbered(docs.select("doc_id", "text"), "_row")
+    texts = rows.select(F.col("_row").alias("doc_id"), "text")
+    # Each pass is stored before the next block is read, so the blocks are never held all at once.
+    union = None
+    for block in chain((first, second), blocks):
+        found = materialize(_block_overlaps(texts, block), "overlaps")
+        union = found if union is None else union.unionAll(found)
+    merged = union.groupBy(F.col("doc_id").alias("_row")).agg(
+        F.max("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"),
+        F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
+    return rows.select("_row", "doc_id").join(merged, "_row").select("doc_id", "n_words", "spans", "items")
 
 
 def covered_words(spans: str) -> F.Column:
