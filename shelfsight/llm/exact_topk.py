@@ -14,10 +14,11 @@ vectors are separate candidates.  Sums are 64-bit integers.  Rows without an id
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import materialize
@@ -87,12 +88,12 @@ def top_candidates(queries: DataFrame, candidates: DataFrame, top: int = TOP, ta
     return merged.select("query_id", (F.col("place") + 1).alias("rank"), "hit.vec_id", "hit.score")
 
 
-def integer_weights(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
-    """(vec_id, weights) with floor(scale * component), without unusable vectors."""
+def integer_weights(vectors: DataFrame, scale: int = SCALE, keep: Sequence[Column] = ()) -> DataFrame:
+    """(vec_id, weights) with floor(scale * component), and the columns ``keep``, without unusable vectors."""
     bad = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
     usable = F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & ~F.exists("embedding", bad)
     return vectors.where(usable).select(F.col("vec_id").cast("long"), F.transform(
-        "embedding", lambda x: F.floor(x.cast("double") * scale)).alias("weights"))
+        "embedding", lambda x: F.floor(x.cast("double") * scale)).alias("weights"), *keep)
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
