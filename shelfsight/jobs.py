@@ -2,9 +2,10 @@
 
 Every job reads the landed Parquet tables (``store_txn``, ``txn_arrivals``,
 ``landing_lines``, ``file_manifest``) from ``data_dir`` and returns a
-DataFrame; fact rows are never collected.  Jobs that must write (zones,
-quarantine, streams, saved models, merged tables) write into a fresh folder
-under the session's checkpoint folder.
+DataFrame; fact rows are never collected.  Jobs that keep something (published tables,
+quarantine, streams, saved models, merged tables) also take ``root``, the folder to keep it under.
+Called again with the same root, they replace what they published or resume where they stopped.
+Without a root they write into a fresh folder under the session's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -19,13 +20,14 @@ from .plans import cleaning as cleaning_plan
 from .plans import evaluation, reports, runs
 from .plans.cleaning import SalesCleaning
 from .plans.modelling import (
-    LABEL, RevenueModelling, add_model_columns, decode_items, feature_vector, load_state, preprocess, revenue_by, save_state,
-    score_raw, top_k, top_k_per_group, wide_indicators,
+    LABEL, RevenueModelling, add_model_columns, decode_items, load_state, preprocess, publish_wide, revenue_by, save_state, score_raw,
+    top_k, top_k_per_group, with_features,
 )
 from .schema import CLEAN_COLUMNS, CLEAN_SCHEMA, DENSE_FEATURES, RAW_COLUMNS, RESCAN_SCHEMA
 from .session import scratch_path
 from .sources import landing, manifest, zones
 from .sources.keyed_table import KeyedTable
+from .sources.outputs import Outputs
 from .sources.tables import read_lines, read_manifest, read_raw
 from .streaming import jobs as streams
 
@@ -94,12 +96,14 @@ def violation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.violation_counts(_raw(spark, data_dir))
 
 
-def quarantine_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw rows breaking any rule, each with its sorted rule list; written to a quarantine table."""
-    bad, _good = validation.split_quarantine(_raw(spark, data_dir))
-    path = scratch_path(spark, zones.QUARANTINE)
-    bad.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def quarantine_invalid_rows(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Raw rows breaking any rule, each with its sorted rule list, published as ``quarantine``; the others as ``passed``."""
+    out = Outputs(spark, root)
+    bad, good = validation.split_quarantine(_raw(spark, data_dir))
+    bad.write.parquet(out.new(zones.QUARANTINE))
+    good.write.parquet(out.new("passed"))
+    out.publish()
+    return spark.read.parquet(out.path(zones.QUARANTINE))
 
 
 def duplicate_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,13 +116,20 @@ def latest_transaction_version(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.latest_versions(_raw(spark, data_dir))
 
 
-def upsert_clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """store_txn merged in place with txn_arrivals, newest version per transaction ID.
+def _transactions(spark: SparkSession, data_dir: str, root: str | None) -> KeyedTable:
+    """The stored transaction table, made from store_txn if there is none yet."""
+    table = KeyedTable(spark, f"{root or scratch_path(spark, 'merged')}/transactions")
+    if not table.exists():
+        table.initialize(_raw(spark, data_dir))
+    return table
+
+
+def upsert_clean_transactions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """txn_arrivals merged into the stored transaction table, newest version per transaction ID.
 
     The merge is idempotent: merging the same drop again leaves the table unchanged.
     """
-    table = KeyedTable(spark, scratch_path(spark, "transactions"))
-    table.initialize(_raw(spark, data_dir))
+    table = _transactions(spark, data_dir, root)
     table.merge(_raw(spark, data_dir, "txn_arrivals"))
     return table.read()
 
@@ -167,13 +178,15 @@ def mode_ambiguity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- cleaning stages --------------------------------------------------------------------
 
-def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_sales(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Raw transactions -> clean transformed table (parse, flag, repair, impute, drop).
 
-    Publishes the transformed zone, the violating raw rows and the
-    missing-values report of the result under a fresh zone root.
+    Publishes it as ``transformed``, with the violating raw rows and the missing-values report of the result.
     """
-    return runs.run_clean(_raw(spark, data_dir), scratch_path(spark, "zones")).clean
+    out = Outputs(spark, root)
+    runs.run_clean(_raw(spark, data_dir), out)
+    out.publish()
+    return runs.read_clean(out)
 
 
 def drop_invalid_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -342,14 +355,15 @@ def items_bought_by_same_customers(spark: SparkSession, data_dir: str) -> DataFr
 
 # --- features and model -----------------------------------------------------------------
 
-def preprocess_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def preprocess_sales(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Clean table -> model-ready table: z-scored price/quantity and active indicator levels.
 
-    Reads the published transformed zone with its declared schema and
-    publishes the preprocessed zone (one boolean column per indicator).
+    Reads the written transformed table with its declared schema and
+    publishes ``preprocessed``, with one boolean column per indicator.
     """
-    run = runs.run_clean(_raw(spark, data_dir), scratch_path(spark, "zones"))
-    m = runs.run_preprocess(spark, run)
+    out = Outputs(spark, root)
+    m = runs.run_preprocess(runs.run_clean(_raw(spark, data_dir), out), out)
+    out.publish()
     return preprocess(m.clean, m.levels, m.moments)
 
 
@@ -374,8 +388,7 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_label_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean row's label and numeric feature vector."""
     m = _modelling(spark, data_dir)
-    return m.model_rows.select("transaction_id", F.col(LABEL).alias("label"),
-                               feature_vector(m.levels).alias("features"))
+    return with_features(m.model_rows, m.levels).select("transaction_id", F.col(LABEL).alias("label"), "features")
 
 
 def fit_linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -413,13 +426,15 @@ def decode_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_items(preprocess(m.clean, m.levels, m.moments), m.levels)
 
 
-def predict_product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_product_revenue(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Predicted revenue per item: the sum of its rows' fitted values.
 
-    Also writes the holdout metrics and the frozen model (for later scoring)
-    under a fresh zone root.
+    Publishes it with the holdout metrics and the frozen model, which scoring jobs with the same root load.
     """
-    return runs.run_model(_modelling(spark, data_dir), scratch_path(spark, "zones"))
+    out = Outputs(spark, root)
+    revenue = runs.run_model(_modelling(spark, data_dir), out)
+    out.publish()
+    return revenue
 
 
 def predicted_revenue_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -475,23 +490,22 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("transaction_id", "item", "predicted_total")
 
 
-def score_arrivals_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score txn_arrivals as one batch with the saved model and frozen statistics."""
-    path = save_state(_modelling(spark, data_dir).frozen, scratch_path(spark, "model"))
-    state = load_state(spark, path)
+def score_arrivals_batch(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Score txn_arrivals as one batch with the saved model; a root without one gets it from store_txn first."""
+    state = runs.saved_model(_raw(spark, data_dir), Outputs(spark, root))
     return score_raw(_raw(spark, data_dir, "txn_arrivals"), state)
 
 
 # --- landed files, zones and manifest ---------------------------------------------------
 
-def ingest_landing_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed rows of the landed CSV exports; malformed lines quarantined; rows written to the raw zone."""
+def ingest_landing_csv(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Typed rows of the landed CSV exports, published as ``raw``; malformed lines as ``malformed_lines``."""
+    out = Outputs(spark, root)
     rows, bad = landing.typed_rows(read_lines(spark, data_dir))
-    root = scratch_path(spark, "zones")
-    bad.write.mode("overwrite").parquet(zones.zone_path(root, zones.QUARANTINE))
-    raw_zone = zones.zone_path(root, zones.RAW)
-    rows.write.mode("overwrite").parquet(raw_zone)
-    return spark.read.parquet(raw_zone)
+    bad.write.parquet(out.new("malformed_lines"))
+    rows.write.parquet(out.new(zones.RAW))
+    out.publish()
+    return spark.read.parquet(out.path(zones.RAW))
 
 
 def landing_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -499,34 +513,34 @@ def landing_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.file_report(read_lines(spark, data_dir))
 
 
-def clean_landed_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_landed_exports(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The cleaning job run on the typed rows of the landed CSV exports."""
+    out = Outputs(spark, root)
     rows, bad = landing.typed_rows(read_lines(spark, data_dir))
-    root = scratch_path(spark, "landed-zones")
-    bad.write.mode("overwrite").parquet(zones.zone_path(root, zones.QUARANTINE))
+    bad.write.parquet(out.new("malformed_lines"))
     raw = rows.select(*[F.col(c) for c in RAW_COLUMNS[:11]],
                       F.lit(None).cast("timestamp").alias("loaded_at"), "source_file")
-    clean = SalesCleaning(raw).clean
-    target = zones.publish_csv(clean, zones.zone_path(root, zones.TRANSFORMED))
-    return zones.read_csv(spark, target, CLEAN_SCHEMA)
+    zones.publish_csv(SalesCleaning(raw).clean, out.new(zones.TRANSFORMED))
+    out.publish()
+    return runs.read_clean(out)
 
 
-def publish_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the clean and model-ready tables as CSV zones and read the clean one back."""
-    m = _modelling(spark, data_dir)
-    root = scratch_path(spark, "zones")
-    transformed = zones.publish_csv(m.clean, zones.zone_path(root, zones.TRANSFORMED))
-    zones.publish_csv(wide_indicators(m.clean, m.levels, m.moments),
-                      zones.zone_path(root, zones.PREPROCESSED))
-    return zones.read_csv(spark, transformed, CLEAN_SCHEMA)
+def publish_zones(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Publish the clean and model-ready tables as CSV and read the clean one back."""
+    out, m = Outputs(spark, root), _modelling(spark, data_dir)
+    zones.publish_csv(m.clean, out.new(zones.TRANSFORMED))
+    publish_wide(m.clean, m.levels, m.moments, out.new(zones.PREPROCESSED))
+    out.publish()
+    return runs.read_clean(out)
 
 
-def rescan_transformed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published clean table read back with a declared schema, dates as text."""
-    root = scratch_path(spark, "zones")
-    transformed = zones.publish_csv(_cleaning(spark, data_dir).clean,
-                                    zones.zone_path(root, zones.TRANSFORMED))
-    return zones.read_csv(spark, transformed, RESCAN_SCHEMA)
+def rescan_transformed(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The published clean table read back with a declared schema, dates as text; it is published first if the root has none."""
+    out = Outputs(spark, root)
+    if out.find(zones.TRANSFORMED) is None:
+        zones.publish_csv(_cleaning(spark, data_dir).clean, out.new(zones.TRANSFORMED))
+        out.publish()
+    return zones.read_csv(spark, out.path(zones.TRANSFORMED), RESCAN_SCHEMA)
 
 
 def manifest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -536,44 +550,38 @@ def manifest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
                               read_lines(spark, data_dir))
 
 
-def incremental_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load each landed export file once, in landing order, recording what was loaded."""
+def incremental_file_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Load each landed export file once, in landing order, recording what was loaded; later calls skip it."""
     rows = _raw(spark, data_dir).unionByName(_raw(spark, data_dir, "txn_arrivals"))
-    root = scratch_path(spark, "ingest")
+    root = root or scratch_path(spark, "ingest")
     return manifest.ingest_all(spark, read_manifest(spark, data_dir), rows,
                                f"{root}/raw", f"{root}/ledger")
 
 
 # --- streams ----------------------------------------------------------------------------
 
-def stream_validate_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_validate_raw(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """store_txn as a stream, parsed, flagged and appended to the validated raw table."""
-    root = scratch_path(spark, "stream-validate")
+    root = f"{root or scratch_path(spark, 'stream')}/validated"
     return streams.validate_to_table(spark, (data_dir, "store_txn.parquet"), f"{root}/table",
                                      f"{root}/checkpoint")
 
 
-def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_revenue(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Running revenue per sale day from store_txn read as a stream."""
-    root = scratch_path(spark, "stream-revenue")
+    root = f"{root or scratch_path(spark, 'stream')}/daily-revenue"
     return streams.daily_revenue(spark, (data_dir, "store_txn.parquet"), f"{root}/table",
                                  f"{root}/checkpoint")
 
 
-def stream_upsert_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_upsert_arrivals(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """txn_arrivals streamed as upserts onto the transaction table."""
-    root = scratch_path(spark, "stream-upsert")
-    table = KeyedTable(spark, f"{root}/table")
-    table.initialize(_raw(spark, data_dir))
-    return streams.upsert_stream(spark, (data_dir, "txn_arrivals.parquet"), table,
-                                 f"{root}/checkpoint")
-
+    table = _transactions(spark, data_dir, root)
+    return streams.upsert_stream(spark, (data_dir, "txn_arrivals.parquet"), table, f"{table.path}-checkpoint")
 
-def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """txn_arrivals scored as a stream with the model frozen from store_txn."""
-    root = scratch_path(spark, "stream-score")
-    path = save_state(_modelling(spark, data_dir).frozen, f"{root}/model")
-    state = load_state(spark, path)
-    return streams.score_to_table(spark, (data_dir, "txn_arrivals.parquet"), state,
-                                  f"{root}/table", f"{root}/checkpoint")
 
+def score_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """txn_arrivals scored as a stream with the saved model; later calls score only what has landed since."""
+    out = Outputs(spark, root)
+    state = runs.saved_model(_raw(spark, data_dir), out)
+    return streams.score_to_table(spark, (data_dir, "txn_arrivals.parquet"), state, f"{out.root}/scored/table", f"{out.root}/scored/checkpoint")

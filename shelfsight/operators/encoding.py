@@ -5,19 +5,21 @@ order; the first is the baseline and gets no indicator.  All four columns'
 levels come from one pass: each row is expanded to four (column, value)
 pairs before a partially aggregated count, so the shuffle carries only
 distinct levels.  Fitting and scoring read only each column's baseline and number of
-levels; the names themselves are collected for the wide export alone.
+levels; rows find their levels' places by joins.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..schema import CATEGORICAL_COLUMNS
 from ..session import materialize
+from .ordering import numbered_in_order
 
 
 def indicator_name(column: str, level: str) -> str:
@@ -33,9 +35,7 @@ def level_table(clean: DataFrame, columns: list[str] | None = None) -> DataFrame
     counts = (clean.select(pairs).select("pair.column_name", "pair.level")
               .where(F.col("level").isNotNull())
               .groupBy("column_name", "level").agg(F.count(F.lit(1)).alias("rows")))
-    order = Window.partitionBy("column_name").orderBy("level")
-    index = (F.row_number().over(order) - 1).cast("int")
-    return (counts.withColumn("level_index", index)
+    return (numbered_in_order(counts, "column_name", [F.col("level")], "level_index")
             .select("column_name", "level", "level_index",
                     (F.col("level_index") == 0).alias("is_baseline"),
                     F.when(F.col("level_index") > 0,
@@ -89,9 +89,22 @@ class Levels:
         parts = [F.when(F.col(c) != F.lit(self.baseline(c)), F.concat(F.lit(c + "_"), F.col(c))) for c in self.columns]
         return F.array_sort(F.array_compact(F.array(*parts)))
 
-    def indicator_columns(self) -> list[Column]:
-        """One boolean column per indicator, for the wide export."""
-        return [(F.col(c) == F.lit(lv)).alias(indicator_name(c, lv)) for c, lv in self.non_baseline()]
+    def indicator_row(self, rows: DataFrame, name: str, some: Callable[[bool, Column | int], Column], joined: Callable[..., Column]) -> DataFrame:
+        """Adds ``name``: every indicator of a row, in feature order.
+
+        ``some(flag, n)`` makes n equal indicators and ``joined`` puts such stretches together, so the work for a
+        row is copying, not comparing its values with each level.  Unknown values count as the baseline.
+        """
+        columns, stretches = rows.columns, []
+        for c in self.columns:
+            width = self.counts.get(c, 1) - 1
+            if width > 0:
+                places = self.table.where((F.col("column_name") == c) & (F.col("level_index") > 0)).select(
+                    F.col("level").alias(c), F.col("level_index").alias(f"_{c}_place"))
+                rows, place = rows.join(places, c, "left"), F.col(f"_{c}_place")
+                stretches.append(F.when(place.isNull(), some(False, width)).otherwise(
+                    joined(some(False, place - 1), some(True, 1), some(False, width - place))))
+        return rows.select(*columns, joined(*stretches).alias(name))
 
 
 def fit_levels(clean: DataFrame, columns: list[str] | None = None) -> tuple[DataFrame, Levels]:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.hashing import is_test_row
@@ -21,6 +21,7 @@ from ..operators import regression
 from ..operators.encoding import Levels, Moments, fit_levels, fit_moments
 from ..schema import CATEGORICAL_COLUMNS, DENSE_FEATURES, FLAG_COLUMNS
 from ..session import materialize
+from ..sources import zones
 from .cleaning import CleaningStatistics, SalesCleaning
 
 SCALED_COLUMNS = ["price_per_unit", "quantity"]
@@ -46,33 +47,28 @@ def preprocess(clean: DataFrame, levels: Levels, moments: Moments) -> DataFrame:
         "active_levels", levels.active_levels()).select(*PREPROCESSED_COLUMNS)
 
 
-# Most indicator columns the wide CSV export will write; a wider catalogue
-# belongs in the long form (active_levels) instead.
-MAX_WIDE_COLUMNS = 5000
+def publish_wide(clean: DataFrame, levels: Levels, moments: Moments, path: str) -> str:
+    """Write the model-ready table as headed CSV with one true or false column per indicator.
 
-
-def wide_indicators(clean: DataFrame, levels: Levels, moments: Moments) -> DataFrame:
-    """The model-ready table with one boolean column per indicator (for CSV export)."""
-    width = levels.width
-    if width > MAX_WIDE_COLUMNS:
-        raise ValueError(f"{width} indicator columns exceed the wide export limit of "
-                         f"{MAX_WIDE_COLUMNS}; publish the long form with active_levels instead")
-    base = add_model_columns(clean, moments)
+    Lines are put together as text, so the plan does not grow with the catalogue.  Each row takes six bytes per indicator before compression.
+    """
     keep = [c for c in PREPROCESSED_COLUMNS if c != "active_levels"]
-    return base.select(*keep, *levels.indicator_columns())
+    base = add_model_columns(clean, moments).select(*keep, *levels.columns)
+    if not levels.width:
+        return zones.publish_csv(base.select(*keep), path)
+    text = lambda flag, n: F.repeat(F.lit(",true" if flag else ",false"), n if isinstance(n, Column) else F.lit(n))
+    rows = levels.indicator_row(base, "flags", text, F.concat)
+    header = ",".join(map(zones.quoted, [*keep, *levels.indicators()]))
+    return zones.publish_lines(rows.select(F.concat(zones.csv_text(keep), "flags").alias("line")), header, path)
 
 
-def feature_vector(levels: Levels) -> F.Column:
-    """Features as array<double>: dense features, then indicators in feature order."""
-    dense = [F.col(c).cast("double") for c in DENSE_FEATURES]
-    names = levels.indicators()
-    if not names:
-        return F.array(*dense)
-    active = levels.active_levels()
-    indicator_values = F.transform(
-        F.array(*[F.lit(n) for n in names]),
-        lambda name: F.when(F.array_contains(active, name), F.lit(1.0)).otherwise(F.lit(0.0)))
-    return F.concat(F.array(*dense), indicator_values)
+def with_features(rows: DataFrame, levels: Levels) -> DataFrame:
+    """Adds ``features``, an array<double>: dense features, then indicators in feature order."""
+    dense = F.array(*[F.col(c).cast("double") for c in DENSE_FEATURES])
+    if not levels.width:
+        return rows.withColumn("features", dense)
+    numbers = lambda flag, n: F.array_repeat(F.lit(float(flag)), n)
+    return levels.indicator_row(rows, "features", numbers, F.concat).withColumn("features", F.concat(dense, "features"))
 
 
 def decode_items(preprocessed: DataFrame, levels: Levels, literal: bool = False) -> DataFrame:
@@ -177,6 +173,21 @@ def score_raw(raw: DataFrame, state: FrozenState) -> DataFrame:
     return scored.select("transaction_id", "item", "loaded_at", "predicted_total")
 
 
+def known_values(training: DataFrame) -> DataFrame:
+    """The categorical values of the rows a model is fitted on: column_name and level."""
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("level")) for c in CATEGORICAL_COLUMNS]))
+    return training.select(pairs.alias("pair")).select("pair.*").distinct()
+
+
+def mark_unknown(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """Adds ``unknown``: whether a row has a categorical value that the model never met, so that its prediction is arbitrary."""
+    columns, unknown = rows.columns, F.lit(False)
+    for c in CATEGORICAL_COLUMNS:
+        rows = rows.join(known.where(F.col("column_name") == c).select(F.col("level").alias(c), F.lit(True).alias(f"_{c}")), c, "left")
+        unknown = unknown | F.col(f"_{c}").isNull()
+    return rows.select(*columns, unknown.alias("unknown"))
+
+
 def revenue_by(scored: DataFrame, keys: list[str]) -> DataFrame:
     """rows and predicted_revenue (sum of predicted_total) per group."""
     return scored.groupBy(*keys).agg(

@@ -10,7 +10,7 @@ import pytest
 from shelfsight import jobs
 from shelfsight.functions.hashing import fold_of
 from shelfsight.plans.cleaning import SalesCleaning
-from shelfsight.plans.modelling import RevenueModelling, feature_vector
+from shelfsight.plans.modelling import RevenueModelling, with_features
 from shelfsight.schema import CSV_HEADER_NAMES
 from shelfsight.sources.tables import read_lines, read_raw
 
@@ -28,7 +28,7 @@ def frame(spark, small_dir):
     """Clean rows with features, split flag, fold and numpy least-squares predictions."""
     from pyspark.sql import functions as F
     m = RevenueModelling(SalesCleaning(read_raw(spark, small_dir)))
-    pdf = (m.model_rows.withColumn("features", feature_vector(m.levels))
+    pdf = (with_features(m.model_rows, m.levels)
            .withColumn("fold", fold_of(F.col("transaction_id")))
            .select("transaction_id", "item", "category", "total_spent", "is_test", "fold", "features")
            .toPandas())

@@ -1,3 +1,4 @@
+import csv
 import math
 import os
 
@@ -9,8 +10,8 @@ from shelfsight import jobs
 from shelfsight.operators import regression
 from shelfsight.operators.encoding import Levels, fit_moments, level_table
 from shelfsight.plans.cleaning import SalesCleaning
-from shelfsight.plans.modelling import (RevenueModelling, feature_vector, load_state, revenue_by,
-                                        save_state, score_raw, top_k)
+from shelfsight.plans.modelling import (RevenueModelling, load_state, revenue_by, save_state, score_raw, top_k,
+                                        with_features)
 from shelfsight.schema import DENSE_FEATURES
 from shelfsight.sources.tables import read_raw
 
@@ -57,7 +58,7 @@ def test_trees_use_the_features_of_the_linear_model(modelling):
 
 
 def test_predictions_match_numpy_least_squares(modelling):
-    rows = (modelling.scored.withColumn("features", feature_vector(modelling.levels))
+    rows = (with_features(modelling.scored, modelling.levels)
             .select("features", "total_spent", "is_test", "predicted_total").toPandas())
     X = np.array(rows["features"].tolist())
     y = rows["total_spent"].to_numpy()
@@ -194,25 +195,45 @@ def test_exact_quantiles_match_numpy_when_one_group_dominates(spark):
 
 def test_publishing_runs_leave_their_tables(spark, small_dir, scratch):
     from shelfsight.plans import runs
-    from shelfsight.schema import CLEAN_SCHEMA
     from shelfsight.sources import zones
+    from shelfsight.sources.outputs import Outputs
     from .helpers import as_bag
-    run = runs.run_clean(read_raw(spark, small_dir), scratch)
-    published = zones.read_csv(spark, run.transformed_path, CLEAN_SCHEMA).collect()
-    assert as_bag(published) == as_bag(run.job.clean.collect())
-    assert spark.read.parquet(f"{run.reports_path}/violating_rows").count() > 0
-    assert spark.read.parquet(f"{run.reports_path}/missing_values").count() == 0
-    m = runs.run_preprocess(spark, run)
-    wide = spark.read.option("header", "true").csv(zones.zone_path(scratch, zones.PREPROCESSED))
-    assert len(wide.columns) == 10 + len(m.levels.indicators())
-    revenue = {r["item"]: r["predicted_revenue"] for r in runs.run_model(m, scratch).collect()}
-    metrics = spark.read.parquet(f"{run.reports_path}/holdout_metrics").first()
+    out = Outputs(spark, scratch)
+    job = runs.run_clean(read_raw(spark, small_dir), out)
+    assert as_bag(runs.read_clean(out).collect()) == as_bag(job.clean.collect())
+    assert spark.read.parquet(out.path("violating_rows")).count() > 0
+    assert spark.read.parquet(out.path("missing_values")).count() == 0
+    m = runs.run_preprocess(job, out)
+    header = next(csv.reader([spark.read.text(out.path(zones.PREPROCESSED)).first()[0]]))
+    assert header[10:] == m.levels.indicators()
+    assert spark.read.option("header", "true").option("escape", '"').csv(out.path(zones.PREPROCESSED)).count() == m.clean.count()
+    revenue = {r["item"]: r["predicted_revenue"] for r in runs.run_model(m, out).collect()}
+    metrics = spark.read.parquet(out.path("holdout_metrics")).first()
     assert metrics["n_test"] > 0 and 0 < metrics["r2"] <= 1
-    state = load_state(spark, f"{scratch}/model")
+    state = load_state(spark, out.path("model"))
     assert len(state.levels.indicators()) == len(m.levels.indicators())
     assert set(revenue) == {r["item"] for r in m.clean.select("item").distinct().collect()}
 
 
+def test_wide_export_and_features_hold_each_rows_levels(spark, scratch):
+    from shelfsight.operators.encoding import fit_levels
+    from shelfsight.plans.modelling import publish_wide
+    from .helpers import raw_frame
+    # Made up: 6,000 items, and names with commas, quotes and line breaks.
+    rows = [(f"T00_{i:07}", "CUST_A1", ["a, b", 'c "d"', "e"][i % 3], f"Item_{i}_A", float(i % 7), 2.0, 5.0, "Cash\nCard" if i % 2 else "Gift", "Online", "2024-01-02", "True")
+            for i in range(6000)]
+    m = RevenueModelling(SalesCleaning(raw_frame(spark, rows)))
+    publish_wide(m.clean, m.levels, m.moments, f"{scratch}/wide")
+    names = m.levels.indicators()
+    assert len(names) == 2 + 5999 + 1
+    wide = spark.read.options(header="true", escape='"', multiLine="true", maxColumns="10000").csv(f"{scratch}/wide").select("transaction_id", F.array(*[F.col(f"`{n}`") for n in names]).alias("flags"))
+    flags = {r["transaction_id"]: [n for n, f in zip(names, r["flags"]) if f == "true"] for r in wide.where("transaction_id like '%7'").collect()}
+    vectors = {r["transaction_id"]: [n for n, f in zip(names, r["features"][6:]) if f] for r in with_features(m.model_rows, m.levels).where("transaction_id like '%7'").collect()}
+    expected = {t: [f"{c}_{v}" for c, v in (("category", g), ("item", i), ("payment_method", p)) if f"{c}_{v}" in set(names)]
+                for t, _, g, i, _, _, _, p, *_ in rows if t.endswith("7")}
+    assert flags == vectors == expected and len(flags) == 600
+
+
 def test_predicted_revenue_job_matches_the_per_item_report(spark, small_dir):
     a = {r["item"]: r["predicted_revenue"] for r in jobs.predict_product_revenue(spark, small_dir).collect()}
     b = {r["item"]: r["predicted_revenue"] for r in jobs.predicted_revenue_by_item(spark, small_dir).collect()}
