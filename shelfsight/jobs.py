@@ -25,7 +25,7 @@ from .plans.modelling import (
 )
 from .schema import CLEAN_COLUMNS, CLEAN_SCHEMA, DENSE_FEATURES, RAW_COLUMNS, RESCAN_SCHEMA
 from .session import scratch_path
-from .sources import landing, manifest, zones
+from .sources import csv_export, landing, manifest, zones
 from .sources.keyed_table import KeyedTable
 from .sources.outputs import Outputs
 from .sources.tables import read_lines, read_manifest, read_raw
@@ -496,6 +496,39 @@ def score_arrivals_batch(spark: SparkSession, data_dir: str, root: str | None =
     return score_raw(_raw(spark, data_dir, "txn_arrivals"), state)
 
 
+def monitor_saved_model(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Per landing month of txn_arrivals: actual revenue beside the saved model's, to decide when to refit."""
+    out = Outputs(spark, root)
+    state = runs.saved_model(_raw(spark, data_dir), out, metrics=True)
+    fitted = spark.read.parquet(out.path("holdout_metrics")).first()
+    return evaluation.monitor(_raw(spark, data_dir, "txn_arrivals"), state, spark.read.parquet(out.path("known_values")), fitted["rmse_of_known"])
+
+
+def refine_model(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Whether the sale's year and month improve the regression; the better model is published for scoring."""
+    out = Outputs(spark, root)
+    report, chosen = evaluation.refine(_modelling(spark, data_dir))
+    runs.run_model(chosen, out)
+    out.publish()
+    return report
+
+
+def refresh_product_revenue(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Merge txn_arrivals into the stored transactions, rebuild all tables, and show how each product's revenue and rank moved."""
+    out = Outputs(spark, root)
+    table = KeyedTable(spark, f"{out.root}/newest-transactions", order=versions.NEWEST)
+    if not table.exists():
+        table.initialize(_raw(spark, data_dir))
+    return runs.refresh(_raw(spark, data_dir, "txn_arrivals"), table, out)
+
+
+def run_from_csv_exports(spark: SparkSession, exports: str, root: str | None = None) -> DataFrame:
+    """The whole run from a folder of headed CSV files: clean table, model-ready table, model and revenue per item, which is returned."""
+    rows = csv_export.read_csv_exports(spark, exports).withColumns(
+        {"loaded_at": F.lit(None).cast("timestamp"), "source_file": F.lit(None).cast("string")})
+    return runs.run_all(rows, Outputs(spark, root))
+
+
 # --- landed files, zones and manifest ---------------------------------------------------
 
 def ingest_landing_csv(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

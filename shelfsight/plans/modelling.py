@@ -33,12 +33,20 @@ PREPROCESSED_COLUMNS = [
 ]
 
 
+CALENDAR_COLUMNS = ["sale_year", "sale_month"]
+
+
+def with_calendar(clean: DataFrame) -> DataFrame:
+    return clean.withColumns({"sale_year": F.year("transaction_date").cast("double"), "sale_month": F.month("transaction_date").cast("double")})
+
+
 def add_model_columns(clean: DataFrame, moments: Moments) -> DataFrame:
-    """Clean rows plus the standardised columns the model reads."""
-    return clean.withColumns({
-        "price_z": moments.z("price_per_unit"),
-        "quantity_z": moments.z("quantity"),
-    })
+    """Clean rows plus the standardised columns the model reads: those of the sale date only if ``moments`` has them."""
+    columns = {"price_z": moments.z("price_per_unit"), "quantity_z": moments.z("quantity")}
+    if set(CALENDAR_COLUMNS) <= set(moments.mean):
+        clean = with_calendar(clean)
+        columns |= {f"{c}_z": moments.z(c) for c in CALENDAR_COLUMNS}
+    return clean.withColumns(columns)
 
 
 def preprocess(clean: DataFrame, levels: Levels, moments: Moments) -> DataFrame:
@@ -104,10 +112,21 @@ class FrozenState:
 class RevenueModelling:
     """Preprocessing and the revenue regression on top of a cleaning job."""
 
-    def __init__(self, cleaning: SalesCleaning, clean: DataFrame | None = None):
-        """``clean`` overrides the cleaning job's table (e.g. the same rows read from a zone)."""
+    def __init__(self, cleaning: SalesCleaning, clean: DataFrame | None = None, calendar: bool = False):
+        """``clean`` overrides the cleaning job's table (e.g. the same rows read from a zone).
+
+        With ``calendar``, the year and month of the sale are two more features.
+        """
         self.cleaning = cleaning
         self._given_clean = clean
+        self.calendar = calendar
+        self.dense = DENSE_FEATURES + [f"{c}_z" for c in CALENDAR_COLUMNS if calendar]
+
+    def with_calendar(self) -> RevenueModelling:
+        """The same rows and levels, with the features of the sale date."""
+        other = RevenueModelling(self.cleaning, calendar=True)
+        other.clean, other._levels = self.clean, self._levels
+        return other
 
     @property
     def spark(self) -> SparkSession:
@@ -133,7 +152,7 @@ class RevenueModelling:
 
     @cached_property
     def moments(self) -> Moments:
-        return fit_moments(self.clean, SCALED_COLUMNS)
+        return fit_moments(with_calendar(self.clean), SCALED_COLUMNS + CALENDAR_COLUMNS) if self.calendar else fit_moments(self.clean, SCALED_COLUMNS)
 
     @cached_property
     def model_rows(self) -> DataFrame:
@@ -147,7 +166,7 @@ class RevenueModelling:
 
     @cached_property
     def model(self) -> regression.LinearModel:
-        return regression.fit(self.training_rows, DENSE_FEATURES, self.levels, LABEL)
+        return regression.fit(self.training_rows, self.dense, self.levels, LABEL)
 
     @cached_property
     def scored(self) -> DataFrame:
@@ -173,18 +192,24 @@ def score_raw(raw: DataFrame, state: FrozenState) -> DataFrame:
     return scored.select("transaction_id", "item", "loaded_at", "predicted_total")
 
 
-def known_values(training: DataFrame) -> DataFrame:
-    """The categorical values of the rows a model is fitted on: column_name and level."""
+def known_values(training: DataFrame, part: Column | None = None) -> DataFrame:
+    """The categorical values of the rows a model is fitted on: column_name, level and the different ``parts`` of the rows that have it."""
     pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("level")) for c in CATEGORICAL_COLUMNS]))
-    return training.select(pairs.alias("pair")).select("pair.*").distinct()
+    part = F.lit(0) if part is None else part
+    return training.select(part.alias("part"), pairs.alias("pair")).groupBy("pair.column_name", "pair.level").agg(F.collect_set("part").alias("parts"))
 
 
-def mark_unknown(rows: DataFrame, known: DataFrame) -> DataFrame:
-    """Adds ``unknown``: whether a row has a categorical value that the model never met, so that its prediction is arbitrary."""
+def mark_unknown(rows: DataFrame, known: DataFrame, left_out: Column | None = None) -> DataFrame:
+    """Adds ``unknown``: whether a row has a categorical value that the model never met, so that its prediction is arbitrary.
+
+    ``left_out`` is the part of the training rows that a row's own model was fitted without.
+    """
     columns, unknown = rows.columns, F.lit(False)
     for c in CATEGORICAL_COLUMNS:
-        rows = rows.join(known.where(F.col("column_name") == c).select(F.col("level").alias(c), F.lit(True).alias(f"_{c}")), c, "left")
-        unknown = unknown | F.col(f"_{c}").isNull()
+        parts = F.col(f"_{c}_parts")
+        rows = rows.join(known.where(F.col("column_name") == c).select(F.col("level").alias(c), F.col("parts").alias(f"_{c}_parts")), c, "left")
+        met = parts if left_out is None else F.array_except(parts, F.array(left_out))
+        unknown = unknown | F.coalesce(F.size(met) == 0, F.lit(True))
     return rows.select(*columns, unknown.alias("unknown"))
 
 
