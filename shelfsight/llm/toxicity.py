@@ -3,10 +3,11 @@
 Suspicious words are first decoded (see ``deobfuscation``).  The classifier then
 looks at whole words and their first letters, since many languages build insults
 from one stem.  From labelled documents it learns how much likelier toxic text is to
-have each such feature, and to use it as often as it does.  One insult is enough, so a
-document's evidence is its single strongest feature, which a logistic curve turns
-into a score from 0 to 1.  The curve is fitted to evidence
-that leaves the document's own contribution out.
+have each such feature, and to use it as often as it does.  A document's evidence is its
+``STRONGEST`` strongest features, each from words that the ones before leave over, so that one insult can be
+enough where many labels back it, and several count together where few do.  One logistic curve reads the
+strongest alone and one reads all; the higher is the document's score, from 0 to 1.  The curves
+are fitted to evidence that leaves the document's own contribution out.
 
 The classifier is fitted on at most ``MAX_TOXIC`` toxic and ``MAX_CLEAN`` clean labelled
 documents, one of each family of near copies.  The language model counts all documents.
@@ -35,8 +36,10 @@ from .words import BLANKS, pieces, split_words, window_hashes, word_rule
 
 MAX_TOXIC = 10_000
 MAX_CLEAN = 30_000
-#: Most features the classifier keeps, by how many toxic documents have them.
-MAX_FEATURES = 100_000
+#: Features of a document that are weighed together.
+STRONGEST = 4
+#: How many clean documents may be rejected to catch one more toxic document.
+TOXIC_WEIGHT = 2
 PREFIXES = (4, 5, 6)
 THRESHOLD = 0.7
 _CACHED_WORDS = 400_000
@@ -87,13 +90,13 @@ class Use:
 
 @dataclass
 class Classifier:
-    """Each feature's use in clean and in toxic documents, and the logistic curve over their evidence."""
+    """Each feature's use in clean and in toxic documents, and the logistic curves over their evidence."""
 
     model: CharacterModel
     uses: dict[str, tuple[Use, Use]]
     clean: int
     toxic: int
-    curve: np.ndarray
+    curves: np.ndarray  # a row each: height, then the weight of each feature
 
     def weights(self, label: int | None = None) -> dict[str, tuple[float, float, float]]:
         """Per feature: log-odds of having it, and how often a word is it in clean and in toxic documents that have it.
@@ -111,7 +114,7 @@ class Classifier:
         return out
 
     def reader(self, label: int | None = None):
-        """A function from a text to the weight of its strongest feature, remembering words it has met."""
+        """A function from a text to the weights of its strongest features, remembering words it has met."""
         weights, known, model = self.weights(label), {}, self.model
 
         def look_up(token: str) -> tuple[str, ...]:
@@ -120,14 +123,26 @@ class Classifier:
             known[token] = found = tuple(f for w in plain_words(token, model) for f in features(w) if f in weights)
             return found
 
-        def evidence(text: str | None) -> float:
+        def evidence(text: str | None) -> list[float]:
             words = tokens(text)
-            uses = Counter(f for t in words for f in (known[t] if t in known else look_up(t)))
-            return max((_strength(n, len(words), *weights[f]) for f, n in uses.items()), default=0.0)
+            left = [own for t in words if (own := known[t] if t in known else look_up(t))]
+            uses = Counter(f for own in left for f in own)
+            found = sorted(((s, f) for f, n in uses.items() if (s := _strength(n, len(words), *weights[f])) > 0), reverse=True)
+            strongest: list[float] = []
+            for strength, feature in found:
+                rest = [own for own in left if feature not in own]
+                if len(rest) < len(left):
+                    strongest.append(strength)
+                    left = rest
+                if len(strongest) == STRONGEST or not left:
+                    break
+            return strongest + [0.0] * (STRONGEST - len(strongest))
         return evidence
 
-    def scores(self, evidence: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.curve[0] + self.curve[1] * evidence, -30, 30)))
+    def scores(self, texts: list[str | None], read) -> np.ndarray:
+        evidence = np.array([read(text) for text in texts]).reshape(-1, STRONGEST)
+        heights = self.curves[:, 0] + evidence @ self.curves[:, 1:].T
+        return 1 / (1 + np.exp(-np.clip(heights.max(axis=1), -30, 30)))
 
 
 def _strength(uses: int, size: int, odds: float, clean: float, toxic: float) -> float:
@@ -142,12 +157,12 @@ def _strength(uses: int, size: int, odds: float, clean: float, toxic: float) ->
 
 
 def fit_curve(evidence: np.ndarray, toxic: np.ndarray, penalty: float = 0.1) -> np.ndarray:
-    """Logistic regression by Newton's method."""
-    x, curve = np.column_stack([np.ones(len(evidence)), evidence]), np.zeros(2)
-    ridge = np.diag([1e-6, penalty])
+    """Logistic regression by Newton's method, toxic rows counting ``TOXIC_WEIGHT`` times."""
+    x, weight = np.column_stack([np.ones(len(evidence)), evidence]), np.where(toxic, TOXIC_WEIGHT, 1.0)
+    curve, ridge = np.zeros(x.shape[1]), np.diag([1e-6] + [penalty] * (x.shape[1] - 1))
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ curve, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge, x.T @ (toxic - p) - ridge @ curve)
+        step = np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + ridge, x.T @ (weight * (toxic - p)) - ridge @ curve)
         curve += step
         if np.abs(step).max() < 1e-8:
             break
@@ -207,22 +222,23 @@ def fit(docs: DataFrame, labels: DataFrame) -> Classifier:
     totals = counts.where("feature = ''").first()
     clean, toxic = (totals["documents0"], totals["documents1"]) if totals else (0, 0)
     if not clean or not toxic:
-        return Classifier(model, {}, clean, toxic, np.array([-30.0, 0]))
+        return Classifier(model, {}, clean, toxic, np.array([[-30.0] + [0.0] * STRONGEST]))
     # Features that at least five times as large a share of toxic documents has.
-    strong = counts.where((F.col("feature") != "") & (F.col("documents1") * clean > 5 * toxic * F.col("documents0"))).orderBy(
-        F.desc("documents1"), "documents0", "feature").limit(MAX_FEATURES).collect()
+    strong = counts.where((F.col("feature") != "") & (F.col("documents1") * clean > 5 * toxic * F.col("documents0"))).collect()
     uses = {r["feature"]: tuple(Use(*(r[f"{c}{y}"] for c in _COUNTS)) for y in (0, 1)) for r in strong}
-    classifier = Classifier(model, uses, clean, toxic, np.zeros(2))
+    classifier = Classifier(model, uses, clean, toxic, np.zeros((1, 1 + STRONGEST)))
 
     def leave_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         readers = [classifier.reader(0), classifier.reader(1)]
         for batch in batches:
             labels = batch.column("toxic").to_pylist()
             found = [readers[y](text) for text, y in zip(batch.column("text").to_pylist(), labels)]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.float64()), batch.column("toxic")], ["evidence", "toxic"])
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.float64())), batch.column("toxic")], ["evidence", "toxic"])
 
-    rows = sample.select("text", "toxic").mapInArrow(leave_out, "evidence double, toxic int").toPandas()
-    classifier.curve = fit_curve(rows["evidence"].to_numpy(), rows["toxic"].to_numpy(float))
+    rows = sample.select("text", "toxic").mapInArrow(leave_out, "evidence array<double>, toxic int").toPandas()
+    evidence, toxic = np.array(rows["evidence"].tolist()), rows["toxic"].to_numpy(float)
+    alone, together = fit_curve(evidence[:, :1], toxic), fit_curve(evidence, toxic)
+    classifier.curves = np.array([np.pad(alone, (0, STRONGEST - 1)), together])
     return classifier
 
 
@@ -231,8 +247,8 @@ def score_documents(docs: DataFrame, classifier: Classifier) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         read = classifier.reader()
         for part in (p for b in batches for p in pieces(b, "text")):
-            found = np.array([read(text) for text in part.column("text").to_pylist()])
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(classifier.scores(found))], ["doc_id", "score"])
+            scores = classifier.scores(part.column("text").to_pylist(), read)
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scan, "doc_id long, score double")
 
 
@@ -241,8 +257,7 @@ def drop_toxic(docs: DataFrame, classifier: Classifier, threshold: float = THRES
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         read = classifier.reader()
         for part in (p for b in batches for p in pieces(b, "text")):
-            found = np.array([read(text) for text in part.column("text").to_pylist()])
-            yield part.filter(pa.array(classifier.scores(found) < threshold))
+            yield part.filter(pa.array(classifier.scores(part.column("text").to_pylist(), read) < threshold))
     return docs.mapInArrow(scan, docs.schema)
 
 
