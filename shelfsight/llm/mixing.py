@@ -36,6 +36,7 @@ WEIGHTS = (1, 2, 3)
 MAX_REPEATS = 3
 SEED = 42
 #: Slots made from one row of the slot plan.
+_SLOTS_PER_TASK = 1 << 18
 _SLOT_RUN = 16_384
 
 
@@ -137,7 +138,9 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, block_wor
                     "limit": np.where(slot == r.slots - 1, r.last_words, block_words), "output_shard": np.searchsorted(r.ends, slot, "right")})
 
     runs = sources.where("slots > 0").withColumn("first", F.explode(F.sequence(F.lit(0), F.col("slots") - 1, F.lit(_SLOT_RUN))))
-    filled = runs.repartition("source_no", "first").mapInPandas(fill, "source_no int, slot long, block long, limit long, output_shard int")
+    # The planner would give the small table of runs to one task, which would then make every slot.
+    tasks = max(1, int(slots.sum()) // _SLOTS_PER_TASK)
+    filled = runs.repartition(tasks, "source_no", "first").mapInPandas(fill, "source_no int, slot long, block long, limit long, output_shard int")
     last = F.col("start") + F.col("size")
     held = rows.where("size > 0").withColumn("block", F.explode(F.sequence(F.floor(F.col("start") / block_words), F.floor((last - 1) / block_words))))
     begin = F.greatest("start", F.col("block") * block_words)
