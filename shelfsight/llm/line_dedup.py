@@ -105,7 +105,8 @@ def repeated_line_bitmaps(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, m
         .mapInArrow(_stream_runs(min_documents, keep_first), "line long, doc_id long, position int, documents long, open boolean"),
         "line-runs")
     ends = runs.where("open").groupBy("line").agg(F.sum("documents").alias("total"), F.min(F.struct("doc_id", "position")).alias("start"))
-    split = runs.where("open").join(ends.where(F.col("total") >= min_documents), "line")
+    # Each range has at most two open lines, its first and its last, so this table is as small as their number.
+    split = runs.where("open").join(F.broadcast(ends.where(F.col("total") >= min_documents)), "line")
     if keep_first:
         split = split.where(F.struct("doc_id", "position") > F.col("start"))
     drop = runs.where("not open").select("doc_id", "position").unionAll(split.select("doc_id", "position"))
