@@ -88,7 +88,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     copies = found.join(held, ["anchor", "path"]).where(F.col("doc_id") > F.col("source.doc_id"))
     whole = copies.select("doc_id", F.col("first").alias("start"), (F.col("first") + F.col("edges") + length - 1).alias("end"))
 
-    branching = held.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    # Stored for the same reason as the anchors above.
+    branching = materialize(held.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "branching")
     sources = held.join(branching, "anchor").select("source.*", "anchor", "path").groupBy("doc_id").agg(
         F.collect_list(F.struct("first", "edges", "anchor", "path")).alias("sources"))
 
