@@ -35,9 +35,9 @@ OUTPUT_SHARDS = 64
 WEIGHTS = (1, 2, 3)
 MAX_REPEATS = 3
 SEED = 42
-#: Slots made from one row of the slot plan.
-_SLOTS_PER_TASK = 1 << 18
+#: Slots made from one row of the slot plan, and by one task.
 _SLOT_RUN = 16_384
+_SLOTS_PER_TASK = 1 << 18
 
 
 def water_fill(sizes: list[int], weights: list[float], most: float = MAX_REPEATS) -> list[float]:

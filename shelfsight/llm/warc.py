@@ -25,6 +25,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import materialize
+
 #: Payloads shorter than this are always stored.
 LEAST_REVISIT_BYTES = 100
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
@@ -32,11 +34,14 @@ _BATCH_BYTES = 4 << 20
 
 
 def unzipped(content: bytes) -> bytes:
-    """Joins the gzip members of a compressed archive; other content is returned as it is."""
+    """Joins the gzip members of a compressed archive, up to a damaged one; other content is returned as it is."""
     out = []
     while content[:2] == b"\x1f\x8b":
         member = zlib.decompressobj(31)
-        out.append(member.decompress(content))
+        try:
+            out.append(member.decompress(content))
+        except zlib.error:
+            break
         content = member.unused_data
     return b"".join(out) if out else content
 
@@ -57,14 +62,21 @@ def split_http(block: bytes) -> tuple[bytes, bytes]:
 
 
 def parse_arc(content: bytes) -> Iterator[dict]:
-    """Records of one ARC file: offset, url, ip, date, mime, head, payload and truncated."""
+    """Records of one ARC file: offset, url, ip, date, mime, head, payload and truncated.
+
+    A file whose opening is damaged becomes one truncated record.
+    """
     content = unzipped(content)
     line, _, rest = content.partition(b"\n")
     if not line:
         return
     opening = line.decode("utf-8", "replace").rsplit(" ", 4)
-    at = len(line) + 1 + int(opening[-1])
-    fields = rest[: int(opening[-1])].decode("utf-8", "replace").splitlines()[1].split(" ")
+    size = int(opening[-1]) if len(opening) == 5 and opening[-1].isdecimal() else 0
+    named = rest[:size].decode("utf-8", "replace").splitlines()[1:2]
+    if not named or not {"URL", "Archive-date"} <= set(named[0].split(" ")):
+        yield {"offset": 0, "url": "", "ip": "", "date": "1970-01-01T00:00:00Z", "mime": "", "head": b"", "payload": content, "truncated": True}
+        return
+    at, fields = len(line) + 1 + size, named[0].split(" ")
     written = iso_date(opening[2], "1970-01-01T00:00:00Z")
     while at < len(content):
         if content[at] == 10:
@@ -86,17 +98,27 @@ def parse_arc(content: bytes) -> Iterator[dict]:
 
 
 def parse_warc(content: bytes) -> Iterator[dict]:
-    """Records of one WARC file: type, record_id, refers_to, url, date, head, payload and truncated."""
+    """Records of one WARC file: type, record_id, refers_to, url, date, head, payload and truncated.
+
+    A record without a readable length ends where the next one begins, and counts as truncated, as does one that the file cuts short.
+    """
     content, at = unzipped(content), 0
     while (at := content.find(b"WARC/", at)) >= 0:
-        end = content.index(b"\r\n\r\n", at)
+        end = content.find(b"\r\n\r\n", at)
+        end = len(content) if end < 0 else end
         lines = content[at:end].decode("utf-8", "replace").split("\r\n")[1:]
         named = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
-        length = int(named["content-length"])
+        stated = named.get("content-length", "")
+        if whole := stated.isdecimal() and end + 4 + int(stated) <= len(content):
+            length = int(stated)
+        else:
+            following = content.find(b"\r\n\r\nWARC/", end + 4)
+            length = (following if following >= 0 and not stated.isdecimal() else len(content)) - end - 4
+            length = max(0, length)
         head, payload = split_http(content[end + 4: end + 4 + length])
-        yield {"type": named["warc-type"], "record_id": named["warc-record-id"].strip("<>"), "refers_to": named.get("warc-refers-to", "").strip("<>") or None,
+        yield {"type": named.get("warc-type", ""), "record_id": named.get("warc-record-id", "").strip("<>"), "refers_to": named.get("warc-refers-to", "").strip("<>") or None,
                "url": named.get("warc-target-uri"), "date": named.get("warc-date"), "head": head, "payload": payload,
-               "truncated": "warc-truncated" in named}
+               "truncated": not whole or "warc-truncated" in named}
         at = end + 4 + length
 
 
@@ -161,8 +183,10 @@ def convert_archives(spark: SparkSession, arc_folder: str, warc_folder: str, ord
     large = F.length("payload") >= least_revisit_bytes
     first = (records.where(large).groupBy("digest").agg(F.count("*").alias("n"), F.min(F.struct(order.alias("o"), "archive", "offset")).alias("first"))
              .where("n > 1").select(F.col("digest").alias("same"), F.col("first.archive").alias("first_archive"), F.col("first.offset").alias("first_offset")))
-    # Captures are streamed past the table of repeated payloads.
-    records = records.join(first.hint("shuffle_hash"), (F.col("digest") == F.col("same")) & large, "left")
+    # Stored, so that the planner knows its size.  Small payloads are all different to the join, or the many empty ones would meet in one task.
+    first = materialize(first, "first-captures")
+    key = F.when(large, F.col("digest")).otherwise(F.concat_ws("#", "archive", "offset"))
+    records = records.join(first, key == F.col("same"), "left")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         opened = False
@@ -191,3 +215,20 @@ def convert_archives(spark: SparkSession, arc_folder: str, warc_folder: str, ord
     # The text writer puts bytes down as they are; its line end is the end of a record.
     records.mapInArrow(write, "record binary").select(F.col("record").cast("string")).write.text(
         warc_folder, compression="gzip", lineSep="\r\n\r\n")
+
+
+def describe_captures(spark: SparkSession, warc_folder: str, name: str, field: str) -> DataFrame:
+    """What the WARC files of a folder hold of each capture, ``name`` being a number from the HTTP field ``field``.
+
+    Revisits tell the size and digest of the payload that they refer to, and in ``refers_to`` its capture's number.
+    """
+    read = materialize(read_warc(spark, warc_folder).where("type <> 'warcinfo'").select(
+        http_field(field).cast("long").alias(name), F.col("type").alias("record_type"), "record_id", "refers_to",
+        F.length("payload").cast("long").alias("payload_bytes"), F.sha2("payload", 256).alias("payload_digest")), "records")
+    stored = read.where("refers_to is null").select(F.col("record_id").alias("refers_to"), F.col(name).alias("first"),
+                                                    F.col("payload_bytes").alias("bytes"), F.col("payload_digest").alias("digest"))
+    # Captures that refer to none have no place to be looked up.
+    revisits = read.where("refers_to is not null").join(stored, "refers_to", "left").select(
+        name, F.col("bytes").alias("payload_bytes"), F.col("digest").alias("payload_digest"), "record_type", F.col("first").alias("refers_to"))
+    return revisits.unionAll(read.where("refers_to is null").select(
+        name, "payload_bytes", "payload_digest", "record_type", F.lit(None).cast("long").alias("refers_to")))

@@ -202,8 +202,14 @@ def test_archives_survive_conversion(spark, scratch):
     for name, content in (("a.arc", arc(1, first)), ("b.arc.gz", gzip.compress(arc(2, second)[:60]) + gzip.compress(arc(2, second)[60:])), ("empty.arc", b""), ("cut.arc", arc(1, first)[:-2])):
         with open(f"{scratch}/arc/{name}", "wb") as f:
             f.write(content)
+    # Made up: archives with damaged openings, which leave the others as they are.
+    for name, content in (("odd-opening.arc", b"not an archive\nat all"), ("short.arc", arc(1, first)[:70]), ("broken.arc.gz", gzip.compress(b"x" * 99)[:12] + b"??")):
+        with open(f"{scratch}/arc/{name}", "wb") as f:
+            f.write(content)
     warc.convert_archives(spark, f"{scratch}/arc", f"{scratch}/warc")
-    rows = [r for r in warc.read_warc(spark, f"{scratch}/warc").collect() if r["type"] != "warcinfo"]
+    damaged = [r for r in warc.read_warc(spark, f"{scratch}/warc").collect() if r["type"] != "warcinfo" and not r["url"]]
+    assert damaged and all(r["truncated"] for r in damaged) and b"not an archive\nat all" in {bytes(r["payload"]) for r in damaged}
+    rows = [r for r in warc.read_warc(spark, f"{scratch}/warc").collect() if r["type"] != "warcinfo" and r["url"]]
     assert len(rows) == 9 and len({r["record_id"] for r in rows}) == 9
     by_url = {}
     for r in rows:
@@ -214,3 +220,13 @@ def test_archives_survive_conversion(spark, scratch):
     assert {r["type"] for u in ("http://b/2", "http://b/3", "http://a/2") for r in by_url[u]} == {"response"}
     assert by_url["http://b/2"][0]["date"] == "1998-01-02T03:04:05Z"
     assert sorted((bytes(r["payload"]), r["truncated"], r["type"]) for r in by_url["dns:a"]) == [(b"a", True, "resource"), (b"a\nb", False, "resource")]
+
+
+def test_cut_and_damaged_warc_records_are_marked():
+    record = warc.warc_record("resource", [("WARC-Record-ID", "<urn:a>"), ("WARC-Target-URI", "http://a/")], b"0123456789")
+    unsized = record.replace(b"Content-Length: 10", b"Content-Length: ten")
+    both = list(warc.parse_warc(unsized + b"\r\n\r\n" + record))
+    assert [(bytes(r["payload"]), r["truncated"]) for r in both] == [(b"0123456789", True), (b"0123456789", False)]
+    for cut in range(len(record)):
+        rows = list(warc.parse_warc(record + b"\r\n\r\n" + record[:cut]))
+        assert not rows[0]["truncated"] and all(r["truncated"] for r in rows[1:]) and len(rows) == 1 + (cut >= 5)
