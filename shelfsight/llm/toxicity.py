@@ -42,7 +42,7 @@ STRONGEST = 4
 TOXIC_WEIGHT = 2
 PREFIXES = (4, 5, 6)
 THRESHOLD = 0.7
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 100_000
 #: Features that a task counts before it passes the counts on.
 _HELD_FEATURES = 200_000
 #: Words of clean text by which a feature's rate there is taken to be that of toxic text.

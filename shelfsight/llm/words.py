@@ -19,7 +19,8 @@ import pyarrow as pa
 BLANKS = b" \t\n\x0b\x0c\r"
 #: Maps A-Z to a-z and every other byte to itself.
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
-SLICE_BYTES = 2 << 20
+#: Bytes of text worked on at once; temporary arrays take about 60 times as much.
+SLICE_BYTES = 512 << 10
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
