@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from ..session import materialize
 from ..sources.tables import read_table
 from .components import connected_components
-from .words import BLANKS, pieces, split_words, word_rule
+from .words import BLANKS, pieces, spaced_words, split_words, word_rule
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -84,15 +84,7 @@ def fingerprints(texts: pa.Array, shingle_words: int = SHINGLE_WORDS) -> np.ndar
     out, counts = np.zeros(len(texts), np.uint64), words.counts
     if not len(words.start):
         return out
-    # Each word followed by one space: a shingle is then one range of bytes.
-    size = words.end - words.start
-    keep = RULE.in_word[words.data]
-    plain = np.full(int(size.sum()) + len(size), 32, np.uint8)
-    end = np.cumsum(size + 1) - 1
-    letters = np.ones(len(plain), bool)
-    letters[end] = False
-    plain[letters] = RULE.value[words.data[keep]]
-    start = end - size
+    plain, start, end = spaced_words(words, RULE)
     shingles = np.where(counts >= shingle_words, counts - shingle_words + 1, np.minimum(counts, 1))
     width = np.minimum(counts, shingle_words)
     first = np.cumsum(shingles) - shingles

@@ -8,17 +8,19 @@ document only can't repeat and are dropped.  If the same path occurs again, all
 edges repeat, and later documents lose the whole path at once.  Only where different
 paths share an anchor, that is, where the graph branches, is one copy of each path
 opened: its edges are read again at their source coordinates, document and word, and
-compared one by one over all their words.  What repeats in the copy that was opened is
+compared one by one.  What repeats in the copy that was opened is
 cut from every copy of that path in the same document.
 
-Equal means equal 64-bit hashes of both the anchor and all words of the run.  Null
-and empty texts have no words.  Documents without an id keep everything and take
+The fast word hashes only choose anchors.  Whether paths or edges are equal is judged by
+a BLAKE2b digest of their words as they stand in the text, so words that share a fast
+hash are never taken for each other.  Null and empty texts have no words.  Documents without an id keep everything and take
 nothing from others.  ``doc_id`` names a document: rows that repeat one are cut alike.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 
 from ..session import materialize
 from ..sources.tables import read_table
-from .words import BLANKS, Words, mix, pieces, split_words, window_hashes, word_rule
+from .words import BLANKS, Words, pieces, spaced_words, split_words, window_hashes, word_rule
 
 LENGTH = 50
 SEED_WORDS = 10
@@ -45,25 +47,28 @@ def smallest_in_window(values: np.ndarray, width: int) -> np.ndarray:
     return place
 
 
-def path_hashes(edges: np.ndarray, start: np.ndarray, count: np.ndarray) -> np.ndarray:
-    """One hash for each run of edges; its first and last edge overlap, so together they cover every word."""
-    return mix(edges[start] * np.uint64(0x9E3779B97F4A7C15) + edges[start + count - 1]) + count.astype(np.uint64)
+def digests(words: Words, first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """A 64-bit BLAKE2b digest of each stretch of ``count`` words, joined by one space."""
+    plain, start, end = spaced_words(words, RULE)
+    raw = memoryview(plain)
+    found = (blake2b(raw[s:e], digest_size=8).digest() for s, e in zip(start[first].tolist(), end[first + count - 1].tolist()))
+    return np.frombuffer(b"".join(found), np.int64)
 
 
 def paths(words: Words, length: int = LENGTH) -> tuple[np.ndarray, ...]:
-    """Runs of edges with the same anchor: (text, first word in the text, edges, anchor hash, path hash)."""
-    edges = window_hashes(words.hash, length)
-    if not len(edges):
-        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
+    """Runs of edges with the same anchor: (text, first word in the text, edges, anchor hash, digest)."""
+    edges = len(words.hash) - length + 1
+    if edges < 1:
+        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.int64))
     seeds = window_hashes(words.hash, SEED_WORDS)
     anchor = smallest_in_window(seeds, length - SEED_WORDS + 1)
-    text = np.repeat(np.arange(len(words.first) - 1), words.counts)[: len(edges)]
-    whole = np.arange(len(edges)) + length <= words.first[text + 1]
+    text = np.repeat(np.arange(len(words.first) - 1), words.counts)[:edges]
+    whole = np.arange(edges) + length <= words.first[text + 1]
     changes = np.r_[True, (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1]) | (whole[1:] != whole[:-1])]
     start = np.flatnonzero(changes)
-    count = np.diff(np.r_[start, len(edges)])
+    count = np.diff(np.r_[start, edges])
     start, count = start[whole[start]], count[whole[start]]
-    return text[start], start - words.first[text[start]], count, seeds[anchor[start]], path_hashes(edges, start, count)
+    return text[start], start - words.first[text[start]], count, seeds[anchor[start]], digests(words, start, count + length - 1)
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -74,7 +79,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         for part in (p for b in batches for p in pieces(b, "text")):
             text, first, count, anchor, path = paths(split_words(part.column("text"), RULE), length)
             yield pa.RecordBatch.from_arrays([
-                pa.array(anchor.view(np.int64)), pa.array(path.view(np.int64)), part.column("doc_id").take(pa.array(text)),
+                pa.array(anchor.view(np.int64)), pa.array(path), part.column("doc_id").take(pa.array(text)),
                 pa.array(first.astype(np.int32)), pa.array(count.astype(np.int32))], ["anchor", "path", "doc_id", "first", "edges"])
 
     found = materialize(docs.mapInArrow(scan, "anchor long, path long, doc_id long, first int, edges int"), "paths")
@@ -96,20 +101,19 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     def open_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for b in batches for p in pieces(b, "text")):
             words = split_words(part.column("text"), RULE)
-            edges = window_hashes(words.hash, length)
             owner = part.column("sources")
             row = np.repeat(np.arange(part.num_rows), owner.value_lengths().to_numpy())
             first, count, anchor, path = (c.to_numpy() for c in owner.flatten().flatten())
             # An id may name several texts: only those with this path at these coordinates are meant.
             fits = np.flatnonzero(first + count + length - 1 <= words.counts[row])
             start, count = words.first[row[fits]] + first[fits], count[fits].astype(np.int64)
-            same = path_hashes(edges, start, count) == path[fits].view(np.uint64)
+            same = digests(words, start, count + length - 1) == path[fits]
             fits, start, count = fits[same], start[same], count[same]
             owned = np.repeat(np.arange(len(fits)), count)
             step = np.arange(len(owned)) - (np.cumsum(count) - count)[owned]
             source = fits[owned]
             yield pa.RecordBatch.from_arrays([
-                pa.array(anchor[source]), pa.array(path[source]), pa.array(edges[start[owned] + step].view(np.int64)),
+                pa.array(anchor[source]), pa.array(path[source]), pa.array(digests(words, start[owned] + step, np.full(len(owned), length))),
                 part.column("doc_id").take(pa.array(row[source])), pa.array(step.astype(np.int32))], ["anchor", "path", "edge", "doc_id", "step"])
 
     # Coordinates are the side held in memory; texts are streamed past them.

@@ -110,6 +110,20 @@ def split_words(column: pa.Array, rule: WordRule) -> Words:
     return Words(data, start, end, _hashes(data, start, end, rule.value), np.searchsorted(start, offsets))
 
 
+def spaced_words(words: Words, rule: WordRule) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All words as they are compared, one space after each, and where each starts and ends.
+
+    Consecutive words are then one range of bytes, whatever stood between them.
+    """
+    size = words.end - words.start
+    plain = np.full(int(size.sum()) + len(size), 32, np.uint8)
+    end = np.cumsum(size + 1) - 1
+    letters = np.ones(len(plain), bool)
+    letters[end] = False
+    plain[letters] = rule.value[words.data[rule.in_word[words.data]]]
+    return plain, end - size, end
+
+
 def _hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, value: np.ndarray) -> np.ndarray:
     """A 64-bit polynomial hash of each word's compared bytes, finally mixed."""
     out, at = np.empty(len(start), np.uint64), 0
