@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.hashing import is_test_row
-from .operators import forecast, outliers, profiling, quality, regression, validation, versions
+from .operators import forecast, outliers, profiling, quality, regression, restatements, spellings, validation, versions
 from .operators.encoding import level_table
 from .plans import cleaning as cleaning_plan
-from .plans import evaluation, reports, runs
+from .plans import evaluation, repair_accuracy, reports, runs
 from .plans.cleaning import SalesCleaning
 from .plans.modelling import (
     LABEL, RevenueModelling, add_model_columns, decode_items, load_state, preprocess, publish_wide, revenue_by, save_state, score_raw,
@@ -250,6 +250,16 @@ def imputation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning_plan.imputation_audit(_cleaning(spark, data_dir))
 
 
+def imputation_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often hidden values come back right from the cleaning job, per column."""
+    return repair_accuracy.repair_accuracy(_raw(spark, data_dir))
+
+
+def harmonize_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows in which each customer, category, item, payment method and location has one spelling."""
+    return spellings.harmonize_spellings(_raw(spark, data_dir))
+
+
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls per clean column just before and just after the final drop."""
     job = _cleaning(spark, data_dir)
@@ -348,6 +358,16 @@ def dashboard_sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.sales_cube(_cleaning(spark, data_dir).clean)
 
 
+def discount_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units and money per discounted sale beside undiscounted sales of the same item, month and location."""
+    return reports.discount_effect(_cleaning(spark, data_dir).clean)
+
+
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What late sales and corrections changed in each sale month's revenue, by landing month."""
+    return restatements.revenue_restatements(_raw(spark, data_dir).unionByName(_raw(spark, data_dir, "txn_arrivals")))
+
+
 def items_bought_by_same_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of items bought by the same identified customers, for cross-selling."""
     return reports.items_bought_together(_cleaning(spark, data_dir).clean)

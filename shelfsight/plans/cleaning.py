@@ -102,15 +102,17 @@ class SalesCleaning:
 
     Stages are built lazily; asking for a later stage materialises the
     statistics it depends on (small aggregates only, never the fact rows).
+    Columns named in ``carried`` pass through every stage up to ``filled`` unchanged.
     """
 
-    def __init__(self, raw: DataFrame, statistics: CleaningStatistics | None = None):
+    def __init__(self, raw: DataFrame, statistics: CleaningStatistics | None = None, carried: list[str] | None = None):
         self.raw = raw
+        self._carried = carried or []
         self._frozen = statistics
 
     @cached_property
     def parsed(self) -> DataFrame:
-        return parse_and_flag(self.raw).select(*PARSED_COLUMNS)
+        return parse_and_flag(self.raw, extra=self._carried).select(*PARSED_COLUMNS, *self._carried)
 
     @cached_property
     def dated(self) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize
@@ -59,6 +59,31 @@ def item_sales_summary(clean: DataFrame) -> DataFrame:
 WALK_IN_CUSTOMER = "CUST_WALKIN"
 
 
+def discount_effect(clean: DataFrame) -> DataFrame:
+    """Per item sold at a discount: units and money per discounted sale beside undiscounted sales like it.
+
+    Sales are alike if item, sale month and location are.  One aggregate sums both kinds for each such cell;
+    a cell's undiscounted means then count once for each of its discounted sales.
+    """
+    sums = {"units": F.col("quantity"), "amount": F.col("total_spent"), "full": F.col("price_per_unit") * F.col("quantity"), "rows": F.lit(1)}
+    cells = clean.groupBy("item", F.trunc("transaction_date", "month"), "location").agg(*[
+        F.coalesce(F.sum(F.when(F.col("discount_applied") == discounted, value)), F.lit(0)).alias(f"{kind}_{name}")
+        for kind, discounted in (("cut", True), ("usual", False)) for name, value in sums.items()]).where("cut_rows > 0")
+    comparable = F.col("usual_rows") > 0
+
+    def mean(total: Column) -> Column:
+        return F.try_divide(F.sum(F.when(comparable, total)), F.sum(F.when(comparable, F.col("cut_rows"))))
+
+    def usual(name: str) -> Column:
+        return F.col("cut_rows") * F.try_divide(f"usual_{name}", "usual_rows")
+
+    return cells.groupBy("item").agg(
+        F.sum("cut_rows").alias("discounted_rows"), F.coalesce(F.sum(F.when(comparable, F.col("cut_rows"))), F.lit(0)).alias("comparable_rows"),
+        mean(F.col("cut_units")).alias("units"), mean(usual("units")).alias("expected_units"),
+        mean(F.col("cut_amount")).alias("amount"), mean(usual("amount")).alias("expected_amount"),
+        mean(F.col("cut_full")).alias("full_amount"))
+
+
 def store_revenue_summary(clean: DataFrame) -> DataFrame:
     """Per store (the two characters after 'T' in a well-formed transaction ID).
 
@@ -176,6 +201,18 @@ SELECT item, CAST(count(*) AS BIGINT) AS rows, sum(quantity) AS units, sum(total
 FROM clean GROUP BY item
 """
 
+DISCOUNT_EFFECT_SQL = CLEANING_STAGES_SQL + """
+, sales AS (SELECT *, date_trunc('month', transaction_date) AS month FROM clean),
+usual AS (SELECT item, month, location, avg(quantity) AS units, avg(total_spent) AS amount
+          FROM sales WHERE NOT discount_applied GROUP BY ALL)
+SELECT s.item, count(*) AS discounted_rows, count(u.item) AS comparable_rows,
+       avg(quantity) FILTER (u.item IS NOT NULL) AS units, avg(u.units) AS expected_units,
+       avg(total_spent) FILTER (u.item IS NOT NULL) AS amount, avg(u.amount) AS expected_amount,
+       avg(price_per_unit * quantity) FILTER (u.item IS NOT NULL) AS full_amount
+FROM sales s LEFT JOIN usual u ON s.item = u.item AND s.month = u.month AND s.location = u.location
+WHERE discount_applied GROUP BY s.item
+"""
+
 STORE_REVENUE_SQL = CLEANING_STAGES_SQL + """
 SELECT substr(transaction_id, 2, 2) AS store_code, CAST(count(*) AS BIGINT) AS rows,
        sum(quantity) AS units, sum(total_spent) AS revenue, avg(total_spent) AS avg_ticket,
