@@ -1,8 +1,8 @@
 """Streaming jobs over landed transaction files.
 
 Each job reads a landed table as a file stream -- ``source`` is a (folder,
-file-name pattern) pair, one micro-batch per file in landing order -- keeps
-its progress in a checkpoint folder, and writes
+name pattern) pair that matches files or folders of files, which are read in
+landing order -- keeps its progress in a checkpoint folder, and writes
 through an exactly-once or idempotent sink.  ``run_available`` drains what
 has landed so far (``availableNow``) and stops; running it again with the
 same checkpoint resumes where it stopped.
@@ -21,12 +21,20 @@ from ..schema import RAW_COLUMNS
 from ..sources.keyed_table import KeyedTable
 
 
+# A micro-batch takes files until they reach this size, so that a table in many small files needs few batches.
+BATCH_BYTES = 1 << 30
+
+
 def read_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
-                files_per_batch: int = 1) -> DataFrame:
-    """Landed Parquet files of ``folder`` whose names match ``pattern``, as a stream of raw rows."""
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    stream = (spark.readStream.schema(schema).option("pathGlobFilter", pattern)
-              .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
+                batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Landed Parquet tables of ``folder`` whose names match ``pattern``, as a stream of raw rows.
+
+    A table is one file or a folder of files.
+    """
+    # Braces make even a plain name a pattern, which may then stand for a file.
+    tables = f"{folder.rstrip('/')}/{{{pattern}}}"
+    schema = spark.read.parquet(tables).schema
+    stream = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(tables)
     return stream.select(*RAW_COLUMNS).withColumn("loaded_at", F.col("loaded_at").cast("timestamp"))
 
 

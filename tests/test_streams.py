@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from shelfsight import jobs
 from shelfsight.operators.validation import parse_and_flag
 from shelfsight.operators.versions import merge_latest
 from shelfsight.plans.cleaning import SalesCleaning
@@ -96,3 +97,17 @@ def test_scoring_stream_equals_batch_scoring(spark, small_dir, scratch):
     want = score_raw(read_raw(spark, small_dir, "txn_arrivals"), state).collect()
     assert len(files) == 2
     assert as_bag(out) == as_bag(want)
+
+
+@pytest.fixture()
+def folder_tables(small_dir, scratch):
+    """Landed tables stored as folders of several files."""
+    for name in ("store_txn", "txn_arrivals"):
+        _split_into_files(os.path.join(small_dir, f"{name}.parquet"), os.path.join(scratch, f"{name}.parquet"), 3)
+    return scratch
+
+
+def test_scoring_stream_reads_tables_stored_as_folders(spark, small_dir, folder_tables):
+    root = os.path.join(folder_tables, "out")
+    got = jobs.score_stream(spark, folder_tables, root).collect()
+    assert as_bag(got) == as_bag(jobs.score_arrivals_batch(spark, small_dir, root).collect())
