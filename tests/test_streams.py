@@ -111,3 +111,7 @@ def test_scoring_stream_reads_tables_stored_as_folders(spark, small_dir, folder_
     root = os.path.join(folder_tables, "out")
     got = jobs.score_stream(spark, folder_tables, root).collect()
     assert as_bag(got) == as_bag(jobs.score_arrivals_batch(spark, small_dir, root).collect())
+
+
+def test_daily_revenue_stream_reads_tables_stored_as_folders(spark, small_dir, folder_tables):
+    assert as_bag(jobs.stream_daily_revenue(spark, folder_tables).collect()) == as_bag(jobs.stream_daily_revenue(spark, small_dir).collect())
