@@ -115,3 +115,8 @@ def test_scoring_stream_reads_tables_stored_as_folders(spark, small_dir, folder_
 
 def test_daily_revenue_stream_reads_tables_stored_as_folders(spark, small_dir, folder_tables):
     assert as_bag(jobs.stream_daily_revenue(spark, folder_tables).collect()) == as_bag(jobs.stream_daily_revenue(spark, small_dir).collect())
+
+
+def test_upsert_stream_reads_tables_stored_as_folders(spark, small_dir, folder_tables):
+    want = merge_latest(read_raw(spark, small_dir), read_raw(spark, small_dir, "txn_arrivals"))
+    assert as_bag(jobs.stream_upsert_arrivals(spark, folder_tables).collect()) == as_bag(want.collect())
