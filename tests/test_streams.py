@@ -120,3 +120,8 @@ def test_daily_revenue_stream_reads_tables_stored_as_folders(spark, small_dir, f
 def test_upsert_stream_reads_tables_stored_as_folders(spark, small_dir, folder_tables):
     want = merge_latest(read_raw(spark, small_dir), read_raw(spark, small_dir, "txn_arrivals"))
     assert as_bag(jobs.stream_upsert_arrivals(spark, folder_tables).collect()) == as_bag(want.collect())
+
+
+def test_validation_stream_reads_tables_stored_as_folders(spark, small_dir, folder_tables):
+    got = jobs.stream_validate_raw(spark, folder_tables).drop("violations")
+    assert as_bag(got.collect()) == as_bag(parse_and_flag(read_raw(spark, small_dir)).collect())
