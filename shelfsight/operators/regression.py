@@ -304,15 +304,26 @@ def fit_leaving_out(rows: DataFrame, dense: list[str], levels: Levels, label: st
     return _fit_cells(cells.withColumn("_other", others).drop(by).withColumnRenamed("_other", by), dense, levels, by)
 
 
-def fit_summary(scored: DataFrame, label: str, prediction: str) -> DataFrame:
-    """n, mse, rmse and r2 (1 - SSE/SST, with SST = 0 giving 1 for a perfect fit, else 0)."""
+def fit_summary(scored: DataFrame, label: str, prediction: str, rows: str | None = None, spread: str | None = None) -> DataFrame:
+    """n, mse, rmse and r2 (1 - SSE/SST, with SST = 0 giving 1 for a perfect fit, else 0).
+
+    With ``rows`` and ``spread``, each row stands for that many with equal predictions, whose mean is ``label`` and
+    whose squares around it add up to ``spread``.
+    """
     err = F.col(label) - F.col(prediction)
-    agg = scored.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg(err * err).alias("mse"),
-        F.sum(err * err).alias("sse"),
-        (F.var_pop(label) * F.count(F.lit(1))).alias("sst"),
-    )
+    if rows is None:
+        agg = scored.agg(
+            F.count(F.lit(1)).alias("n"),
+            F.avg(err * err).alias("mse"),
+            F.sum(err * err).alias("sse"),
+            (F.var_pop(label) * F.count(F.lit(1))).alias("sst"),
+        )
+    else:
+        mean = scored.agg((F.sum(F.col(label) * F.col(rows)) / F.sum(rows)).alias("_mean"))
+        squares = lambda distance: F.sum(F.col(spread) + F.col(rows) * distance * distance)
+        agg = scored.join(F.broadcast(mean)).agg(
+            F.coalesce(F.sum(rows), F.lit(0.0)).alias("n"), squares(err).alias("sse"),
+            squares(F.col(label) - F.col("_mean")).alias("sst")).withColumn("mse", F.try_divide("sse", "n"))
     r2 = (F.when(F.col("n") == 0, F.lit(None).cast("double"))
           .when(F.col("sst") == 0, F.when(F.col("sse") == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
           .otherwise(1 - F.col("sse") / F.col("sst")))

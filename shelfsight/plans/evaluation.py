@@ -79,7 +79,10 @@ def monitor(arrivals: DataFrame, state: FrozenState, known: DataFrame, holdout_r
 
 
 def tree_features(m: RevenueModelling) -> DataFrame:
-    """Model rows with the linear model's features as one sparse vector: dense columns, then indicators."""
+    """The linear model's features as one sparse vector, dense columns, then indicators, once for all rows that share them.
+
+    ``rows`` counts those rows, ``label`` is their mean label and ``spread`` the sum of squares around it.
+    """
     from pyspark.ml import Pipeline
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 
@@ -90,7 +93,9 @@ def tree_features(m: RevenueModelling) -> DataFrame:
         stages.append(OneHotEncoder(inputCols=[f"{c}_ix" for c in columns], outputCols=[f"{c}_oh" for c in columns]))
     stages.append(VectorAssembler(inputCols=DENSE_FEATURES + [f"{c}_oh" for c in columns], outputCol="features"))
     dense = [F.col(c).cast("double").alias(c) for c in DENSE_FEATURES]
-    rows = m.model_rows.select("transaction_id", *columns, *dense, F.col(LABEL).alias("label"), "is_test")
+    rows = m.model_rows.select(*columns, *dense, F.col(LABEL).alias("label"), "is_test").groupBy(*columns, *DENSE_FEATURES, "is_test").agg(
+        F.count("*").cast("double").alias("rows"), F.avg("label").alias("label"), (F.var_pop("label") * F.count("*")).alias("spread"))
+    rows = materialize(rows, "tree-rows")
     return Pipeline(stages=stages).fit(rows).transform(rows)
 
 
@@ -98,13 +103,14 @@ def fit_boosted_trees(m: RevenueModelling, max_iter: int = 20, max_depth: int =
                       seed: int = 42) -> DataFrame:
     """Gradient-boosted regression trees on the linear model's features and split.
 
-    Returns one row of holdout metrics for the trees.
+    Rows with equal features always share a leaf, and squared error follows from their number and mean label,
+    so splits are judged by all rows without going through them one by one.  Returns one row of holdout metrics for the trees.
     """
     from pyspark.ml.regression import GBTRegressor
 
-    rows = tree_features(m).select("features", "label", "is_test")
-    trees = GBTRegressor(featuresCol="features", labelCol="label", maxIter=max_iter,
+    rows = tree_features(m).select("features", "label", "rows", "spread", "is_test")
+    trees = GBTRegressor(featuresCol="features", labelCol="label", weightCol="rows", maxIter=max_iter,
                          maxDepth=max_depth, seed=seed)
     scored = trees.fit(rows.where(~F.col("is_test"))).transform(rows.where(F.col("is_test")))
-    metrics = regression.fit_summary(scored, "label", "prediction")
+    metrics = regression.fit_summary(scored, "label", "prediction", "rows", "spread")
     return metrics.select(F.lit("gbt").alias("model"), F.col("n").alias("n_test"), "mse", "rmse", "r2")

@@ -12,7 +12,7 @@ from shelfsight.operators.encoding import Levels, fit_moments, level_table
 from shelfsight.plans.cleaning import SalesCleaning
 from shelfsight.plans.modelling import (RevenueModelling, load_state, revenue_by, save_state, score_raw, top_k,
                                         with_features)
-from shelfsight.schema import DENSE_FEATURES
+from shelfsight.schema import CATEGORICAL_COLUMNS, DENSE_FEATURES
 from shelfsight.sources.tables import read_raw
 
 
@@ -239,3 +239,12 @@ def test_predicted_revenue_job_matches_the_per_item_report(spark, small_dir):
     b = {r["item"]: r["predicted_revenue"] for r in jobs.predicted_revenue_by_item(spark, small_dir).collect()}
     assert set(a) == set(b)
     assert all(math.isclose(a[k], b[k], rel_tol=1e-9, abs_tol=1e-6) for k in a)
+
+
+def test_trees_go_through_equal_rows_once(modelling):
+    from shelfsight.plans.evaluation import tree_features
+    rows = tree_features(modelling).withColumn("p", F.lit(50.0))
+    assert rows.select(*CATEGORICAL_COLUMNS, *DENSE_FEATURES, "is_test").distinct().count() == rows.count()
+    got = regression.fit_summary(rows, "label", "p", "rows", "spread").first()
+    want = regression.fit_summary(modelling.clean.withColumn("p", F.lit(50.0)), "total_spent", "p").first()
+    assert got["n"] == want["n"] and np.allclose(got[1:], want[1:])
