@@ -7,8 +7,8 @@ that never see what is checked learn to tell spans that pass from spans that fai
 the lowest score is used above which at least ``PRECISION`` of held-out spans pass.  If no score reaches
 that, only checked spans are reported.
 
-The trees learn from at most ``MAX_EXAMPLES`` passing and as many failing spans, a fifth of which is held out; all
-documents are searched and scored.  Everything runs as Spark SQL and Spark ML expressions, without Python on executors.
+The trees learn from every span but a fifth, and thresholds from all of that fifth.  Spans that look the same count as one
+example with their number, so that learning depends on how many kinds of spans there are.  Everything runs as Spark SQL and Spark ML expressions, without Python on executors.
 
 Positions are characters (code points) of the whole text, ends exclusive.  Null and empty texts hold nothing.
 Repeated rows and rows without an id are each reported.
@@ -29,12 +29,11 @@ from ..session import materialize
 from ..sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
-MAX_EXAMPLES = 20_000
 PRECISION = 0.95
 #: Fewest held-out passing spans that a threshold is based on.
 LEAST_SUPPORT = 20
 TREES, DEPTH = 20, 4
-#: Fewest examples in a leaf, so that the trees don't single out spans that only fail the checks.
+#: Fewest spans in a leaf, so that the trees don't single out spans that only fail the checks.
 LEAST_IN_LEAF = 20
 CONTEXT = 24
 
@@ -152,18 +151,19 @@ class Redactor:
 def fit(spans: DataFrame, label: str = "passes") -> Redactor | None:
     """Learns from described spans whether ``label`` holds; None without both kinds of examples."""
     names = [f"f_{name}" for name in _features()]
-    order = F.xxhash64("row", "start", "kind")
-    parts = [spans.where(F.col(label) == y).select("kind", F.lit(float(y)).alias("label"), *names, order.alias("order")).orderBy("order").limit(MAX_EXAMPLES)
-             for y in (False, True)]
-    examples = materialize(parts[0].unionAll(parts[1]), "examples")
-    held_out = F.pmod("order", F.lit(5)) == 0
-    if examples.where(~held_out).select("label").distinct().count() < 2:
+    held_out = F.pmod(F.xxhash64("row", "start", "kind"), F.lit(5)) == 0
+    examples = materialize(spans.where(F.col(label).isNotNull()).groupBy("kind", F.col(label).cast("double").alias("label"), *names, held_out.alias("held_out")).agg(
+        F.count("*").cast("double").alias("spans")), "examples")
+    learned = examples.where(~F.col("held_out"))
+    counts = {r["label"]: r["n"] for r in learned.groupBy("label").agg(F.sum("spans").alias("n")).collect()}
+    if len(counts) < 2:
         return None
     assembler = VectorAssembler(inputCols=names, outputCol="features")
-    trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, minInstancesPerNode=LEAST_IN_LEAF, seed=42).fit(assembler.transform(examples.where(~held_out)))
+    trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, weightCol="spans", minWeightFractionPerNode=min(0.49, LEAST_IN_LEAF / sum(counts.values())),
+                          seed=42).fit(assembler.transform(learned))
     redactor = Redactor(PipelineModel([assembler, trees]), {})
-    steps = redactor.scored(examples.where(held_out)).groupBy("kind", F.floor(F.col("score") * 100).alias("percent")).agg(
-        F.sum("label").alias("passing"), F.count("*").alias("all")).orderBy("kind", F.desc("percent")).collect()
+    steps = redactor.scored(examples.where("held_out")).groupBy("kind", F.floor(F.col("score") * 100).alias("percent")).agg(
+        F.sum(F.col("label") * F.col("spans")).alias("passing"), F.sum("spans").alias("all")).orderBy("kind", F.desc("percent")).collect()
     for kind in KINDS:
         passing = total = 0
         for step in (s for s in steps if s["kind"] == kind):

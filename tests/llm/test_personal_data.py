@@ -78,3 +78,11 @@ def test_report_counts_and_digests(spark, tables, request):
         assert [r[f"n_{kind}"] for kind in PATTERNS] == [sum(s.startswith(kind) for s in expected) for kind in PATTERNS]
         assert r["base_sha256"] == hashlib.sha256(",".join(expected).encode()).hexdigest()
         assert set(expected) <= set(r["spans"].split(","))
+
+
+def test_every_span_counts_for_thresholds(spark):
+    # Made-up spans: of those that look alike 24 in 25 pass, and the others all fail.
+    names = [f"f_{name}" for name in personal_data._features()]
+    spans = spark.range(60_000).selectExpr("id as row", "id as start", "if(id % 10 = 0, 'phone', 'ip') as kind", "id % 10 > 0 and id % 25 > 0 as passes",
+                                           *[f"if(id % 10 = 0, 1D, 0D) as {name}" for name in names])
+    assert set(personal_data.fit(spans).thresholds) == {"ip"}
