@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import combinations
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -135,17 +139,29 @@ def customer_repeat_rate(clean: DataFrame) -> DataFrame:
 def sales_cube(clean: DataFrame) -> DataFrame:
     """Sales by month, category, location and payment method with every subtotal; null means all values.
 
-    Rows are first summed per customer within the finest groups, so the sixteen
-    groupings and the exact customer counts work on those sums, not on sales rows.
+    Rows are first summed per customer within the finest groups, which are stored.  Sums of the
+    sixteen groupings follow from the finest groups.  For exact customer counts, each customer's
+    finest groups are gathered once and give the groups of every grouping that the customer is in.
     """
     dimensions = ["month", "category", "location", "payment_method"]
-    per_customer = clean.withColumn("month", F.trunc("transaction_date", "month")).groupBy(
+    per_customer = materialize(clean.withColumn("month", F.trunc("transaction_date", "month")).groupBy(
         *dimensions, "customer_id").agg(
-        F.count(F.lit(1)).alias("_rows"), F.sum("quantity").alias("_units"),
-        F.sum("total_spent").alias("_revenue"), F.count_if("discount_applied").alias("_discounted"))
-    return per_customer.cube(*dimensions).agg(
-        F.sum("_rows").alias("rows"), F.sum("_units").alias("units"), F.sum("_revenue").alias("revenue"),
-        F.sum("_discounted").alias("discounted_rows"), F.count_distinct("customer_id").alias("customers"))
+        F.count(F.lit(1)).alias("rows"), F.sum("quantity").alias("units"),
+        F.sum("total_spent").alias("revenue"), F.count_if("discount_applied").alias("discounted_rows")), "customer-sales")
+    sums = ["rows", "units", "revenue", "discounted_rows"]
+    finest = per_customer.groupBy(*dimensions).agg(*[F.sum(c).alias(c) for c in sums])
+    totals = finest.cube(*dimensions).agg(*[F.sum(c).alias(c) for c in sums])
+    groups = per_customer.groupBy("customer_id").agg(F.collect_list(F.struct(*dimensions)).alias("groups"))
+
+    def merged(kept: tuple[str, ...]) -> Column:
+        return F.array_distinct(F.transform("groups", lambda g: F.struct(*[
+            (g[d] if d in kept else F.lit(None).cast("date" if d == "month" else "string")).alias(d) for d in dimensions])))
+
+    choices = [kept for n in range(len(dimensions) + 1) for kept in combinations(dimensions, n)]
+    customers = groups.select(F.explode(F.array(*map(merged, choices))).alias("of")).select(F.inline("of")).groupBy(
+        *dimensions).agg(F.count(F.lit(1)).alias("customers"))
+    same = reduce(and_, [totals[d].eqNullSafe(customers[d]) for d in dimensions])
+    return totals.join(customers, same).select(*[totals[c] for c in dimensions + sums], "customers")
 
 
 def items_bought_together(clean: DataFrame) -> DataFrame:

@@ -43,3 +43,8 @@ def test_scoring_never_shuffles_rows(spark, small_dir):
     plan = plan_of(m.scored)
     assert plan.count("BroadcastHashJoin") == 1 and "SortMergeJoin" not in plan and "hashpartitioning" not in plan
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_customers_are_counted_without_repeating_sales_for_each_grouping(spark, small_dir):
+    plan = plan_of(jobs.dashboard_sales_cube(spark, small_dir))
+    assert "Expand" in plan and not any("Expand" in line and "customer_id" in line for line in plan.splitlines())
