@@ -1,9 +1,11 @@
 import datetime as dt
+import glob
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from shelfsight import jobs
 from shelfsight.operators.versions import merge_latest
 from shelfsight.schema import CLEAN_SCHEMA, RAW_COLUMNS
 from shelfsight.sources import landing, manifest, zones
@@ -194,3 +196,8 @@ def test_not_a_number_is_not_missing(spark):
     from shelfsight.operators.imputation import drop_rows_with_nulls
     df = spark.createDataFrame([(float("nan"), "a"), (None, "b"), (1.0, None), (2.0, "c")], "x double, y string")
     assert [r["y"] for r in drop_rows_with_nulls(df, ["x", "y"]).collect()] == ["a", "c"]
+
+
+def test_keyed_table_exchanges_rows_once(spark, scratch):
+    newest = KeyedTable(spark, scratch)._newest(raw_frame(spark, []))
+    assert newest._jdf.queryExecution().executedPlan().toString().count("hashpartitioning") == 1
