@@ -201,3 +201,10 @@ def test_not_a_number_is_not_missing(spark):
 def test_keyed_table_exchanges_rows_once(spark, scratch):
     newest = KeyedTable(spark, scratch)._newest(raw_frame(spark, []))
     assert newest._jdf.queryExecution().executedPlan().toString().count("hashpartitioning") == 1
+
+
+@pytest.mark.parametrize("job", [jobs.clean_sales], ids=lambda j: j.__name__)
+def test_published_csv_files_do_not_grow_with_the_table(spark, small_dir, scratch, monkeypatch, job):
+    monkeypatch.setattr(zones, "ROWS_PER_FILE", 1000)
+    rows = job(spark, small_dir, scratch).count()
+    assert len(glob.glob(os.path.join(scratch, "transformed", "*", "part-*"))) >= rows / 1000 > 1
