@@ -203,7 +203,7 @@ def test_keyed_table_exchanges_rows_once(spark, scratch):
     assert newest._jdf.queryExecution().executedPlan().toString().count("hashpartitioning") == 1
 
 
-@pytest.mark.parametrize("job", [jobs.clean_sales, jobs.rescan_transformed, jobs.preprocess_sales], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [jobs.clean_sales, jobs.rescan_transformed, jobs.preprocess_sales, jobs.publish_zones], ids=lambda j: j.__name__)
 def test_published_csv_files_do_not_grow_with_the_table(spark, small_dir, scratch, monkeypatch, job):
     monkeypatch.setattr(zones, "ROWS_PER_FILE", 1000)
     rows = job(spark, small_dir, scratch).count()
