@@ -24,7 +24,7 @@ from .plans.modelling import (
     top_k, top_k_per_group, with_features,
 )
 from .schema import CLEAN_COLUMNS, CLEAN_SCHEMA, DENSE_FEATURES, RAW_COLUMNS, RESCAN_SCHEMA
-from .session import scratch_path
+from .session import materialize, scratch_path
 from .sources import csv_export, landing, manifest, zones
 from .sources.keyed_table import KeyedTable
 from .sources.outputs import Outputs
@@ -330,7 +330,8 @@ def payment_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def basket_size_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units and amount per transaction by location and month; re-sent transactions count once."""
     newest = versions.latest_versions(_raw(spark, data_dir)).where(F.col("transaction_id").isNotNull())
-    return reports.basket_size_by_channel(SalesCleaning(newest.select(*RAW_COLUMNS)).clean)
+    # Stored, because cleaning reads it more than once.
+    return reports.basket_size_by_channel(SalesCleaning(materialize(newest.select(*RAW_COLUMNS), "newest")).clean)
 
 
 def customer_repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:

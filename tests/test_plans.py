@@ -48,3 +48,7 @@ def test_scoring_never_shuffles_rows(spark, small_dir):
 def test_customers_are_counted_without_repeating_sales_for_each_grouping(spark, small_dir):
     plan = plan_of(jobs.dashboard_sales_cube(spark, small_dir))
     assert "Expand" in plan and not any("Expand" in line and "customer_id" in line for line in plan.splitlines())
+
+
+def test_newest_transactions_are_found_once_for_basket_sizes(spark, small_dir):
+    assert all("/newest-" in f or "modes-" in f or "means-" in f for f in jobs.basket_size_by_channel(spark, small_dir).inputFiles())
