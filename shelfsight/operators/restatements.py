@@ -14,7 +14,7 @@ def revenue_restatements(raw: DataFrame) -> DataFrame:
     """Per sale month and landing month in which its revenue moved: what entered, what left, and the revenue after.
 
     A transaction counts with its newest version landed so far.  Versions are first reduced to
-    one for each landing month, so an ID that is sent again without end never gathers in one task.
+    one for each landing month, so the history of an ID that is sent again without end has one row a month.
     A version without a total or a real date takes its transaction out of the revenue.
     """
     landed = raw.where(F.col(KEY).isNotNull()).withColumn("_version", F.struct(KEY, F.trunc("loaded_at", "month").alias("landing_month")))
