@@ -72,7 +72,8 @@ def ingest_round(spark: SparkSession, manifest: DataFrame, rows: DataFrame, tabl
     if not n_files:
         return 0
     loaded = rows.join(chosen.select("source_file"), on="source_file", how="left_semi")
-    (loaded.select(*RAW_COLUMNS).write.mode("overwrite")
+    # Brought together by file, large files in several parts, so that no task sorts many rows and few files are written.
+    (loaded.select(*RAW_COLUMNS).hint("rebalance", "source_file").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("source_file").parquet(table_path))
     written = spark.read.parquet(table_path).join(
         chosen.select("source_file"), on="source_file", how="left_semi")

@@ -208,3 +208,13 @@ def test_published_csv_files_do_not_grow_with_the_table(spark, small_dir, scratc
     monkeypatch.setattr(zones, "ROWS_PER_FILE", 1000)
     rows = job(spark, small_dir, scratch).count()
     assert len(glob.glob(os.path.join(scratch, "transformed", "*", "part-*"))) >= rows / 1000 > 1
+
+
+def test_each_landed_file_is_written_by_one_task(spark, scratch):
+    landed = dt.datetime(2024, 1, 1)
+    files = spark.createDataFrame([(i, f"{i}.csv", landed) for i in range(3)], "landing_id int, source_file string, landed_at timestamp")
+    rows = raw_frame(spark, [(None,) * 11]).drop("source_file").crossJoin(
+        spark.range(600, numPartitions=6).select(F.concat(F.col("id") % 3, F.lit(".csv")).alias("source_file")))
+    ledger = manifest.ingest_all(spark, files, rows, f"{scratch}/raw", f"{scratch}/ledger").collect()
+    assert [r["rows_loaded"] for r in ledger] == [200] * 3
+    assert len(glob.glob(f"{scratch}/raw/*/part-*")) == 3
