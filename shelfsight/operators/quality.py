@@ -31,6 +31,7 @@ def quality_by_load_day(raw: DataFrame) -> DataFrame:
 
     Repeats are counted by first collapsing identical rows (all 13 columns,
     landing time included, so copies share a day) with their multiplicity.
+    Rows are exchanged before that, since few are copies and no task could hold all of its own.
     """
     sale_date = parse_date("transaction_date")
     day = landing_day()
@@ -39,7 +40,7 @@ def quality_by_load_day(raw: DataFrame) -> DataFrame:
         rules.breaks_any().alias("_invalid"),
         F.coalesce(F.datediff(day, sale_date) > LATE_AFTER_DAYS, F.lit(False)).alias("_late"),
     )
-    groups = flagged.groupBy(*RAW_COLUMNS, "_invalid", "_late").agg(F.count(F.lit(1)).alias("_copies"))
+    groups = flagged.repartition(*RAW_COLUMNS).groupBy(*RAW_COLUMNS, "_invalid", "_late").agg(F.count(F.lit(1)).alias("_copies"))
     return (groups.groupBy(landing_day().alias("load_day"))
             .agg(F.sum("_copies").cast("bigint").alias("rows"),
                  F.sum(F.when(F.col("_invalid"), F.col("_copies")).otherwise(0)).cast("bigint").alias("invalid_rows"),
