@@ -54,7 +54,7 @@ def test_newest_transactions_are_found_once_for_basket_sizes(spark, small_dir):
     assert all("/newest-" in f or "modes-" in f or "means-" in f for f in jobs.basket_size_by_channel(spark, small_dir).inputFiles())
 
 
-@pytest.mark.parametrize("job", [jobs.revenue_restatements, jobs.quality_by_load_day], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [jobs.revenue_restatements, jobs.quality_by_load_day, jobs.latest_transaction_version], ids=lambda j: j.__name__)
 def test_rows_are_exchanged_before_they_are_grouped(spark, small_dir, job):
     plan = plan_of(job(spark, small_dir))
     assert plan.rfind("Aggregate") < plan.rfind("hashpartitioning")
