@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.hashing import FOLDS, fold_of
-from ..operators import regression
+from ..operators import boosting, regression
 from ..schema import DENSE_FEATURES
 from ..session import materialize
 from .cleaning import SalesCleaning
@@ -99,18 +99,15 @@ def tree_features(m: RevenueModelling) -> DataFrame:
     return Pipeline(stages=stages).fit(rows).transform(rows)
 
 
-def fit_boosted_trees(m: RevenueModelling, max_iter: int = 20, max_depth: int = 5,
-                      seed: int = 42) -> DataFrame:
+def fit_boosted_trees(m: RevenueModelling, max_iter: int = 20, max_depth: int = 5) -> DataFrame:
     """Gradient-boosted regression trees on the linear model's features and split.
 
     Rows with equal features always share a leaf, and squared error follows from their number and mean label,
     so splits are judged by all rows without going through them one by one.  Returns one row of holdout metrics for the trees.
     """
-    from pyspark.ml.regression import GBTRegressor
-
-    rows = tree_features(m).select("features", "label", "rows", "spread", "is_test")
-    trees = GBTRegressor(featuresCol="features", labelCol="label", weightCol="rows", maxIter=max_iter,
-                         maxDepth=max_depth, seed=seed)
-    scored = trees.fit(rows.where(~F.col("is_test"))).transform(rows.where(F.col("is_test")))
+    # The last index of a column is its baseline, which has no indicator.
+    baselines = {f"{c}_ix": m.levels.counts[c] - 1 for c in m.levels.columns if m.levels.counts.get(c, 0) > 1}
+    rows = tree_features(m).select(*DENSE_FEATURES, *baselines, "label", "rows", "spread", "is_test")
+    scored = boosting.predict_boosted(rows, DENSE_FEATURES, baselines, max_iter, max_depth).where("is_test")
     metrics = regression.fit_summary(scored, "label", "prediction", "rows", "spread")
     return metrics.select(F.lit("gbt").alias("model"), F.col("n").alias("n_test"), "mse", "rmse", "r2")
