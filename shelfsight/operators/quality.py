@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions import rules
 from ..functions.parsing import parse_boolean, parse_date
 from ..schema import RAW_COLUMNS
+from ..session import exchanged
 
 # A row is late when its sale date lies more than this many days before its landing day.
 LATE_AFTER_DAYS = 30
@@ -40,7 +41,7 @@ def quality_by_load_day(raw: DataFrame) -> DataFrame:
         rules.breaks_any().alias("_invalid"),
         F.coalesce(F.datediff(day, sale_date) > LATE_AFTER_DAYS, F.lit(False)).alias("_late"),
     )
-    groups = flagged.repartition(*RAW_COLUMNS).groupBy(*RAW_COLUMNS, "_invalid", "_late").agg(F.count(F.lit(1)).alias("_copies"))
+    groups = exchanged(flagged, raw.count(), *RAW_COLUMNS).groupBy(*RAW_COLUMNS, "_invalid", "_late").agg(F.count(F.lit(1)).alias("_copies"))
     return (groups.groupBy(landing_day().alias("load_day"))
             .agg(F.sum("_copies").cast("bigint").alias("rows"),
                  F.sum(F.when(F.col("_invalid"), F.col("_copies")).otherwise(0)).cast("bigint").alias("invalid_rows"),

@@ -1,8 +1,10 @@
 """Physical-plan checks: built-in expressions only, no window or shuffle join over fact rows."""
 
+import re
+
 import pytest
 
-from shelfsight import jobs
+from shelfsight import jobs, session
 from shelfsight.plans.cleaning import SalesCleaning
 from shelfsight.plans.modelling import RevenueModelling
 from shelfsight.sources.tables import read_raw
@@ -58,3 +60,10 @@ def test_newest_transactions_are_found_once_for_basket_sizes(spark, small_dir):
 def test_rows_are_exchanged_before_they_are_grouped(spark, small_dir, job):
     plan = plan_of(job(spark, small_dir))
     assert plan.rfind("Aggregate") < plan.rfind("hashpartitioning")
+
+
+@pytest.mark.parametrize("job", [jobs.revenue_restatements, jobs.quality_by_load_day, jobs.latest_transaction_version], ids=lambda j: j.__name__)
+def test_larger_tables_are_exchanged_in_more_partitions(spark, small_dir, monkeypatch, job):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    partitions = [int(n) for n in re.findall(r"hashpartitioning\(.*, (\d+)\)", plan_of(job(spark, small_dir)))]
+    assert max(partitions) >= read_raw(spark, small_dir).where("transaction_id is not null").count() / 100
