@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,8 +21,9 @@ def md5_prefix_value(prefix: str, key: Column) -> Column:
 
 def is_test_row(key: Column, seed: int = SPLIT_SEED, test_share: float = TEST_SHARE) -> Column:
     """True for rows in the seeded holdout; rows sharing a key share a side."""
-    threshold = test_share * float(2 ** 32)
-    return md5_prefix_value(f"{seed}:", key) < F.lit(threshold)
+    # Digits of equal number sort as the numbers they stand for, so the digest is compared as text, which is faster.
+    threshold = math.ceil(test_share * 2 ** 32)
+    return F.md5(F.concat(F.lit(f"{seed}:"), key)) < F.lit(f"{threshold:08x}")
 
 
 def fold_of(key: Column, seed: int = SPLIT_SEED, folds: int = FOLDS) -> Column:

@@ -265,6 +265,24 @@ class LinearModel:
         return cls(intercept, dense, levels, frame.where(of_item).select(F.col("level").alias(ITEM), "coefficient"))
 
 
+def without_items_by(models: dict[int, LinearModel], by: Column) -> Column:
+    """The prediction but for the item's coefficient, by the model whose number is ``by``; null if there is none.
+
+    Coefficients are looked up by model, so the expression does not grow with the number of models.
+    """
+    if not models:
+        return F.lit(None).cast("double")
+    chosen = lambda value: F.element_at(F.create_map(*[x for key, m in models.items() for x in (F.lit(key), value(m))]), by)
+    expr = chosen(lambda m: F.lit(m.intercept))
+    for name in next(iter(models.values())).dense:
+        expr = expr + F.col(name).cast("double") * chosen(lambda m: F.lit(m.dense[name]))
+    for column in dict.fromkeys(c for m in models.values() for c in m.levels):
+        known = dict.fromkeys(lv for m in models.values() for lv in m.levels.get(column, {}))
+        lookup = chosen(lambda m: F.create_map(*[x for lv in known for x in (F.lit(lv), F.lit(m.levels.get(column, {}).get(lv, 0.0)))]))
+        expr = expr + F.coalesce(F.element_at(lookup, F.col(column).cast("string")), F.lit(0.0))
+    return expr
+
+
 def _fit_cells(cells: DataFrame, dense: list[str], levels: Levels, by: str | None) -> tuple[dict, DataFrame]:
     """Models without their items, and one table of item coefficients, keyed by ``by`` too if given."""
     spark, keys, small = cells.sparkSession, [by] if by else [], levels.without(ITEM)

@@ -22,10 +22,8 @@ def predict_left_out(m: RevenueModelling, folds: int = FOLDS) -> DataFrame:
     rows = m.training_rows.withColumn("fold", fold_of(F.col("transaction_id"), folds=folds).cast("int"))
     models, items = regression.fit_leaving_out(rows, m.dense, m.levels, LABEL, "fold", folds)
     columns, rows = rows.columns, rows.join(items, ["fold", regression.ITEM], "left")
-    prediction = F.lit(None).cast("double")
-    for f, model in models.items():
-        prediction = F.when(F.col("fold") == f, model.without_items()).otherwise(prediction)
-    return rows.select(*columns, (prediction + F.coalesce("coefficient", F.lit(0.0))).alias("prediction"))
+    prediction = regression.without_items_by(models, F.col("fold")) + F.coalesce("coefficient", F.lit(0.0))
+    return rows.select(*columns, prediction.alias("prediction"))
 
 
 def cross_validate(m: RevenueModelling, folds: int = FOLDS) -> DataFrame:

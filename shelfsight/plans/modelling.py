@@ -196,7 +196,9 @@ def known_values(training: DataFrame, part: Column | None = None) -> DataFrame:
     """The categorical values of the rows a model is fitted on: column_name, level and the different ``parts`` of the rows that have it."""
     pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("level")) for c in CATEGORICAL_COLUMNS]))
     part = F.lit(0) if part is None else part
-    return training.select(part.alias("part"), pairs.alias("pair")).groupBy("pair.column_name", "pair.level").agg(F.collect_set("part").alias("parts"))
+    # Rows are reduced to their different values first, so that a row's part is found once and sets are made from few rows.
+    different = training.select(part.alias("part"), *CATEGORICAL_COLUMNS).distinct()
+    return different.select("part", pairs.alias("pair")).groupBy("pair.column_name", "pair.level").agg(F.collect_set("part").alias("parts"))
 
 
 def mark_unknown(rows: DataFrame, known: DataFrame, left_out: Column | None = None) -> DataFrame:
@@ -208,8 +210,8 @@ def mark_unknown(rows: DataFrame, known: DataFrame, left_out: Column | None = No
     for c in CATEGORICAL_COLUMNS:
         parts = F.col(f"_{c}_parts")
         rows = rows.join(known.where(F.col("column_name") == c).select(F.col("level").alias(c), F.col("parts").alias(f"_{c}_parts")), c, "left")
-        met = parts if left_out is None else F.array_except(parts, F.array(left_out))
-        unknown = unknown | F.coalesce(F.size(met) == 0, F.lit(True))
+        met = F.size(parts) if left_out is None else F.size(parts) - F.array_contains(parts, left_out).cast("int")
+        unknown = unknown | F.coalesce(met == 0, F.lit(True))
     return rows.select(*columns, unknown.alias("unknown"))
 
 

@@ -3,10 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfsight import jobs, session
+from shelfsight.functions.hashing import fold_of
+from shelfsight.plans import evaluation
 from shelfsight.plans.cleaning import SalesCleaning
-from shelfsight.plans.modelling import RevenueModelling
+from shelfsight.plans.modelling import RevenueModelling, known_values
 from shelfsight.sources.tables import read_raw
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
@@ -67,3 +70,14 @@ def test_larger_tables_are_exchanged_in_more_partitions(spark, small_dir, monkey
     monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
     partitions = [int(n) for n in re.findall(r"hashpartitioning\(.*, (\d+)\)", plan_of(job(spark, small_dir)))]
     assert max(partitions) >= read_raw(spark, small_dir).where("transaction_id is not null").count() / 100
+
+
+def test_known_values_come_from_different_rows(spark, small_dir):
+    m = RevenueModelling(SalesCleaning(read_raw(spark, small_dir)))
+    plan = plan_of(known_values(m.training_rows, fold_of(F.col("transaction_id"))))
+    assert plan.rfind("Aggregate") > plan.rfind("Generate")
+
+
+def test_predictions_for_left_out_rows_do_not_repeat_the_model_for_each_fold(spark, small_dir):
+    m = RevenueModelling(SalesCleaning(read_raw(spark, small_dir)))
+    assert "CASE WHEN (fold" not in plan_of(evaluation.predict_left_out(m))
