@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfsight import jobs, session
 from shelfsight.functions.hashing import fold_of
+from shelfsight.functions.parsing import parse_date
 from shelfsight.plans import evaluation
 from shelfsight.plans.cleaning import SalesCleaning
 from shelfsight.plans.modelling import RevenueModelling, known_values
@@ -81,3 +82,10 @@ def test_known_values_come_from_different_rows(spark, small_dir):
 def test_predictions_for_left_out_rows_do_not_repeat_the_model_for_each_fold(spark, small_dir):
     m = RevenueModelling(SalesCleaning(read_raw(spark, small_dir)))
     assert "CASE WHEN (fold" not in plan_of(evaluation.predict_left_out(m))
+
+
+def test_sale_dates_are_parsed_without_a_formatter(spark, small_dir):
+    assert "gettimestamp" not in plan_of(jobs.validation_flags(spark, small_dir)).lower()
+    dates = spark.createDataFrame([("2024-2-9",), ("2024-02-30",), ("2024-13-01",), ("0000-01-01",), (" 2024-02-09",), ("2024-02-09T00",)], "text string")
+    valid = dates.select(parse_date("text").alias("date")).select(F.date_format("date", "yyyy-MM-dd")).collect()
+    assert [r[0] is not None for r in valid] == [True, False, False, True, False, False] and valid[0][0] == "2024-02-09"
