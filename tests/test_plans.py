@@ -73,6 +73,13 @@ def test_larger_tables_are_exchanged_in_more_partitions(spark, small_dir, monkey
     assert max(partitions) >= read_raw(spark, small_dir).where("transaction_id is not null").count() / 100
 
 
+def test_rows_are_dealt_out_evenly_before_they_are_widened(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(session, "VALUES_PER_TASK", 10_000)
+    rows = jobs.feature_label_projection(spark, small_dir)
+    values = [r["values"] for r in rows.groupBy(F.spark_partition_id()).agg(F.sum(F.size("features")).alias("values")).collect()]
+    assert len(values) > 8 and max(values) < 12_000
+
+
 def test_known_values_come_from_different_rows(spark, small_dir):
     m = RevenueModelling(SalesCleaning(read_raw(spark, small_dir)))
     plan = plan_of(known_values(m.training_rows, fold_of(F.col("transaction_id"))))
